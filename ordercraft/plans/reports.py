@@ -17,28 +17,34 @@ from ordercraft.plans.common import AS_OF, clean_from, converted_from, raw_lines
 
 # --- DuckDB statements of the shared steps -----------------------------------
 
-# Typing rules of the clean step, one expression per field.
-PARSED_LINES_SQL = r"""
-SELECT
-  order_id,
-  CASE WHEN customer_id = '' THEN NULL ELSE customer_id END AS customer_id,
-  customer_email,
-  CASE
+# Typing rules of the clean step, one DuckDB expression per typed field.
+ORDER_TS_TYPED_SQL = r"""CASE
     WHEN regexp_matches(order_ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T')
       THEN try_cast(regexp_extract(order_ts, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]*)', 1) AS TIMESTAMP)
     WHEN regexp_full_match(order_ts, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
       THEN try_strptime(order_ts, '%d/%m/%Y %H:%M')
     WHEN regexp_full_match(order_ts, '[0-9]+')
       THEN make_timestamp(try_cast(order_ts AS BIGINT) * 1000000)
-  END AS order_ts,
+  END"""
+QTY_TYPED_SQL = "CASE WHEN regexp_full_match(trim(qty), '-?[0-9]+') THEN try_cast(trim(qty) AS INTEGER) END"
+UNIT_PRICE_TYPED_SQL = r"""CASE WHEN regexp_full_match(trim(unit_price), '-?[0-9]+(\.[0-9]+)?')
+       THEN try_cast(trim(unit_price) AS DECIMAL(12,4)) END"""
+FX_REFERENCE_DATE_TYPED_SQL = """CASE WHEN regexp_full_match(trim(fx_reference_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_cast(trim(fx_reference_date) AS DATE) END"""
+
+# The 14 typed columns of every raw line, before filtering and merging.
+PARSED_LINES_SQL = f"""
+SELECT
+  order_id,
+  CASE WHEN customer_id = '' THEN NULL ELSE customer_id END AS customer_id,
+  customer_email,
+  {ORDER_TS_TYPED_SQL} AS order_ts,
   status, channel, sku, product_name,
   COALESCE(category, 'Unknown') AS category,
-  CASE WHEN regexp_full_match(trim(qty), '-?[0-9]+') THEN try_cast(trim(qty) AS INTEGER) END AS qty,
-  CASE WHEN regexp_full_match(trim(unit_price), '-?[0-9]+(\.[0-9]+)?')
-       THEN try_cast(trim(unit_price) AS DECIMAL(12,4)) END AS unit_price,
+  {QTY_TYPED_SQL} AS qty,
+  {UNIT_PRICE_TYPED_SQL} AS unit_price,
   currency, country,
-  CASE WHEN regexp_full_match(trim(fx_reference_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-       THEN try_cast(trim(fx_reference_date) AS DATE) END AS fx_reference_date
+  {FX_REFERENCE_DATE_TYPED_SQL} AS fx_reference_date
 FROM order_lines_raw
 """
 
