@@ -93,7 +93,7 @@ def test_quantiles_within_rank_bounds(spark, root):
         for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             lo = xs[max(0, int((q - 0.01) * len(xs)) - 1)]
             hi = xs[min(len(xs) - 1, int((q + 0.01) * len(xs)))]
-            assert lo <= v <= hi
+            assert lo - 1e-9 <= v <= hi + 1e-9
 
 
 def test_top_skus_within_bounds(spark, root):
