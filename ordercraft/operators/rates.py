@@ -43,6 +43,31 @@ def latest_rates(entries: DataFrame) -> DataFrame:
     return eff.groupBy(*KEY).agg(winner.alias("rate_to_eur")).select(*KEY, "rate_to_eur")
 
 
+def rates_in_window(rates: DataFrame, symbols=None, start=None, end=None) -> DataFrame:
+    """Rates of the listed currencies inside ``[start, end]``, plus each
+    currency's last rate before ``start`` so that the first days of the window
+    can still be converted (a window may open on a non-trading day)."""
+    src = rates if symbols is None else rates.where(F.col("currency").isin(*symbols))
+    if end is not None:
+        src = src.where(F.col("rate_date") <= F.lit(end).cast("date"))
+    if start is None:
+        return src
+    start_col = F.lit(start).cast("date")
+    inside = src.where(F.col("rate_date") >= start_col)
+    before = (
+        src.where(F.col("rate_date") < start_col)
+        .groupBy("currency")
+        .agg(F.max_by(F.struct(*KEY, "rate_to_eur"), "rate_date").alias("_r"))
+        .select("_r.*")
+    )
+    return inside.unionByName(before.select(*KEY, "rate_to_eur"))
+
+
+def list_rates(rates: DataFrame) -> DataFrame:
+    """The rate table by ascending date, then currency."""
+    return rates.orderBy("rate_date", "currency")
+
+
 def key_violations(rates: DataFrame, key=KEY, not_null=("rate_date", "currency", "rate_to_eur")) -> DataFrame:
     """Rows breaking a non-null, unique key: NULL fields or repeated keys."""
     nulls = F.lit(False)

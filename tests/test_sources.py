@@ -128,3 +128,12 @@ def test_upsert_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     got = {(r.rate_date.isoformat(), r.currency): r.rate_to_eur for r in once.collect()}
     assert got[("2026-08-20", "RON")] == Decimal("5.050000") and got[("2026-08-19", "RON")] == Decimal("4.900000")
+
+
+def test_rates_in_window_keeps_last_earlier_rate(spark):
+    rates = spark.createDataFrame(
+        [(dt.date(2026, 8, 20), "RON", Decimal("5")), (dt.date(2026, 8, 21), "RON", Decimal("5.1")),
+         (dt.date(2026, 8, 24), "RON", Decimal("5.2")), (dt.date(2026, 8, 24), "HUF", Decimal("400"))],
+        "rate_date date, currency string, rate_to_eur decimal(12,6)")
+    got = X.list_rates(X.rates_in_window(rates, symbols=("RON",), start="2026-08-23", end="2026-09-03")).collect()
+    assert [(r.rate_date.isoformat(), r.currency) for r in got] == [("2026-08-21", "RON"), ("2026-08-24", "RON")]
