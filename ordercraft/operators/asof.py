@@ -136,7 +136,7 @@ def _asof_carry(left, right, by, left_on, right_on, when, left_by, values):
         key.alias("_k"), F.col(left_on).cast("date").alias("_t"), F.lit(1).alias("_side"),
         F.lit(None).cast(right.select(F.struct(right_on, *others)).schema[0].dataType).alias("_r"),
     )
-    tagged_right = right.select(
+    tagged_right = right.where(F.col(right_on).isNotNull()).select(
         F.lit(None).cast(tagged_left.schema["_row"].dataType).alias("_row"),
         F.col(by).alias("_k"), F.col(right_on).cast("date").alias("_t"), F.lit(0).alias("_side"),
         F.struct(right_on, *others).alias("_r"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.parsing import hours_between, utc_date
+from ordercraft.operators.asof import rate_calendar
 
 
 def _ts(value) -> F.Column:
@@ -90,3 +91,19 @@ def rate_staleness(rates: DataFrame, as_of, max_age_days: int) -> DataFrame:
         "currency", "last_rate_date", behind.alias("days_behind"),
         (behind > F.lit(max_age_days)).alias("stale"),
     )
+
+
+def rate_gap_days(rates: DataFrame, as_of) -> DataFrame:
+    """Weekdays, from each currency's first rate to ``as_of``, with no rate
+    published that day: holidays, feed outages, or a feed that stopped.
+
+    Each row names the rate a conversion on that day would carry forward and
+    how many days old it is. Built on the rate calendar, so its size is days
+    times currencies.
+    """
+    cal = rate_calendar(rates, F.lit(as_of).cast("date"))
+    weekday = ~F.dayofweek("day").isin(1, 7)
+    return cal.where(weekday & (F.col("day") != F.col("rate_date"))).select(
+        "currency", "day", F.col("rate_date").alias("carried_from"),
+        F.datediff("day", "rate_date").alias("days_since_rate"),
+    )

@@ -302,7 +302,9 @@ def required_rate_window(clean: DataFrame, as_of, base: str = "EUR") -> DataFram
     src = clean.where(F.col("currency").isNotNull() & (F.col("currency") != F.lit(base)))
     return src.groupBy("currency").agg(
         F.min("fx_reference_date").alias("first_date"),
-        F.least(F.max("fx_reference_date"), F.lit(as_of).cast("date")).alias("last_date"),
+        # least() skips NULLs: a currency with only NULL dates keeps a NULL last date.
+        F.when(F.max("fx_reference_date").isNotNull(),
+               F.least(F.max("fx_reference_date"), F.lit(as_of).cast("date"))).alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
     )
 

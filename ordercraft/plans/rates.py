@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
+from ordercraft.operators.monitoring import rate_gap_days as gap_days
 from ordercraft.operators.monitoring import rate_staleness as staleness
 from ordercraft.operators.reports import attributable_lines
 from ordercraft.functions.parsing import round_money
@@ -58,6 +59,22 @@ FROM fx_rates GROUP BY currency
 """
 
 
+def rate_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays up to today on which a currency's feed published no rate."""
+    return gap_days(stored_rates(spark, root), AS_OF)
+
+
+RATE_GAP_DAYS_SQL = f"""
+SELECT d.currency, d.day, r.rate_date AS carried_from, CAST(d.day - r.rate_date AS INTEGER) AS days_since_rate
+FROM (
+  SELECT currency, CAST(unnest(generate_series(min(rate_date), DATE '{AS_OF.isoformat()}',
+                                               INTERVAL 1 DAY)) AS DATE) AS day
+  FROM fx_rates GROUP BY currency
+) d ASOF JOIN fx_rates r ON d.currency = r.currency AND d.day >= r.rate_date
+WHERE dayofweek(d.day) NOT IN (0, 6) AND d.day <> r.rate_date
+"""
+
+
 def spend_change_after_rate_reload(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose EUR spend changes when the stored rates are replaced by
     the rates reloaded from the payloads.

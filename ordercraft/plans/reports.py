@@ -337,7 +337,9 @@ def required_rate_window(spark: SparkSession, root: str) -> DataFrame:
 
 REQUIRED_RATE_WINDOW_SQL = f"""
 SELECT currency, min(fx_reference_date) AS first_date,
-       least(max(fx_reference_date), DATE '{AS_OF.isoformat()}') AS last_date, count(*) AS lines
+       CASE WHEN max(fx_reference_date) IS NOT NULL
+            THEN least(max(fx_reference_date), DATE '{AS_OF.isoformat()}') END AS last_date,
+       count(*) AS lines
 FROM {_CLEAN} WHERE currency <> 'EUR' GROUP BY currency
 """
 

@@ -7,6 +7,10 @@ Settings that matter at scale:
 * adaptive execution is on, with skew-join splitting and partition
   coalescing, so hot keys (one wholesale customer, one currency) are split at
   run time instead of being planned for up front;
+* scans split files at 256 MB and adaptive execution aims at 256 MB shuffle
+  partitions, so partition counts follow the data instead of a fixed number;
+* streaming state (the de-duplication of lines and the running totals) lives
+  in RocksDB on local disk and in checkpoints, not in executor memory;
 * the Spark UI is off for batch runs.
 """
 
@@ -19,7 +23,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
