@@ -84,30 +84,49 @@ def publish_clean(spark: SparkSession, raw: DataFrame, warehouse: str, strict: b
     replace_table(rejected_lines(raw), table(warehouse, "orders_rejected"))
 
 
-def merge_new_lines(existing_clean: DataFrame, new_raw: DataFrame) -> DataFrame:
+# Largest number of new clean lines sent to every task when merging (about 50 MB).
+MERGE_BROADCAST_ROWS = 200_000
+
+
+def merge_new_lines(existing_clean: DataFrame, new_raw: DataFrame,
+                    new_rows: int | None = None, broadcast_rows: int = MERGE_BROADCAST_ROWS) -> DataFrame:
     """Clean lines of ``new_raw`` that the clean table does not hold yet.
 
     Cleaning is row-local up to the final merge of equal rows, so cleaning the
     union of old and new raw lines equals the old clean table plus the new
     clean lines it lacks. Only those are computed: an anti join on all 14
     typed columns (NULLs equal), with no rewrite of the existing table.
+
+    When the number of new clean lines is known (``new_rows``) and small, the
+    existing table is first narrowed to rows equal to some new line with a
+    broadcast semi join, so the large table is scanned once and never
+    shuffled; the anti join then runs against that handful of rows.
     """
     new_clean = clean_lines(new_raw)
-    cond = [new_clean[c].eqNullSafe(existing_clean[c]) for c in RAW_COLUMNS]
-    return new_clean.join(existing_clean, cond, "left_anti")
+    candidates = existing_clean
+    if new_rows is not None and new_rows <= broadcast_rows:
+        probe = F.broadcast(new_clean.select(*RAW_COLUMNS))
+        cond = [existing_clean[c].eqNullSafe(probe[c]) for c in RAW_COLUMNS]
+        candidates = existing_clean.join(probe, cond, "left_semi")
+    cond = [new_clean[c].eqNullSafe(candidates[c]) for c in RAW_COLUMNS]
+    return new_clean.join(candidates, cond, "left_anti")
 
 
 def merge_into_clean(spark: SparkSession, new_raw: DataFrame, warehouse: str) -> int:
     """Append the new clean lines to ``orders_clean`` in one step; a repeated
     merge of the same lines appends nothing."""
     target = table(warehouse, "orders_clean")
-    fresh = merge_new_lines(read_table(spark, target), new_raw)
-    staged = fresh.persist()
-    n = staged.count()
-    if n:
-        append_table(staged, target)
-    staged.unpersist()
-    return n
+    staged_raw = new_raw.persist()
+    try:
+        new_rows = clean_lines(staged_raw).count()
+        fresh = merge_new_lines(read_table(spark, target), staged_raw, new_rows).persist()
+        n = fresh.count()
+        if n:
+            append_table(fresh, target)
+        fresh.unpersist()
+        return n
+    finally:
+        staged_raw.unpersist()
 
 
 # --- rates -----------------------------------------------------------------------

@@ -24,8 +24,9 @@ def merge_pages_into_clean(spark: SparkSession, root: str) -> DataFrame:
     """The clean table after merging the lines landed from the new pages.
 
     Equals cleaning the old and new raw lines together: the existing clean
-    lines plus the new clean lines not already present.
+    lines plus the new clean lines not already present. The landed line count
+    bounds the new clean lines, so it decides whether they can be broadcast.
     """
     existing = clean_from(spark, root)
     new_raw = land_pages(read_input(spark, root, "order_pages"))
-    return existing.unionByName(merge_new_lines(existing, new_raw))
+    return existing.unionByName(merge_new_lines(existing, new_raw, new_raw.count()))
