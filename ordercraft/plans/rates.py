@@ -16,13 +16,13 @@ from ordercraft.sources.rates import rate_entries
 from ordercraft.sources.store import read_input
 
 
-def payload_entries(spark: SparkSession, root: str) -> DataFrame:
+def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
     return rate_entries(read_input(spark, root, "rate_payloads"))
 
 
 def load_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """One typed rate row per date and currency flattened from all payloads."""
-    return X.latest_rates(payload_entries(spark, root))
+    return X.latest_rates(_payload_entries(spark, root))
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +33,12 @@ def payload_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rate keys in the payloads that would break a non-null, unique rate table."""
-    return X.rate_key_violations(payload_entries(spark, root))
+    return X.rate_key_violations(_payload_entries(spark, root))
 
 
 def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Each time a later fetch changed a previously published rate."""
-    return X.rate_revisions(payload_entries(spark, root))
+    return X.rate_revisions(_payload_entries(spark, root))
 
 
 def upsert_fx_rates(spark: SparkSession, root: str) -> DataFrame:
