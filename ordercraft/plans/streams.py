@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans.common import stored_rates
-from ordercraft.sources.store import read_table, work_dir
+from ordercraft.sources.store import read_latest, work_dir
 from ordercraft.streaming import pipelines as S
 
 
@@ -48,7 +48,7 @@ def stream_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "customer_spend_eur")
     raw = _table_stream(spark, root, "order_lines_raw", S.RAW_SCHEMA)
     _run(S.start_customer_spend(raw, stored_rates(spark, root), paths))
-    return read_table(spark, paths.output)
+    return read_latest(spark, paths.output, ["customer_id"])
 
 
 def stream_country_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "country_revenue")
     raw = _table_stream(spark, root, "order_lines_raw", S.RAW_SCHEMA)
     _run(S.start_country_revenue(raw, stored_rates(spark, root), paths))
-    return read_table(spark, paths.output)
+    return read_latest(spark, paths.output, ["country"])
 
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +64,11 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "daily_revenue")
     raw = _table_stream(spark, root, "order_lines_raw", S.RAW_SCHEMA)
     _run(S.start_daily_revenue(raw, stored_rates(spark, root), paths))
-    return read_table(spark, paths.output)
+    return read_latest(spark, paths.output, ["order_day"])
 
 
 def stream_rate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Rate fetches applied as they arrive; the latest fetch wins per key."""
     paths = _paths(spark, "fx_rates")
     _run(S.start_rate_payloads(_table_stream(spark, root, "rate_payloads", S.PAYLOAD_SCHEMA), paths))
-    return read_table(spark, paths.output)
+    return read_latest(spark, paths.output, ["rate_date", "currency"])

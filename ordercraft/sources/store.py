@@ -25,6 +25,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -118,6 +119,40 @@ def append_table(df: DataFrame, table: str) -> str:
     return _commit(df.sparkSession, df, table, kind)
 
 
+VERSION_COLUMN = "_batch"
+
+
+def append_versions(df: DataFrame, table: str, batch_id: int) -> str:
+    """Add new versions of keyed rows, tagged with the batch that produced them.
+
+    An upsert table written this way never rewrites old rows: each batch appends
+    only the keys it changed, and :func:`read_latest` returns the newest version
+    of every key. Appending the same batch twice (a replay after a failure)
+    adds identical versions, so reads are unchanged.
+    """
+    return append_table(df.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long")), table)
+
+
+def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest version of every key (one keyed aggregation, no window)."""
+    values = [c for c in df.columns if c not in keys and c != VERSION_COLUMN]
+    newest = F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("_v")
+    return df.groupBy(*keys).agg(newest).select(*keys, "_v.*")
+
+
+def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Read an upsert table written with :func:`append_versions`."""
+    return latest_versions(read_table(spark, table), keys)
+
+
+def compact_versions(spark: SparkSession, table: str, keys: list[str]) -> str:
+    """Rewrite an upsert table as one version per key, in one step."""
+    current = read_table(spark, table)
+    batch = current.agg(F.max(VERSION_COLUMN)).first()[0]
+    latest = latest_versions(current, keys).withColumn(VERSION_COLUMN, F.lit(batch).cast("long"))
+    return replace_table(latest, table)
+
+
 def write_snapshot_json(df: DataFrame, folder: str) -> str:
     """Save records as JSON lines in a new folder (an audit copy of a fetch)."""
     df.write.mode("errorifexists").json(folder)

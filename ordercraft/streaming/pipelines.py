@@ -7,9 +7,11 @@ twice:
 
 * landing and cleaning append to file-sink tables, whose commit log makes each
   micro-batch visible exactly once;
-* running totals and rates are kept in Spark's state store and published with
-  ``foreachBatch`` as an idempotent upsert of absolute values, so replaying a
-  batch after a failure rewrites the same rows.
+* running totals and rates are kept in Spark's state store; ``foreachBatch``
+  appends each batch's changed keys, with their absolute values, to an upsert
+  table that readers resolve to the newest version per key
+  (:func:`ordercraft.sources.store.read_latest`). A batch writes only what it
+  changed, and replaying it after a failure appends identical versions.
 
 Repeated lines are merged with ``dropDuplicates`` on all 14 typed columns and
 no watermark, as the batch clean does: a repeat is recognised however late it
@@ -35,7 +37,7 @@ from ordercraft.operators.cleaning import RAW_COLUMNS, add_line_total, parse_lin
 from ordercraft.operators.reports import REPORT_CATEGORIES, attributable_lines, completed_lines, revenue_lines
 from ordercraft.sources.pages import RAW_SCHEMA, land_pages
 from ordercraft.sources.rates import rate_entries
-from ordercraft.sources.store import is_snapshot_table, read_table, replace_table
+from ordercraft.sources.store import append_versions
 
 PAGE_SCHEMA = "page_no bigint, fetched_at timestamp, body string"
 PAYLOAD_SCHEMA = (
@@ -61,19 +63,15 @@ def clean_stream(raw: DataFrame) -> DataFrame:
     return add_line_total(parsed.dropDuplicates(RAW_COLUMNS))
 
 
-def _upsert(target: str, keys: list[str]):
-    """foreachBatch writer: replace ``target``'s rows for the batch's keys."""
+def _upsert(target: str):
+    """foreachBatch writer: append the batch's new key versions to ``target``.
+
+    Only the keys a batch changed are written; the table is never rewritten,
+    so a batch costs the size of its changes, not of the table.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_snapshot_table(spark, target):
-            current = read_table(spark, target)
-            cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-            kept = current.join(batch, cond, "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        replace_table(merged, target)
+        append_versions(batch, target, epoch_id)
 
     return write
 
@@ -105,7 +103,7 @@ def start_clean(raw: DataFrame, paths: StreamPaths, trigger: dict | None = None)
 
 
 def _start_totals(totals: DataFrame, keys: list[str], paths: StreamPaths, finish, trigger) -> StreamingQuery:
-    upsert = _upsert(paths.output, keys)
+    upsert = _upsert(paths.output)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         upsert(finish(batch), epoch_id)

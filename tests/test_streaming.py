@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators.cleaning import RAW_COLUMNS
 from ordercraft.plans import reports
-from ordercraft.sources.store import read_input, read_table
+from ordercraft.sources.store import compact_versions, read_input, read_latest
 from ordercraft.streaming import pipelines as S
 
 
@@ -47,5 +47,8 @@ def test_clean_and_spend_resume(spark, data_dir, scratch_dir):
     assert streamed.count() == batch_clean.count()
     assert streamed.exceptAll(batch_clean).count() == 0
     batch_spend = reports.customer_spend_eur(spark, root)
-    streamed_spend = read_table(spark, spend_paths.output)
+    streamed_spend = read_latest(spark, spend_paths.output, ["customer_id"])
     assert sorted(map(tuple, streamed_spend.collect())) == sorted(map(tuple, batch_spend.collect()))
+    compact_versions(spark, spend_paths.output, ["customer_id"])
+    compacted = read_latest(spark, spend_paths.output, ["customer_id"])
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, batch_spend.collect()))
