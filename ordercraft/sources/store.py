@@ -128,7 +128,8 @@ def append_versions(df: DataFrame, table: str, batch_id: int) -> str:
     An upsert table written this way never rewrites old rows: each batch appends
     only the keys it changed, and :func:`read_latest` returns the newest version
     of every key. Appending the same batch twice (a replay after a failure)
-    adds identical versions, so reads are unchanged.
+    adds identical versions, so reads are unchanged. Batch ids must grow, so an
+    upsert table belongs to one streaming query and its checkpoint.
     """
     return append_table(df.withColumn(VERSION_COLUMN, F.lit(batch_id).cast("long")), table)
 

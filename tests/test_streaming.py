@@ -52,3 +52,53 @@ def test_clean_and_spend_resume(spark, data_dir, scratch_dir):
     compact_versions(spark, spend_paths.output, ["customer_id"])
     compacted = read_latest(spark, spend_paths.output, ["customer_id"])
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, batch_spend.collect()))
+
+
+def test_rate_payloads_in_any_order(spark, data_dir, scratch_dir):
+    """Fetches arrive newest first to one query; the latest fetch still wins."""
+    from ordercraft.plans import rates as rate_jobs
+
+    root = f"{data_dir}/sf0.001"
+    payloads = read_input(spark, root, "rate_payloads")
+    ids = [r.fetch_id for r in payloads.select("fetch_id").orderBy(F.desc("fetch_id")).collect()]
+    staged, inbox = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "payload-inbox")
+    chunks = [ids[: len(ids) // 3], ids[len(ids) // 3: 2 * len(ids) // 3], ids[2 * len(ids) // 3:]]
+    paths = S.StreamPaths(os.path.join(scratch_dir, "rates"), os.path.join(scratch_dir, "ck-rates"))
+    for i, chunk in enumerate(chunks):
+        folder = os.path.join(staged, f"arrival-{i}")
+        payloads.where(F.col("fetch_id").isin(chunk)).coalesce(1).write.parquet(folder)
+        _move_in(folder, inbox, i)
+        stream = S.file_stream(spark, inbox, S.PAYLOAD_SCHEMA, glob="*.parquet")
+        S.start_rate_payloads(stream, paths).awaitTermination()
+    got = read_latest(spark, paths.output, ["rate_date", "currency"])
+    want = rate_jobs.load_fx_rates(spark, root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_malformed_page_stops_stream_without_landing(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    inbox = os.path.join(scratch_dir, "pages-inbox")
+    good = [(0, dt.datetime(2026, 9, 1), json.dumps([{c: "1" for c in RAW_COLUMNS}]))]
+    # A truncated page body, made up for the test.
+    bad = [(1, dt.datetime(2026, 9, 2), json.dumps([{c: "2" for c in RAW_COLUMNS}])),
+           (2, dt.datetime(2026, 9, 2), '[{"order_id": "3"')]
+    schema = "page_no bigint, fetched_at timestamp, body string"
+    spark.createDataFrame(good, schema).coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    paths = S.StreamPaths(os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "ck-pages"))
+
+    def run():
+        q = S.start_ingest_pages(S.file_stream(spark, inbox + "/*", S.PAGE_SCHEMA, glob="*.parquet"), paths)
+        q.awaitTermination()
+
+    run()
+    assert spark.read.parquet(paths.output).count() == 1
+    spark.createDataFrame(bad, schema).coalesce(1).write.parquet(os.path.join(inbox, "b"))
+    try:
+        run()
+        failed = False
+    except Exception:
+        failed = True
+    assert failed
+    assert spark.read.parquet(paths.output).count() == 1
