@@ -5,12 +5,14 @@ trimmed and lower-cased. Two ids are linked when they appear on rows with the
 same order id or the same normalised e-mail; groups are the connected sets.
 
 Connected components are found by min-label propagation on the bipartite
-graph of ids and connectors (orders, e-mails). Edges are de-duplicated first,
-so a connector seen on millions of rows contributes one edge per id. Each
-round is two keyed aggregations and two joins; the label table is
-checkpointed every round to the session's checkpoint folder, so lineage stays
-short and a lost executor only recomputes one round. Rounds stop when no
-label changes; their number grows with the graph's diameter, not its size.
+graph of ids and connectors (orders, e-mails), with pointer jumping. Edges are
+de-duplicated first, so a connector seen on millions of rows contributes one
+edge per id. Each round is two keyed aggregations and three joins; the label
+table is checkpointed every round to the session's checkpoint folder, so
+lineage stays short and a lost executor only recomputes one round. Rounds stop
+when no label changes; their number grows with the logarithm of the graph's
+diameter, not with its size. A label shared by a huge component is a hot join
+key; adaptive execution splits it.
 """
 
 from __future__ import annotations
@@ -45,7 +47,12 @@ def identity_edges(raw: DataFrame) -> DataFrame:
 
 
 def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every id with the smallest id of its component: (id, group_id)."""
+    """Label every id with the smallest id of its component: (id, group_id).
+
+    Each round spreads the smallest label across every connector, then lets
+    each id jump to its label's own label (pointer jumping), so long chains
+    collapse in about log(diameter) rounds instead of diameter rounds.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
@@ -57,14 +64,17 @@ def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int = MAX_ROUNDS
         proposed = (
             edges.join(per_conn, "c").groupBy("id").agg(F.min("clabel").alias("new_label"))
         )
-        updated = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                    (F.col("new_label") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        spread = labels.join(proposed, "id", "left").select(
+            "id", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("new_label", "label")).alias("label"),
+        )
+        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        jumped = spread.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "_old",
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
+        jumped = jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
+        changed = jumped.where("_changed").limit(1).count()
+        labels = jumped.drop("_changed")
         if not changed:
             return labels.select("id", F.col("label").alias("group_id"))
     raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")

@@ -105,3 +105,16 @@ def test_top_skus_within_bounds(spark, root):
     returned = {r.sku for r in top}
     assert all(exact[s] >= 0.9 * c for s in returned)
     assert all(s in returned for s, n in exact.items() if n > 1.1 * c)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    """Ids 0-1-2-...-99 linked pairwise (made up): one group within 12 rounds."""
+    from ordercraft.operators.identity import connected_ids
+
+    n = 100
+    left = spark.range(n).select(F.format_string("%03d", "id").alias("id"), F.col("id").cast("string").alias("c"))
+    right = spark.range(1, n + 1).select(F.format_string("%03d", "id").alias("id"),
+                                         (F.col("id") - 1).cast("string").alias("c"))
+    edges = left.unionByName(right)
+    out = connected_ids(edges, edges.select("id").distinct(), max_rounds=12).collect()
+    assert len(out) == n + 1 and {r.group_id for r in out} == {"000"}
