@@ -111,14 +111,21 @@ def _asof_calendar(left, right, by, left_on, right_on, when, left_by, values, br
         F.col(by).alias("_k"), F.col("day").alias("_d"), F.col(right_on).alias("_on"),
         *([F.col("_v")] if others else []),
     )
-    if size <= broadcast_rows:
-        cal = F.broadcast(cal)
     key = F.col(left_by)
     if when is not None:
         key = F.when(when, key)
     t = F.col(left_on).cast("date")
     # least() skips NULLs, so keep a NULL time NULL explicitly.
     day = F.when(t.isNotNull(), F.least(t, F.lit(stats.hi)))
+    if size <= broadcast_rows:
+        cal = F.broadcast(cal)
+    else:
+        # Shuffle join: rows that need no lookup (base currency, NULL key or
+        # time) would all hash to one partition as NULL keys. Give them a key
+        # that matches nothing, spread by a hash of the row instead.
+        no_lookup = key.isNull() | day.isNull()
+        spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+        key = F.when(no_lookup, spread).otherwise(key.cast("string"))
     probe = left.withColumn("_lk", key).withColumn("_ld", day)
     joined = probe.join(cal, (probe["_lk"] == cal["_k"]) & (probe["_ld"] == cal["_d"]), "left")
     out_cols = [F.col(c) for c in left.columns] + [F.col("_on").alias(right_on)]

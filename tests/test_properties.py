@@ -45,8 +45,9 @@ def test_asof_strategies_match_brute_force(spark, rates, lines):
     line_df = spark.createDataFrame(rows, "order_id string, currency string, fx_reference_date date, line_total decimal(23,4)")
     rate_list = [(BASE + dt.timedelta(d), c, v) for d, c, v in rates]
     want = {oid: brute_rate(rate_list, c, d) for oid, c, d, _ in rows}
-    for strategy in ("calendar", "carry"):
-        got = convert_currency(line_df, rate_df, strategy=strategy).select("order_id", "rate_date").collect()
+    for strategy, limit in (("calendar", 2_000_000), ("calendar", 0), ("carry", 0)):
+        conv = convert_currency(line_df, rate_df, strategy=strategy, broadcast_rows=limit)
+        got = conv.select("order_id", "rate_date").collect()
         assert len(got) == len(rows)
         assert {r.order_id: r.rate_date for r in got} == want
 
