@@ -66,6 +66,21 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*parsed_columns())
 
 
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULLs (only NULLs; '' stays) with a default per column."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def type_lines(raw: DataFrame, on_error: str = "null") -> DataFrame:
+    """Type the raw lines; ``on_error='fail'`` raises :class:`CastFailure`
+    first if any non-NULL value would be lost, as a strict database cast does."""
+    if on_error == "fail":
+        check_castable(raw)
+    elif on_error != "null":
+        raise ValueError(f"on_error must be 'fail' or 'null', not {on_error!r}")
+    return parse_lines(raw)
+
+
 def valid_line(drop_statuses=DROP_STATUSES, sentinels=(SENTINEL_PRICE,)) -> Column:
     """Predicate for a real purchase line; NULL status, qty, price or time fail.
 

@@ -129,6 +129,56 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 
+PAGE_SCHEMA = StructType([StructField("page_no", LongType()), StructField("body", StringType())])
+
+
+class IncompleteFetch(RuntimeError):
+    """The pages fetched do not add up to the row count the source reported."""
+
+
+def fetch_pages(spark, fetch, n_pages: int, page_size: int = 1000, partitions: int | None = None) -> DataFrame:
+    """Fetch ``n_pages`` pages in parallel on the executors.
+
+    ``fetch(offset, limit)`` returns one page body (a JSON array of objects)
+    covering rows ``offset .. offset + limit - 1``; it must be picklable and
+    safe to call again for the same page, since a lost task is retried. Pages
+    are numbered by offset, so every run gives the same pages in the same
+    order, and no page ends the fetch early: short and empty pages count too.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pages = [int(p) for p in pdf["id"]]
+            bodies = [fetch(p * page_size, page_size) for p in pages]
+            yield pd.DataFrame({"page_no": pages, "body": bodies})
+
+    slices = partitions or min(n_pages, spark.sparkContext.defaultParallelism) or 1
+    return spark.range(0, n_pages, 1, slices).mapInPandas(run, PAGE_SCHEMA)
+
+
+def check_row_total(lines: DataFrame, expected_rows: int) -> int:
+    """Raise :class:`IncompleteFetch` unless ``lines`` holds ``expected_rows`` rows."""
+    n = lines.count()
+    if n != expected_rows:
+        raise IncompleteFetch(f"fetched {n} rows, the source reported {expected_rows}")
+    return n
+
+
+def read_page_files(spark, folder: str) -> DataFrame:
+    """Pages stored one JSON file per page (``<page_no>.json``) in ``folder``."""
+    files = spark.read.text(folder, wholetext=True).withColumn("_path", F.col("_metadata.file_path"))
+    page_no = F.regexp_extract(F.col("_path"), r"([0-9]+)\.json$", 1).cast("long")
+    return files.select(page_no.alias("page_no"), F.col("value").alias("body"))
+
+
+def land_as_text(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
+    """Any delivered frame as the all-text raw table: listed columns as text,
+    missing ones NULL, others dropped."""
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in columns
+    ])
+
 
 # Ship this module's helpers to Python workers by value, so executors need
 # only PySpark and pandas installed, not this package.

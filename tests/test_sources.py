@@ -137,3 +137,54 @@ def test_rates_in_window_keeps_last_earlier_rate(spark):
         "rate_date date, currency string, rate_to_eur decimal(12,6)")
     got = X.list_rates(X.rates_in_window(rates, symbols=("RON",), start="2026-08-23", end="2026-09-03")).collect()
     assert [(r.rate_date.isoformat(), r.currency) for r in got] == [("2026-08-21", "RON"), ("2026-08-24", "RON")]
+
+
+def test_fetch_pages_in_parallel(spark):
+    # A made-up source serving 2,500 rows in pages of 1,000 (the last one short).
+    rows = [dict(FULL, order_id=str(i)) for i in range(2500)]
+
+    def fetch(offset, limit):
+        return json.dumps(rows[offset: offset + limit])
+
+    from ordercraft.sources.pages import IncompleteFetch, check_row_total, fetch_pages
+
+    pages = fetch_pages(spark, fetch, n_pages=4, page_size=1000)
+    lines = land_pages(pages)
+    assert check_row_total(lines, 2500) == 2500
+    assert sorted(int(r.order_id) for r in lines.select("order_id").collect()) == list(range(2500))
+    with pytest.raises(IncompleteFetch):
+        check_row_total(lines, 2600)
+
+
+def test_page_files_and_land_as_text(spark, scratch_dir):
+    import os
+
+    from ordercraft.sources.pages import land_as_text, read_page_files
+
+    os.makedirs(f"{scratch_dir}/pages")
+    for no, objs in [(0, [FULL]), (1, [])]:
+        with open(f"{scratch_dir}/pages/{no}.json", "w") as fh:
+            json.dump(objs, fh)
+    pages = read_page_files(spark, f"{scratch_dir}/pages")
+    assert sorted(r.page_no for r in pages.collect()) == [0, 1]
+    assert land_pages(pages).count() == 1
+    typed = spark.createDataFrame([(1, 2.5, "x")], "order_id int, unit_price double, coupon string")
+    text = land_as_text(typed)
+    assert text.columns == RAW_COLUMNS
+    row = text.first()
+    assert row.order_id == "1" and row.unit_price == "2.5" and row.currency is None
+
+
+def test_strict_typing_fails_on_bad_values(spark):
+    from ordercraft.operators.cleaning import CastFailure, fill_defaults, type_lines
+
+    # Made-up raw lines: one with a quantity that cannot be typed.
+    cols = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    ok = tuple("1" if c in ("qty", "order_id") else None for c in RAW_COLUMNS)
+    bad = tuple("two" if c == "qty" else None for c in RAW_COLUMNS)
+    assert type_lines(spark.createDataFrame([ok], cols), on_error="fail").count() == 1
+    with pytest.raises(CastFailure):
+        type_lines(spark.createDataFrame([ok, bad], cols), on_error="fail")
+    assert type_lines(spark.createDataFrame([ok, bad], cols)).where("qty IS NULL").count() == 1
+    filled = fill_defaults(spark.createDataFrame([(None,), ("",)], "category string"), {"category": "Unknown"})
+    assert sorted(r.category for r in filled.collect()) == ["", "Unknown"]
