@@ -60,8 +60,11 @@ def missed_refresh_days(runs: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("status") == "success").alias("successes"),
         F.count_if(F.col("status") == "failure").alias("failures"),
     )
-    days = per_day.agg(F.min("day").alias("lo")).select(
-        F.explode(F.sequence("lo", F.lit(as_of).cast("date"))).alias("day")
+    end = F.lit(as_of).cast("date")
+    days = (
+        per_day.agg(F.min("day").alias("lo"))
+        .where(F.col("lo") <= end)
+        .select(F.explode(F.sequence("lo", end)).alias("day"))
     )
     j = days.join(per_day, "day", "left")
     return j.where(F.coalesce(F.col("successes"), F.lit(0)) == 0).select(
