@@ -110,3 +110,26 @@ def rate_gap_days(rates: DataFrame, as_of) -> DataFrame:
         "currency", "day", F.col("rate_date").alias("carried_from"),
         F.datediff("day", "rate_date").alias("days_since_rate"),
     )
+
+
+def refresh_sla_by_day(runs: DataFrame, due_hour: int = 6) -> DataFrame:
+    """Per UTC day with runs: attempts, the first successful run, how many
+    minutes after ``due_hour``:00 UTC it was recorded (negative when early),
+    and the failures before it (all of the day's failures when none
+    succeeded). Two keyed aggregations by day; no group is collected."""
+    dated = runs.withColumn("day", utc_date("run_at"))
+    per_day = dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min(F.when(F.col("status") == "success", F.col("run_at"))).alias("first_success_at"),
+    )
+    before = dated.join(per_day.select("day", "first_success_at"), "day").groupBy("day").agg(
+        F.count_if((F.col("status") == "failure") & (
+            F.col("first_success_at").isNull() | (F.col("run_at") < F.col("first_success_at"))
+        )).alias("failures_before_success")
+    )
+    due = F.unix_seconds(F.to_utc_timestamp(F.col("day").cast("timestamp_ntz"), "UTC")) + F.lit(due_hour * 3600)
+    return per_day.join(before, "day").select(
+        "day", "attempts", "first_success_at",
+        ((F.unix_seconds("first_success_at") - due) / F.lit(60.0)).alias("minutes_late"),
+        "failures_before_success",
+    )

@@ -321,3 +321,22 @@ def spend_change(old: DataFrame, new: DataFrame) -> DataFrame:
         "customer_id", "old_total", "new_total",
         (F.col("new_total") - F.col("old_total")).cast("decimal(38,2)").alias("change"),
     )
+
+
+def currency_exposure(converted: DataFrame) -> DataFrame:
+    """Per calendar month of order time and original currency: completed
+    lines, the amount in that currency, its EUR value, the effective rate
+    (units per EUR over converted lines) and the lines left unconverted."""
+    month = F.trunc(F.col("order_ts").cast("date"), "month").alias("month")
+    converted_amount = F.when(F.col("line_total_eur").isNotNull(), F.col("line_total"))
+    agg = completed_lines(converted).groupBy(month, "currency").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("line_total").cast("decimal(38,4)").alias("amount"),
+        money_sum().alias("amount_eur"),
+        F.sum(converted_amount).alias("_conv"),
+        F.sum("line_total_eur").alias("_eur"),
+        F.count_if(F.col("line_total_eur").isNull()).alias("unconverted_lines"),
+    )
+    rate = F.try_divide(F.col("_conv").cast("double"), F.col("_eur").cast("double"))
+    return agg.select("month", "currency", "lines", "amount", "amount_eur",
+                      rate.alias("effective_rate"), "unconverted_lines")

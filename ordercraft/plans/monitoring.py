@@ -75,3 +75,20 @@ SELECT CASE WHEN strpos(detail, ': ') > 0 THEN substr(detail, 1, strpos(detail,
        count(*) AS failures, min(run_at) AS first_at, max(run_at) AS last_at
 FROM refresh_runs WHERE status = 'failure' GROUP BY 1
 """
+
+
+def refresh_sla_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: refresh attempts, first success, minutes past 06:00 UTC, failures before it."""
+    return M.refresh_sla_by_day(read_input(spark, root, "refresh_runs"))
+
+
+REFRESH_SLA_BY_DAY_SQL = """
+WITH d AS (SELECT *, CAST(timezone('UTC', run_at) AS DATE) AS day FROM refresh_runs),
+p AS (SELECT day, count(*) AS attempts, min(run_at) FILTER (WHERE status = 'success') AS first_success_at
+      FROM d GROUP BY day)
+SELECT p.day, p.attempts, p.first_success_at,
+       (epoch(p.first_success_at) - epoch(CAST(p.day AS TIMESTAMP) + INTERVAL 6 HOUR)) / 60.0 AS minutes_late,
+       (SELECT count(*) FROM d WHERE d.day = p.day AND d.status = 'failure'
+          AND (p.first_success_at IS NULL OR d.run_at < p.first_success_at)) AS failures_before_success
+FROM p
+"""

@@ -360,3 +360,18 @@ SELECT d.day, d.currency, r.rate_date, r.rate_to_eur, d.day <> r.rate_date AS ca
   FROM fx_rates GROUP BY currency
 ) d ASOF JOIN fx_rates r ON d.currency = r.currency AND d.day >= r.rate_date
 """
+
+
+def currency_exposure_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and original currency: completed amounts, EUR value, effective rate."""
+    return R.currency_exposure(converted_from(spark, root))
+
+
+CURRENCY_EXPOSURE_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, currency, count(*) AS lines,
+       CAST(sum(line_total) AS DECIMAL(38,4)) AS amount, {_MONEY} AS amount_eur,
+       CAST(sum(line_total) FILTER (WHERE line_total_eur IS NOT NULL) AS DOUBLE)
+         / CAST(sum(line_total_eur) AS DOUBLE) AS effective_rate,
+       count(*) FILTER (WHERE line_total_eur IS NULL) AS unconverted_lines
+FROM {_CONV} WHERE status = 'completed' GROUP BY 1, 2
+"""
