@@ -16,11 +16,14 @@ from ordercraft.operators.asof import rate_calendar
 
 
 def _ts(value) -> F.Column:
-    """A zoned timestamp literal; naive datetimes are read as UTC."""
+    """A zoned timestamp literal for an instant; naive datetimes are read as UTC.
+
+    Built from epoch seconds, so the session time zone cannot shift it.
+    """
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.to_utc_timestamp(F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz"), "UTC")
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
     return F.lit(value).cast("timestamp")
 
 
@@ -127,7 +130,7 @@ def refresh_sla_by_day(runs: DataFrame, due_hour: int = 6) -> DataFrame:
             F.col("first_success_at").isNull() | (F.col("run_at") < F.col("first_success_at"))
         )).alias("failures_before_success")
     )
-    due = F.unix_seconds(F.to_utc_timestamp(F.col("day").cast("timestamp_ntz"), "UTC")) + F.lit(due_hour * 3600)
+    due = F.unix_date("day").cast("long") * F.lit(86400) + F.lit(due_hour * 3600)
     return per_day.join(before, "day").select(
         "day", "attempts", "first_success_at",
         ((F.unix_seconds("first_success_at") - due) / F.lit(60.0)).alias("minutes_late"),

@@ -173,18 +173,17 @@ def log_run(spark: SparkSession, log_table: str, status: str, detail: str = "",
     Returns the appended row.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    if run_at.tzinfo is not None:
-        run_at = run_at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if run_at.tzinfo is None:
+        run_at = run_at.replace(tzinfo=dt.timezone.utc)
     if is_snapshot_table(spark, log_table):
         next_id = read_table(spark, log_table).agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     else:
         next_id = 1
-    row = spark.createDataFrame([(int(next_id), run_at.isoformat(sep=" "), status, detail)],
-                                "id long, run_at string, status string, detail string")
-    row = row.select(
-        "id", F.to_utc_timestamp(F.col("run_at").cast("timestamp_ntz"), "UTC").alias("run_at"),
-        "status", "detail",
-    )
+    micros = int(run_at.timestamp() * 1_000_000)
+    row = spark.createDataFrame([(int(next_id), micros, status, detail)],
+                                "id long, run_at long, status string, detail string")
+    # From epoch microseconds, so the session time zone cannot shift the instant.
+    row = row.select("id", F.timestamp_micros("run_at").alias("run_at"), "status", "detail")
     append_table(row, log_table)
     return row
 
