@@ -81,6 +81,25 @@ def pattern_violations(df: DataFrame, patterns=COLUMN_PATTERNS) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def value_frequencies(df: DataFrame, categorical=CATEGORICAL, patterns=COLUMN_PATTERNS) -> DataFrame:
+    """Row counts per (column, value) for every categorical value and every
+    value breaking its column's pattern, in one scan and one shuffle.
+
+    The categorical and pattern-checked columns are disjoint, so
+    :func:`distinct_values`, :func:`value_counts` of ``status`` and
+    :func:`pattern_violations` are all filters of this one table.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(True).alias("keep"))
+               for c in categorical]
+    entries += [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                 (F.col(c).isNotNull() & ~F.col(c).rlike(p)).alias("keep"))
+        for c, p in patterns.items()
+    ]
+    long = df.select(F.inline(F.array(*entries))).where("keep")
+    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def nonpositive_counts(df: DataFrame) -> DataFrame:
     """Well-formed quantities and prices that are zero or negative."""
     return df.agg(
@@ -228,20 +247,36 @@ def _labelled(probe: str, df: DataFrame, keys: list[str], values: list[str]) ->
     return df.select(F.lit(probe).alias("probe"), detail.alias("detail"), F.inline(F.array(*pairs)))
 
 
+def _value_probes(freq: DataFrame) -> DataFrame:
+    """distinct_values, status_counts and pattern_violations rows from one
+    frequency table. The probe of each row is generated, not filtered for, so
+    no filter is pushed into the shared aggregation and it runs once."""
+    kind = F.when(F.col("column_name").isin(*CATEGORICAL), "distinct_values").otherwise("pattern_violations")
+    status = F.when(
+        F.col("column_name") == "status",
+        F.struct(F.lit("status_counts").alias("probe"),
+                 F.to_json(F.struct(F.col("value").alias("status"))).alias("detail")),
+    )
+    entries = F.array(
+        F.struct(kind.alias("probe"), F.to_json(F.struct("column_name", "value")).alias("detail")), status
+    )
+    rows = freq.select(F.explode(entries).alias("e"), "rows").where(F.col("e").isNotNull())
+    return rows.select("e.probe", "e.detail", F.lit("rows").alias("metric"), F.col("rows").cast("string").alias("value"))
+
+
 def profile_report(raw: DataFrame) -> DataFrame:
     """Every probe over the raw lines, labelled, in one long table.
 
     Columns: ``probe`` (name), ``detail`` (the group as JSON, NULL for scalar
     probes), ``metric`` and ``value`` (as text). The scalar probes share one
-    scan; each grouped probe adds one partially aggregated shuffle.
+    scan; the value probes share one frequency table; each other grouped probe
+    adds one partially aggregated shuffle.
     """
     scalars = scalar_probes(raw)
     parts = [
         _labelled("scalar", scalars, [], scalars.columns),
         _labelled("column_profile", column_profile(raw), ["position", "column_name"], ["data_type"]),
-        _labelled("distinct_values", distinct_values(raw), ["column_name", "value"], ["rows"]),
-        _labelled("status_counts", value_counts(raw), ["status"], ["rows"]),
-        _labelled("pattern_violations", pattern_violations(raw), ["column_name", "value"], ["rows"]),
+        _value_probes(value_frequencies(raw)),
         _labelled("duplicate_key_count", duplicate_key_count(raw), [], ["groups"]),
         _labelled("duplicate_groups", duplicate_groups(raw), MAIN_FIELDS, ["rows"]),
         _labelled(

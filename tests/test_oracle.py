@@ -43,3 +43,20 @@ def test_odd_tables(spark, data_dir):
         got = spark_rows(getattr(module, name)(spark, f"{data_dir}/odd"))
         want = duck_rows(con, getattr(module, name.upper() + "_SQL"))
         assert as_bag(got) == as_bag(want), name
+
+
+def test_profile_report_agrees_with_single_probes(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from ordercraft.operators import profiling as Q
+
+    raw = spark.read.parquet(f"{data_dir}/sf0.01/order_lines_raw.parquet")
+    report = Q.profile_report(raw)
+    for probe, single in [("distinct_values", Q.distinct_values(raw)), ("pattern_violations", Q.pattern_violations(raw))]:
+        got = report.where(F.col("probe") == probe).count()
+        assert got == single.count()
+    statuses = {r.status: r.rows for r in Q.value_counts(raw).collect()}
+    rows = report.where("probe = 'status_counts'").select(F.get_json_object("detail", "$.status").alias("s"), "value")
+    assert {r.s: int(r.value) for r in rows.collect()} == statuses
+    total = report.where("probe = 'scalar' AND metric = 'row_count'").first().value
+    assert int(total) == raw.count()
