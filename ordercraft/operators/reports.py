@@ -275,15 +275,31 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def report_audit(clean: DataFrame, spend: DataFrame, above: DataFrame, base: str = "EUR") -> DataFrame:
-    """Customers in the spend report, non-base-currency clean lines, countries above the threshold."""
-    return single_row(
-        spend.agg(F.count(F.lit(1)).alias("customers")),
-        clean.agg(
-            F.count_if(F.col("currency").isNotNull() & (F.col("currency") != F.lit(base))).alias("non_eur_lines")
-        ),
-        above.agg(F.count(F.lit(1)).alias("countries_above")),
-    ).select("customers", "non_eur_lines", "countries_above")
+def report_audit(converted: DataFrame, categories=REPORT_CATEGORIES, threshold=REVENUE_THRESHOLD,
+                 base: str = "EUR", status: str = COMPLETED) -> DataFrame:
+    """Customers in the spend report, non-base-currency clean lines, and
+    countries above the revenue threshold, from one pass over the lines.
+
+    Grouping sets aggregate per customer and per country in the same shuffle,
+    so the lines are cleaned, converted and exchanged once for all three
+    counts.
+    """
+    completed = F.col("status") == F.lit(status)
+    revenue_line = completed & F.col("category").isin(*categories)
+    sets = converted.groupingSets(
+        [["customer_id"], ["country"]], "customer_id", "country"
+    ).agg(
+        F.grouping("customer_id").alias("_by_country"),
+        F.count_if(completed).alias("_completed"),
+        F.sum(F.when(revenue_line, F.col("line_total_eur"))).alias("_revenue"),
+        F.count_if(F.col("currency").isNotNull() & (F.col("currency") != F.lit(base))).alias("_non_eur"),
+    )
+    by_customer = F.col("_by_country") == 0
+    return sets.agg(
+        F.count_if(by_customer & F.col("customer_id").isNotNull() & (F.col("_completed") > 0)).alias("customers"),
+        F.coalesce(F.sum(F.when(~by_customer, F.col("_non_eur"))), F.lit(0)).cast("bigint").alias("non_eur_lines"),
+        F.count_if(~by_customer & (F.col("_revenue") > F.lit(threshold))).alias("countries_above"),
+    )
 
 
 def date_coverage(clean: DataFrame, as_of, col: str = "fx_reference_date") -> DataFrame:

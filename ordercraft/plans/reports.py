@@ -164,8 +164,7 @@ ORDER BY rank LIMIT 10
 
 def report_audit(spark: SparkSession, root: str) -> DataFrame:
     """Customers in the spend report, non-EUR clean lines, countries above the threshold."""
-    conv = converted_from(spark, root)
-    return R.report_audit(conv, R.customer_spend(conv), R.country_revenue_above(conv))
+    return R.report_audit(converted_from(spark, root))
 
 
 REPORT_AUDIT_SQL = f"""
