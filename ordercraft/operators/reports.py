@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.parsing import round_money
+from ordercraft.operators.cleaning import RAW_COLUMNS, parse_lines, valid_line
 
 COMPLETED = "completed"
 REPORT_CATEGORIES = ("Books", "Electronics")
@@ -259,16 +260,32 @@ def single_row(*frames: DataFrame) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Raw and clean counts, dropped rows, and kept rows reports exclude."""
-    raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_n = clean.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("status") == "refunded").alias("refunded"),
-        F.count_if(F.col("category") == "Unknown").alias("unknown_category"),
-    )
-    one = single_row(raw_n, clean_n)
+def cleaning_audit(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Raw and clean counts, dropped rows, and kept rows reports exclude.
+
+    Without ``clean``, one pass: the raw lines are typed and counted per typed
+    row (one partially aggregated shuffle); raw rows are the sum of the
+    counts, clean rows the typed rows passing the filter.
+    """
+    if clean is None:
+        per_row = parse_lines(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+        kept = valid_line()
+        one = per_row.agg(
+            F.sum("_n").alias("raw_rows"),
+            F.count_if(kept).alias("clean_rows"),
+            F.count_if(kept & F.col("customer_id").isNull()).alias("null_customer"),
+            F.count_if(kept & (F.col("status") == "refunded")).alias("refunded"),
+            F.count_if(kept & (F.col("category") == "Unknown")).alias("unknown_category"),
+        ).withColumn("raw_rows", F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint"))
+    else:
+        raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+        clean_n = clean.agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
+            F.count_if(F.col("status") == "refunded").alias("refunded"),
+            F.count_if(F.col("category") == "Unknown").alias("unknown_category"),
+        )
+        one = single_row(raw_n, clean_n)
     return one.select(
         "raw_rows", "clean_rows", (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
         "null_customer", "refunded", "unknown_category",

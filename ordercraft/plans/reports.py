@@ -95,7 +95,7 @@ ORDERS_CLEAN_EUR_SQL = f"SELECT * EXCLUDE (rate_to_eur) FROM {_CONV}"
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Raw and clean counts and the kept rows that reports exclude."""
-    return R.cleaning_audit(raw_lines(spark, root), clean_from(spark, root))
+    return R.cleaning_audit(raw_lines(spark, root))
 
 
 CLEANING_AUDIT_SQL = f"""
