@@ -108,6 +108,40 @@ def country_revenue_above(
     return order_report(agg, "total_revenue_eur", "country")
 
 
+def report_totals(converted: DataFrame, categories=REPORT_CATEGORIES, status: str = COMPLETED) -> DataFrame:
+    """Per-customer and per-country totals of both published reports in one
+    aggregation (grouping sets), so the converted lines are shuffled once.
+
+    Rows with ``by_country`` false carry a customer's spend; rows with it true
+    carry a country's unrounded Books and Electronics revenue. Small enough to
+    cache: one row per customer plus one per country.
+    """
+    completed = F.col("status") == F.lit(status)
+    attributable = completed & F.col("customer_id").isNotNull()
+    revenue_line = completed & F.col("category").isin(*categories)
+    return converted.groupingSets([["customer_id"], ["country"]], "customer_id", "country").agg(
+        (F.grouping("customer_id") == 1).alias("by_country"),
+        F.count_if(attributable).alias("spend_lines"),
+        F.sum(F.when(attributable, F.col("line_total_eur"))).alias("spend"),
+        F.count_if(revenue_line).alias("revenue_lines"),
+        F.sum(F.when(revenue_line, F.col("line_total_eur"))).alias("revenue"),
+    )
+
+
+def spend_from_totals(totals: DataFrame) -> DataFrame:
+    """The customer spend report from :func:`report_totals`."""
+    rows = totals.where(~F.col("by_country") & F.col("customer_id").isNotNull() & (F.col("spend_lines") > 0))
+    return order_report(rows.select("customer_id", round_money("spend").alias("total_spend_eur")),
+                        "total_spend_eur", "customer_id")
+
+
+def revenue_above_from_totals(totals: DataFrame, threshold=REVENUE_THRESHOLD) -> DataFrame:
+    """The thresholded country revenue report from :func:`report_totals`."""
+    rows = totals.where(F.col("by_country") & (F.col("revenue") > F.lit(threshold)))
+    return order_report(rows.select("country", round_money("revenue").alias("total_revenue_eur")),
+                        "total_revenue_eur", "country")
+
+
 def top_customers(spend: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` customers of the spend report in its published order."""
     order = [F.desc_nulls_first("total_spend_eur"), F.asc("customer_id")]

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.cleaning import RAW_COLUMNS, check_castable, clean_lines, rejected_lines
-from ordercraft.operators.reports import country_revenue_above, customer_spend
+from ordercraft.operators.reports import report_totals, revenue_above_from_totals, spend_from_totals
 from ordercraft.sources.pages import RAW_SCHEMA, land_pages
 from ordercraft.sources.rates import rate_entries
 from ordercraft.sources.store import (
@@ -199,20 +199,21 @@ def refresh(spark: SparkSession, raw: DataFrame, payloads: DataFrame, warehouse:
             run_at: dt.datetime | None = None) -> DataFrame:
     """Daily refresh: reload rates, rebuild both EUR reports, log the run.
 
-    Orders are not re-landed. The converted lines are persisted once and feed
-    both reports. On any error a ``failure`` row with ``Type: message`` is
+    Orders are not re-landed. One grouping-sets aggregation computes both
+    reports' totals; only that small result is cached, and both reports are
+    published from it. On any error a ``failure`` row with ``Type: message`` is
     logged and the error is raised again. Returns the appended log row.
     """
     log = table(warehouse, "pipeline_runs")
     try:
         load_rates(spark, payloads, warehouse)
         rates = read_table(spark, table(warehouse, "fx_rates"))
-        converted = convert_currency(clean_lines(raw), rates).persist()
+        totals = report_totals(convert_currency(clean_lines(raw), rates)).persist()
         try:
-            replace_table(customer_spend(converted), table(warehouse, "customer_spend_eur"))
-            replace_table(country_revenue_above(converted), table(warehouse, "country_category_revenue"))
+            replace_table(spend_from_totals(totals), table(warehouse, "customer_spend_eur"))
+            replace_table(revenue_above_from_totals(totals), table(warehouse, "country_category_revenue"))
         finally:
-            converted.unpersist()
+            totals.unpersist()
     except Exception as exc:
         log_run(spark, log, "failure", f"{type(exc).__name__}: {exc}", run_at)
         raise

@@ -17,6 +17,13 @@ def test_refresh_publishes_and_logs(spark, data_dir, scratch_dir):
     assert (row.id, row.status, row.detail) == (1, "success", "")
     spend = read_table(spark, jobs.table(scratch_dir, "customer_spend_eur"))
     assert spend.count() > 0
+    from ordercraft.operators.asof import convert_currency
+    from ordercraft.operators.reports import country_revenue_above, customer_spend
+
+    conv = convert_currency(clean_lines(raw), read_table(spark, jobs.table(scratch_dir, "fx_rates")))
+    assert sorted(map(tuple, spend.collect())) == sorted(map(tuple, customer_spend(conv).collect()))
+    published = read_table(spark, jobs.table(scratch_dir, "country_category_revenue"))
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, country_revenue_above(conv, threshold=40000).collect()))
     again = jobs.refresh(spark, raw, payloads, scratch_dir, utc(2026, 8, 31, 6, 15)).first()
     assert again.id == 2
     assert sorted(map(tuple, read_table(spark, jobs.table(scratch_dir, "customer_spend_eur")).collect())) == \
