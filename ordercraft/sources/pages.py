@@ -85,7 +85,14 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
+# Rows per output frame of the decoder, so its memory stays bounded however
+# many objects the pages of one input batch hold. Input batches are bounded by
+# spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default).
+OUTPUT_ROWS = 10_000
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = LINE_SCHEMA.fieldNames()
     for pdf in batches:
         rows = []
         for page_no, body in zip(pdf["page_no"], pdf["body"]):
@@ -93,7 +100,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 raise MalformedPage(f"page {page_no} has no body")
             for i, (texts, missing, extra, odd) in enumerate(decode_body(body)):
                 rows.append([page_no, i, *texts, missing, extra, odd])
-        yield pd.DataFrame(rows, columns=LINE_SCHEMA.fieldNames())
+            if len(rows) >= OUTPUT_ROWS:
+                yield pd.DataFrame(rows, columns=cols)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=cols)
 
 
 def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

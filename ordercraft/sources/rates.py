@@ -92,8 +92,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rec in pdf.itertuples(index=False):
             for entry in decode_rates(rec.payload):
                 rows.append([rec.fetch_id, rec.fetched_at, rec.window_start, rec.window_end, *entry])
-        out = pd.DataFrame(rows, columns=cols)
-        yield out
+            if len(rows) >= 10_000:
+                yield pd.DataFrame(rows, columns=cols)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=cols)
 
 
 def rate_entries(payloads: DataFrame) -> DataFrame:
