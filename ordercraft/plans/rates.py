@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercraft.functions.parsing import round_money
 from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.monitoring import rate_gap_days as gap_days
 from ordercraft.operators.monitoring import rate_staleness as staleness
 from ordercraft.operators.reports import attributable_lines
-from ordercraft.functions.parsing import round_money
 from ordercraft.plans.common import AS_OF, clean_from, stored_rates
 from ordercraft.sources.rates import rate_entries
 from ordercraft.sources.store import read_input
 
 
 def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every rate entry of every payload in ``root``."""
     return rate_entries(read_input(spark, root, "rate_payloads"))
 
 

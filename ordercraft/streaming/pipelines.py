@@ -102,7 +102,7 @@ def start_clean(raw: DataFrame, paths: StreamPaths, trigger: dict | None = None)
     return writer.trigger(**(trigger or {"availableNow": True})).start(paths.output)
 
 
-def _start_totals(totals: DataFrame, keys: list[str], paths: StreamPaths, finish, trigger) -> StreamingQuery:
+def _start_totals(totals: DataFrame, paths: StreamPaths, finish, trigger) -> StreamingQuery:
     upsert = _upsert(paths.output)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -128,7 +128,7 @@ def start_customer_spend(raw: DataFrame, rates: DataFrame, paths: StreamPaths,
     def finish(b: DataFrame) -> DataFrame:
         return b.select("customer_id", _money("_total", "total_spend_eur"))
 
-    return _start_totals(totals, ["customer_id"], paths, finish, trigger)
+    return _start_totals(totals, paths, finish, trigger)
 
 
 def start_country_revenue(raw: DataFrame, rates: DataFrame, paths: StreamPaths,
@@ -140,7 +140,7 @@ def start_country_revenue(raw: DataFrame, rates: DataFrame, paths: StreamPaths,
     def finish(b: DataFrame) -> DataFrame:
         return b.select("country", _money("_total", "total_revenue_eur"))
 
-    return _start_totals(totals, ["country"], paths, finish, trigger)
+    return _start_totals(totals, paths, finish, trigger)
 
 
 def start_daily_revenue(raw: DataFrame, rates: DataFrame, paths: StreamPaths,
@@ -154,7 +154,7 @@ def start_daily_revenue(raw: DataFrame, rates: DataFrame, paths: StreamPaths,
     def finish(b: DataFrame) -> DataFrame:
         return b.select("order_day", "lines", _money("_total", "revenue_eur"))
 
-    return _start_totals(totals, ["order_day"], paths, finish, trigger)
+    return _start_totals(totals, paths, finish, trigger)
 
 
 def start_rate_payloads(payloads: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
@@ -168,7 +168,7 @@ def start_rate_payloads(payloads: DataFrame, paths: StreamPaths, trigger: dict |
     def finish(b: DataFrame) -> DataFrame:
         return b.select(*X.KEY, "rate_to_eur")
 
-    return _start_totals(latest, X.KEY, paths, finish, trigger)
+    return _start_totals(latest, paths, finish, trigger)
 
 
 __all__ = [
