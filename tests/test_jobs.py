@@ -61,3 +61,34 @@ def test_merge_equals_cleaning_everything(spark, data_dir, scratch_dir):
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
     rejected = read_table(spark, jobs.table(scratch_dir, "orders_rejected"))
     assert rejected.agg(F.sum("copies")).first()[0] == raw.count() - clean_lines(raw).count()
+
+
+def test_clean_rerun_and_strict_failure_keep_tables(spark, data_dir, scratch_dir):
+    from ordercraft.operators.cleaning import CastFailure
+
+    raw = read_input(spark, f"{data_dir}/sf0.001", "order_lines_raw")
+    jobs.publish_clean(spark, raw, scratch_dir)
+    target = jobs.table(scratch_dir, "orders_clean")
+    first = read_table(spark, target)
+    n = first.count()
+    jobs.publish_clean(spark, raw, scratch_dir)
+    again = read_table(spark, target)
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    # The raw sample holds values that cannot be typed, so a strict build stops
+    # before publishing and the table stays as it was.
+    with pytest.raises(CastFailure):
+        jobs.publish_clean(spark, raw, scratch_dir, strict=True)
+    assert read_table(spark, target).count() == n
+
+
+def test_rate_upsert_job_and_load_report(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    payloads = read_input(spark, root, "rate_payloads")
+    load = jobs.load_rates(spark, payloads, scratch_dir)
+    assert load.rows > 0 and load.dropped_null_entries >= 0
+    target = jobs.table(scratch_dir, "fx_rates")
+    jobs.upsert_rates(spark, payloads, scratch_dir)
+    once = sorted(map(tuple, read_table(spark, target).collect()))
+    jobs.upsert_rates(spark, payloads, scratch_dir)
+    assert sorted(map(tuple, read_table(spark, target).collect())) == once
+    assert len(once) == load.rows

@@ -111,7 +111,8 @@ def test_latest_rates_and_audits(spark):
 
 
 def test_rate_load_fails_on_empty_and_keeps_old(spark, scratch_dir):
-    jobs.load_rates(spark, payloads(spark), scratch_dir)
+    report = jobs.load_rates(spark, payloads(spark), scratch_dir)
+    assert (report.rows, report.dropped_null_entries) == (3, 1)
     target = jobs.table(scratch_dir, "fx_rates")
     assert read_table(spark, target).count() == 3
     with pytest.raises(X.InvalidRates):
