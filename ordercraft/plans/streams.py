@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans.common import stored_rates
-from ordercraft.sources.store import read_latest, work_dir
+from ordercraft.sources.store import is_folder, read_latest, work_dir
 from ordercraft.streaming import pipelines as S
 
 
@@ -20,6 +20,11 @@ def _paths(spark: SparkSession, name: str) -> S.StreamPaths:
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Stream table ``name`` of ``root``: its folder of part files, or its
+    single file picked out of ``root`` by name."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return S.file_stream(spark, path, schema, glob="*.parquet")
     return S.file_stream(spark, root, schema, glob=f"{name}.parquet")
 
 

@@ -42,6 +42,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _child(path: str, name: str) -> str:
     return path.rstrip("/") + "/" + name
 

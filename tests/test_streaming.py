@@ -102,3 +102,15 @@ def test_malformed_page_stops_stream_without_landing(spark, scratch_dir):
         failed = True
     assert failed
     assert spark.read.parquet(paths.output).count() == 1
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch_dir):
+    """A table written as a folder of part files streams like a single file."""
+    from ordercraft.plans import streams
+
+    root = os.path.join(scratch_dir, "tables")
+    for name in ("order_lines_raw", "fx_rates"):
+        read_input(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    streamed = streams.stream_clean_orders(spark, root)
+    batch = reports.clean_orders(spark, f"{data_dir}/sf0.001")
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
