@@ -42,7 +42,8 @@ def decode_rates(payload: str):
 
     ``date_pos`` numbers the date keys in document order; ``occurrence`` counts
     how often that date key has been written so far and ``last`` marks the
-    final occurrence. A date key with an empty object yields one entry with a
+    entries that count: the final occurrence of the date key and, inside it,
+    the final occurrence of the currency key. A date key with an empty object yields one entry with a
     NULL currency so that the date itself is still seen.
     """
     try:
@@ -70,9 +71,11 @@ def decode_rates(payload: str):
             raise MalformedPayload(f"rates for {date_key} is not a JSON object")
         if not per_currency:
             out.append((pos, date_key, seen[date_key], last, None, None))
-        for currency, value in per_currency:
+        # Within one date object a repeated currency key keeps its last value.
+        final = {currency: i for i, (currency, _) in enumerate(per_currency)}
+        for i, (currency, value) in enumerate(per_currency):
             text = None if value is None else str.__str__(value) if isinstance(value, str) else json.dumps(value)
-            out.append((pos, date_key, seen[date_key], last, currency, text))
+            out.append((pos, date_key, seen[date_key], last and final[currency] == i, currency, text))
     return out
 
 
