@@ -58,3 +58,45 @@ def test_rate_queries(spark, data_dir, scale):
     got_rev = {(r.rate_date.isoformat(), r.currency, r.fetch_id, r.old_rate, r.new_rate)
                for r in rates.rate_revisions(spark, root).collect()}
     assert got_rev == want_rev
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payload_audit(spark, data_dir, scale):
+    import datetime as dt
+
+    root = f"{data_dir}/{scale}"
+    rows = duckdb.sql(f"SELECT fetch_id, window_start, window_end, payload FROM '{root}/rate_payloads.parquet'").fetchall()
+    want = {}
+    for fetch_id, start, end, payload in rows:
+        doc = json.loads(payload, object_pairs_hook=list)
+        date_pairs = [v for k, v in doc if k == "rates"][-1]
+        keys = [k for k, _ in date_pairs]
+        days = [dt.date.fromisoformat(k) for k in keys]
+        entries = [(c, v) for _, cs in date_pairs for c, v in cs]
+        want[fetch_id] = (
+            len(set(keys)), len({k for k in keys if keys.count(k) > 1}), len(entries),
+            sum(v is None for _, v in entries), min(days, default=None), max(days, default=None),
+            sum(d < start or d > end for d in days),
+        )
+    got = {r.fetch_id: tuple(r)[1:] for r in rates.payload_audit(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_key_audit(spark, data_dir, scale):
+    from ordercraft.operators.cleaning import RAW_COLUMNS
+    from ordercraft.plans import pages
+
+    root = f"{data_dir}/{scale}"
+    rows = duckdb.sql(f"SELECT page_no, body FROM '{root}/order_pages.parquet'").fetchall()
+    want = {}
+    for page_no, body in rows:
+        objs = json.loads(body)
+        want[page_no] = (
+            len(objs),
+            sum(not set(RAW_COLUMNS) <= set(o) for o in objs),
+            sum(any(k not in RAW_COLUMNS for k in o) for o in objs),
+            sum(any(isinstance(o.get(k), (int, float, bool)) for k in RAW_COLUMNS) for o in objs),
+        )
+    got = {r.page_no: tuple(r)[1:] for r in pages.page_key_audit(spark, root).collect()}
+    assert got == want
