@@ -100,3 +100,13 @@ def test_page_key_audit(spark, data_dir, scale):
         )
     got = {r.page_no: tuple(r)[1:] for r in pages.page_key_audit(spark, root).collect()}
     assert got == want
+
+
+def test_upsert_overlays_payload_rates(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    stored = {(d.isoformat(), c): v for d, c, v in
+              duckdb.sql(f"SELECT rate_date, currency, rate_to_eur FROM '{root}/fx_rates.parquet'").fetchall()}
+    loaded = {(r.rate_date.isoformat(), r.currency): r.rate_to_eur for r in rates.load_fx_rates(spark, root).collect()}
+    want = {**stored, **loaded}
+    got = {(r.rate_date.isoformat(), r.currency): r.rate_to_eur for r in rates.upsert_fx_rates(spark, root).collect()}
+    assert got == want
