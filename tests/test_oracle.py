@@ -35,14 +35,17 @@ def test_ordered_reports_keep_their_order(spark, data_dir, con):
         assert got == want, name
 
 
-def test_odd_tables(spark, data_dir):
+@pytest.fixture(scope="module")
+def odd_con(data_dir):
+    return duck(f"{data_dir}/odd")
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_odd_tables(spark, data_dir, odd_con, module, name):
     """The copy with nulls, repeated rows and repeated keys matches too."""
-    con = duck(f"{data_dir}/odd")
-    for name in ["clean_orders", "customer_spend_eur", "country_category_revenue", "rejected_lines_with_reason"]:
-        module = profiling if hasattr(profiling, name) else reports
-        got = spark_rows(getattr(module, name)(spark, f"{data_dir}/odd"))
-        want = duck_rows(con, getattr(module, name.upper() + "_SQL"))
-        assert as_bag(got) == as_bag(want), name
+    got = spark_rows(getattr(module, name)(spark, f"{data_dir}/odd"))
+    want = duck_rows(odd_con, getattr(module, name.upper() + "_SQL"))
+    assert as_bag(got) == as_bag(want)
 
 
 def test_profile_report_agrees_with_single_probes(spark, data_dir):
