@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions import patterns as P
 from ordercraft.functions.parsing import parse_order_ts
-from ordercraft.operators.cleaning import RAW_COLUMNS
+from ordercraft.operators.cleaning import RAW_COLUMNS, cast_failures
 from ordercraft.operators.reports import ranked
 
 CATEGORICAL = ["currency", "category", "status", "channel", "country"]
@@ -291,6 +291,7 @@ def profile_report(raw: DataFrame) -> DataFrame:
         ),
         _labelled("hygiene_violations", hygiene_violations(raw).withColumn("n", F.lit(1)),
                   ["currency", "status", "channel", "country"], ["n"]),
+        _labelled("cast_failures", cast_failures(raw), ["column_name"], ["failed_rows", "distinct_values"]),
         _labelled("timestamp_format_mix", timestamp_format_mix(raw), ["format"],
                   ["rows", "unparsed", "min_ts", "max_ts"]),
         _labelled("top_price_outliers", top_price_outliers(raw), ["rank", "order_id", "sku"],
