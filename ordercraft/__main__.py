@@ -23,6 +23,7 @@ from ordercraft.sources.store import read_input, read_table, replace_table
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="ordercraft", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")

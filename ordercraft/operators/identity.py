@@ -26,11 +26,13 @@ MAX_ROUNDS = 100
 
 
 def normalised_id(c: str = "customer_id"):
+    """Customer id with surrounding spaces and one leading 'C-' removed; empty gives NULL."""
     t = F.regexp_replace(F.trim(F.col(c)), "^C-", "")
     return F.when(t != "", t)
 
 
 def normalised_email(c: str = "customer_email"):
+    """E-mail trimmed and lower-cased; empty gives NULL."""
     t = F.lower(F.trim(F.col(c)))
     return F.when(t != "", t)
 

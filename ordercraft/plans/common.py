@@ -20,10 +20,12 @@ AS_OF = dt.date(2026, 8, 30)
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The all-text raw order lines of ``root``."""
     return read_input(spark, root, "order_lines_raw")
 
 
 def stored_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rate table of ``root``."""
     return read_input(spark, root, "fx_rates")
 
 

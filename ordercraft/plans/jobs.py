@@ -41,6 +41,7 @@ LOG_SCHEMA = StructType([
 
 
 def table(warehouse: str, name: str) -> str:
+    """Path of published table ``name`` in ``warehouse``."""
     return warehouse.rstrip("/") + "/" + name
 
 
@@ -48,6 +49,8 @@ def table(warehouse: str, name: str) -> str:
 
 @dataclass
 class IngestResult:
+    """Outcome of a landing run: rows landed, snapshot folder, published folder (None if empty)."""
+
     rows: int
     snapshot: str
     published: str | None
@@ -133,6 +136,8 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, warehouse: str) ->
 
 @dataclass
 class RateLoad:
+    """Outcome of a rate load: rows published and null-rate entries dropped."""
+
     rows: int
     dropped_null_entries: int
 

@@ -38,11 +38,13 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath = _jvm_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, hpath = _jvm_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
@@ -66,6 +68,7 @@ def _commits(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
 
 
 def is_snapshot_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a published table (it has a commit folder)."""
     return path_exists(spark, _child(path, COMMITS))
 
 
