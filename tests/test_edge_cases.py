@@ -102,3 +102,27 @@ def test_top_customers_rank(frames):
     _, _, conv, _ = frames
     top = R.top_customers(R.customer_spend(conv), 2).collect()
     assert [(r.rank, r.customer_id) for r in top] == [(1, "3"), (2, "1")]
+
+
+def test_threshold_report_is_a_subset(spark, data_dir):
+    from ordercraft.plans import reports as plans
+
+    root = f"{data_dir}/sf0.01"
+    above = {tuple(r) for r in plans.country_category_revenue(spark, root).collect()}
+    every = {tuple(r) for r in plans.country_revenue_all(spark, root).collect()}
+    assert above <= every
+    higher = {tuple(r) for r in R.country_revenue_above(
+        convert_currency(clean_lines(spark.read.parquet(f"{root}/order_lines_raw.parquet")),
+                         spark.read.parquet(f"{root}/fx_rates.parquet")), threshold=500000).collect()}
+    assert higher <= above
+
+
+def test_rate_validation_rejects_repeated_and_null_keys(spark):
+    from ordercraft.operators.rates import InvalidRates, validate_rates
+
+    schema = "rate_date date, currency string, rate_to_eur decimal(12,6)"
+    day = dt.date(2026, 8, 21)
+    validate_rates(spark.createDataFrame([(day, "RON", Decimal("5"))], schema))
+    for bad in ([(day, "RON", Decimal("5")), (day, "RON", Decimal("5.1"))], [(day, "RON", None)]):
+        with pytest.raises(InvalidRates):
+            validate_rates(spark.createDataFrame(bad, schema))
