@@ -8,7 +8,8 @@
 
 ``ingest`` lands ``order_pages``; ``clean`` rebuilds ``orders_clean`` from the
 landed raw table; ``refresh`` reloads rates from ``rate_payloads``, rebuilds the
-EUR reports over the warehouse's raw table and logs the run.
+EUR reports over the published clean table (or the raw table when none is
+published yet) and logs the run.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import sys
 from ordercraft.plans import jobs as J
 from ordercraft.plans.catalog import jobs
 from ordercraft.session import get_session
-from ordercraft.sources.store import read_input, read_table, replace_table
+from ordercraft.sources.store import is_snapshot_table, read_input, read_table, replace_table
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,8 +64,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "clean":
         J.publish_clean(spark, read_table(spark, J.table(args.warehouse, "orders_raw")), args.warehouse, args.strict)
     elif args.command == "refresh":
-        raw = read_table(spark, J.table(args.warehouse, "orders_raw"))
-        J.refresh(spark, raw, read_input(spark, args.root, "rate_payloads"), args.warehouse)
+        payloads = read_input(spark, args.root, "rate_payloads")
+        clean_table = J.table(args.warehouse, "orders_clean")
+        if is_snapshot_table(spark, clean_table):
+            J.refresh(spark, None, payloads, args.warehouse, clean=read_table(spark, clean_table))
+        else:
+            J.refresh(spark, read_table(spark, J.table(args.warehouse, "orders_raw")), payloads, args.warehouse)
     return 0
 
 

@@ -200,10 +200,14 @@ def seed_log(spark: SparkSession, existing: DataFrame, log_table: str) -> None:
 
 # --- daily refresh ---------------------------------------------------------------
 
-def refresh(spark: SparkSession, raw: DataFrame, payloads: DataFrame, warehouse: str,
-            run_at: dt.datetime | None = None) -> DataFrame:
+def refresh(spark: SparkSession, raw: DataFrame | None, payloads: DataFrame, warehouse: str,
+            run_at: dt.datetime | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Daily refresh: reload rates, rebuild both EUR reports, log the run.
 
+    Pass the published clean table as ``clean`` to skip re-cleaning the raw
+    history (and its de-duplicating shuffle) every day; otherwise ``raw`` is
+    cleaned first.
+
     Orders are not re-landed. One grouping-sets aggregation computes both
     reports' totals; only that small result is cached, and both reports are
     published from it. On any error a ``failure`` row with ``Type: message`` is
@@ -213,7 +217,8 @@ def refresh(spark: SparkSession, raw: DataFrame, payloads: DataFrame, warehouse:
     try:
         load_rates(spark, payloads, warehouse)
         rates = read_table(spark, table(warehouse, "fx_rates"))
-        totals = report_totals(convert_currency(clean_lines(raw), rates)).persist()
+        lines = clean if clean is not None else clean_lines(raw)
+        totals = report_totals(convert_currency(lines, rates)).persist()
         try:
             replace_table(spend_from_totals(totals), table(warehouse, "customer_spend_eur"))
             replace_table(revenue_above_from_totals(totals), table(warehouse, "country_category_revenue"))
