@@ -4,6 +4,7 @@
     python -m ordercraft run customer_spend_eur --root /data/tables [--out /data/reports/spend] [--show 20]
     python -m ordercraft ingest  --root /data/tables --warehouse /data/wh
     python -m ordercraft clean   --warehouse /data/wh [--strict]
+    python -m ordercraft merge   --root /data/tables --warehouse /data/wh
     python -m ordercraft refresh --root /data/tables --warehouse /data/wh
 
 ``ingest`` lands ``order_pages``; ``clean`` rebuilds ``orders_clean`` from the
@@ -20,6 +21,7 @@ import sys
 from ordercraft.plans import jobs as J
 from ordercraft.plans.catalog import jobs
 from ordercraft.session import get_session
+from ordercraft.sources.pages import land_pages
 from ordercraft.sources.store import is_snapshot_table, read_input, read_table, replace_table
 
 
@@ -36,13 +38,16 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest", help="land the fetched order pages")
     ing.add_argument("--root", required=True)
     ing.add_argument("--warehouse", required=True)
+    mrg = sub.add_parser("merge", help="append the new pages' clean lines to the clean table")
+    mrg.add_argument("--root", required=True)
+    mrg.add_argument("--warehouse", required=True)
     cln = sub.add_parser("clean", help="rebuild the clean line table")
     cln.add_argument("--warehouse", required=True)
     cln.add_argument("--strict", action="store_true")
     ref = sub.add_parser("refresh", help="daily refresh of rates and reports")
     ref.add_argument("--root", required=True)
     ref.add_argument("--warehouse", required=True)
-    for p in (run, ing, cln, ref):
+    for p in (run, ing, mrg, cln, ref):
         p.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -61,6 +66,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         result = J.ingest_pages(spark, read_input(spark, args.root, "order_pages"), args.warehouse)
         print(f"landed {result.rows} lines; snapshot {result.snapshot}")
+    elif args.command == "merge":
+        new_raw = land_pages(read_input(spark, args.root, "order_pages"))
+        print(f"appended {J.merge_into_clean(spark, new_raw, args.warehouse)} new clean lines")
     elif args.command == "clean":
         J.publish_clean(spark, read_table(spark, J.table(args.warehouse, "orders_raw")), args.warehouse, args.strict)
     elif args.command == "refresh":

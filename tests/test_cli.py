@@ -21,6 +21,7 @@ def test_ingest_clean_refresh_from_the_command_line(spark, data_dir, scratch_dir
     root = f"{data_dir}/sf0.001"
     assert main(["ingest", "--root", root, "--warehouse", scratch_dir]) == 0
     assert main(["clean", "--warehouse", scratch_dir]) == 0
+    assert main(["merge", "--root", root, "--warehouse", scratch_dir]) == 0
     assert main(["refresh", "--root", root, "--warehouse", scratch_dir]) == 0
     log = read_table(spark, f"{scratch_dir}/pipeline_runs").collect()
     assert [r.status for r in log] == ["success"]
