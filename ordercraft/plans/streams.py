@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans.common import stored_rates
+from ordercraft.sources.pages import land_pages
 from ordercraft.sources.store import is_folder, read_latest, work_dir
 from ordercraft.streaming import pipelines as S
 
@@ -77,3 +78,12 @@ def stream_rate_payloads(spark: SparkSession, root: str) -> DataFrame:
     paths = _paths(spark, "fx_rates")
     _run(S.start_rate_payloads(_table_stream(spark, root, "rate_payloads", S.PAYLOAD_SCHEMA), paths))
     return read_latest(spark, paths.output, ["rate_date", "currency"])
+
+
+def stream_pages_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer EUR spend kept current straight from arriving order pages:
+    landing, cleaning, conversion and totals in one checkpointed query."""
+    paths = _paths(spark, "page_spend")
+    pages = _table_stream(spark, root, "order_pages", S.PAGE_SCHEMA)
+    _run(S.start_customer_spend(land_pages(pages), stored_rates(spark, root), paths))
+    return read_latest(spark, paths.output, ["customer_id"])

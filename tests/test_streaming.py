@@ -114,3 +114,17 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch_dir):
     streamed = streams.stream_clean_orders(spark, root)
     batch = reports.clean_orders(spark, f"{data_dir}/sf0.001")
     assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0
+
+
+def test_pages_to_spend_in_one_stream(spark, data_dir):
+    from ordercraft.operators.asof import convert_currency
+    from ordercraft.operators.cleaning import clean_lines
+    from ordercraft.operators.reports import customer_spend
+    from ordercraft.plans import streams
+    from ordercraft.sources.pages import land_pages
+
+    root = f"{data_dir}/sf0.01"
+    got = streams.stream_pages_customer_spend(spark, root)
+    lines = clean_lines(land_pages(read_input(spark, root, "order_pages")))
+    want = customer_spend(convert_currency(lines, read_input(spark, root, "fx_rates")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
