@@ -12,8 +12,11 @@ are offered:
     still find it. The as-of join becomes an equi-join on (currency, day): one
     hash probe per line. The calendar grows with the number of days and
     currencies, not with the orders; its size is computed before it is
-    broadcast, and above the limit the join is an ordinary shuffle join
-    (adaptive execution splits hot keys).
+    broadcast. Above the limit the join is a shuffle join: lines that need no
+    lookup (base currency, NULL currency or date) get a never-matching key
+    spread by a row hash instead of piling up as NULL keys in one partition,
+    and adaptive execution splits any remaining hot key, such as every
+    future-dated line of one currency meeting its last rate.
 
 ``carry`` (any orderable key)
     Lines and rates are unioned, sorted by key and time with rates first, and
