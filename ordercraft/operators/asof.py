@@ -15,8 +15,8 @@ are offered:
     broadcast. Above the limit the join is a shuffle join: lines that need no
     lookup (base currency, NULL currency or date) get a never-matching key
     spread by a row hash instead of piling up as NULL keys in one partition,
-    and adaptive execution splits any remaining hot key, such as every
-    future-dated line of one currency meeting its last rate.
+    every future-dated line of one currency meets its last rate, so that day
+    is salted, and adaptive execution splits any other hot key.
 
 ``carry`` (any orderable key)
     Lines and rates are unioned, sorted by key and time with rates first, and
@@ -33,6 +33,9 @@ from pyspark.sql.types import DecimalType
 # Default limit on calendar rows to broadcast (about 100 MB in memory).
 BROADCAST_CALENDAR_ROWS = 2_000_000
 
+# Salts for the last rate day in a shuffle as-of join (all later lines meet it).
+HOT_DAY_SALTS = 32
+
 # Precision of converted amounts: quotients keep 13 decimal places.
 AMOUNT_TYPE = DecimalType(38, 13)
 
@@ -122,15 +125,24 @@ def _asof_calendar(left, right, by, left_on, right_on, when, left_by, values, br
     day = F.when(t.isNotNull(), F.least(t, F.lit(stats.hi)))
     if size <= broadcast_rows:
         cal = F.broadcast(cal)
+        probe = left.withColumn("_lk", key).withColumn("_ld", day)
+        cond = (probe["_lk"] == cal["_k"]) & (probe["_ld"] == cal["_d"])
     else:
-        # Shuffle join: rows that need no lookup (base currency, NULL key or
-        # time) would all hash to one partition as NULL keys. Give them a key
-        # that matches nothing, spread by a hash of the row instead.
+        # Shuffle join. Rows that need no lookup (base currency, NULL key or
+        # time) would all hash to one partition as NULL keys: give them a key
+        # that matches nothing, spread by a hash of the row instead. Lines
+        # dated after the last rate all meet that one calendar day, a known
+        # hot key: salt it, replicating only the last day's calendar rows.
+        row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
         no_lookup = key.isNull() | day.isNull()
-        spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
-        key = F.when(no_lookup, spread).otherwise(key.cast("string"))
-    probe = left.withColumn("_lk", key).withColumn("_ld", day)
-    joined = probe.join(cal, (probe["_lk"] == cal["_k"]) & (probe["_ld"] == cal["_d"]), "left")
+        key = F.when(no_lookup, F.concat(F.lit("\u0000"), row_hash.cast("string"))).otherwise(key.cast("string"))
+        last_day = F.lit(stats.hi)
+        salt = F.when(day == last_day, F.pmod(row_hash, F.lit(HOT_DAY_SALTS))).otherwise(F.lit(0))
+        probe = left.withColumn("_lk", key).withColumn("_ld", day).withColumn("_ls", salt)
+        salts = F.when(F.col("_d") == last_day, F.sequence(F.lit(0), F.lit(HOT_DAY_SALTS - 1))).otherwise(F.array(F.lit(0)))
+        cal = cal.withColumn("_s", F.explode(salts))
+        cond = (probe["_lk"] == cal["_k"]) & (probe["_ld"] == cal["_d"]) & (probe["_ls"] == cal["_s"])
+    joined = probe.join(cal, cond, "left")
     out_cols = [F.col(c) for c in left.columns] + [F.col("_on").alias(right_on)]
     out_cols += [F.col(f"_v.{c}").alias(c) for c in others]
     return joined.select(*out_cols)
