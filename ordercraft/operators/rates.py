@@ -79,13 +79,20 @@ def key_violations(rates: DataFrame, key=KEY, not_null=("rate_date", "currency",
     return counted.where((F.col("rows") > 1) | (F.col("null_rows") > 0))
 
 
-def validate_rates(rates: DataFrame) -> None:
-    """Raise :class:`InvalidRates` unless the table is non-empty and keyed."""
-    if rates.isEmpty():
+def validate_rates(rates: DataFrame) -> int:
+    """Raise :class:`InvalidRates` unless the table is non-empty, has no NULLs
+    and no repeated key; returns its row count. One grouped pass answers all
+    three checks."""
+    nulls = F.col("rate_date").isNull() | F.col("currency").isNull() | F.col("rate_to_eur").isNull()
+    per_key = rates.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if(nulls).alias("bad"))
+    total, repeated, null_rows = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 1), F.coalesce(F.sum("bad"), F.lit(0))
+    ).first()
+    if total == 0:
         raise InvalidRates("rate table is empty")
-    bad = key_violations(rates).limit(5).collect()
-    if bad:
-        raise InvalidRates(f"rate table breaks its key: {[tuple(r) for r in bad]}")
+    if repeated or null_rows:
+        raise InvalidRates(f"rate table breaks its key: {repeated} repeated keys, {null_rows} rows with NULLs")
+    return int(total)
 
 
 def rate_key_violations(entries: DataFrame) -> DataFrame:

@@ -152,8 +152,7 @@ def load_rates(spark: SparkSession, payloads: DataFrame, warehouse: str) -> Rate
     try:
         dropped = X.dropped_null_entries(entries).count()
         rates = X.latest_rates(entries).persist()
-        X.validate_rates(rates)
-        n = rates.count()
+        n = X.validate_rates(rates)
         replace_table(rates, table(warehouse, "fx_rates"))
         rates.unpersist()
         return RateLoad(n, dropped)
