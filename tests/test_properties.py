@@ -108,3 +108,30 @@ def test_clean_does_not_depend_on_partitioning(spark, data_dir, parts):
     b = clean_lines(raw.repartition(parts, F.col("sku")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.distinct().count() == a.count()
+
+
+# Made-up raw values, deliberately messy, to build random order lines from.
+RAW_POOLS = {
+    "order_id": ["1", "2", None], "customer_id": ["7", "", " 7", "C-7", None],
+    "customer_email": ["a@x.example", None], "order_ts": ["2026-01-12T10:58:06", "12/01/2026 10:58", "1768215486",
+                                                         "2026-01-12 10:58:06", "31/02/2026 10:00", "", None],
+    "status": ["completed", "refunded", "test", "Completed", None], "channel": ["web", " web"],
+    "sku": ["SKU-1", "SKU-2"], "product_name": ["Item"], "category": ["Books", "", None],
+    "qty": ["1", "2", "0", "-1", "two", " 1", None], "unit_price": ["10.5", "10.50", "0", "999999.00", "12,50", None],
+    "currency": ["EUR", "RON", "eur", None], "country": ["RO", "ro"],
+    "fx_reference_date": ["2026-01-12", "2026-02-30", "12.01.2026", None],
+}
+raw_rows = st.lists(st.tuples(*[st.sampled_from(v) for v in RAW_POOLS.values()]), min_size=1, max_size=40)
+
+
+@SLOW
+@given(rows=raw_rows)
+def test_quarantine_accounts_for_every_dropped_row(spark, rows):
+    from ordercraft.operators.cleaning import RAW_COLUMNS, rejected_lines
+
+    # Repeat some rows so that merges happen.
+    rows = rows + rows[: len(rows) // 3]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    clean = clean_lines(raw).count()
+    copies = rejected_lines(raw).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    assert copies == len(rows) - clean
