@@ -407,3 +407,14 @@ def currency_exposure(converted: DataFrame) -> DataFrame:
     rate = F.try_divide(F.col("_conv").cast("double"), F.col("_eur").cast("double"))
     return agg.select("month", "currency", "lines", "amount", "amount_eur",
                       rate.alias("effective_rate"), "unconverted_lines")
+
+
+def rate_age_by_currency(converted: DataFrame, base: str = "EUR") -> DataFrame:
+    """How old the rates used were: per foreign currency and days between the
+    rate date and the reference date (NULL when no rate was found), the lines
+    and their EUR value. Shows how much revenue rides on stale rates."""
+    src = converted.where(F.col("currency").isNotNull() & (F.col("currency") != F.lit(base)))
+    days_back = F.datediff("fx_reference_date", "rate_date").alias("days_back")
+    return src.groupBy("currency", days_back).agg(
+        F.count(F.lit(1)).alias("lines"), money_sum().alias("amount_eur")
+    )

@@ -374,3 +374,15 @@ SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, currency, count(*)
        count(*) FILTER (WHERE line_total_eur IS NULL) AS unconverted_lines
 FROM {_CONV} WHERE status = 'completed' GROUP BY 1, 2
 """
+
+
+def rate_age_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Per foreign currency: lines and EUR value by age of the rate used."""
+    return R.rate_age_by_currency(converted_from(spark, root))
+
+
+RATE_AGE_BY_CURRENCY_SQL = f"""
+SELECT currency, CAST(fx_reference_date - rate_date AS INTEGER) AS days_back, count(*) AS lines,
+       {_MONEY} AS amount_eur
+FROM {_CONV} WHERE currency <> 'EUR' GROUP BY 1, 2
+"""
