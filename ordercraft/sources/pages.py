@@ -143,6 +143,10 @@ RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 PAGE_SCHEMA = StructType([StructField("page_no", LongType()), StructField("body", StringType())])
 
 
+# Pages per output frame of the fetcher (a page body can be hundreds of KB).
+PAGES_PER_FRAME = 64
+
+
 class IncompleteFetch(RuntimeError):
     """The pages fetched do not add up to the row count the source reported."""
 
@@ -160,8 +164,10 @@ def fetch_pages(spark, fetch, n_pages: int, page_size: int = 1000, partitions: i
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             pages = [int(p) for p in pdf["id"]]
-            bodies = [fetch(p * page_size, page_size) for p in pages]
-            yield pd.DataFrame({"page_no": pages, "body": bodies})
+            # Yield a few pages at a time so a task holds only a handful of bodies.
+            for i in range(0, len(pages), PAGES_PER_FRAME):
+                chunk = pages[i: i + PAGES_PER_FRAME]
+                yield pd.DataFrame({"page_no": chunk, "body": [fetch(p * page_size, page_size) for p in chunk]})
 
     slices = partitions or min(n_pages, spark.sparkContext.defaultParallelism) or 1
     return spark.range(0, n_pages, 1, slices).mapInPandas(run, PAGE_SCHEMA)
