@@ -152,9 +152,11 @@ def load_rates(spark: SparkSession, payloads: DataFrame, warehouse: str) -> Rate
     try:
         dropped = X.dropped_null_entries(entries).count()
         rates = X.latest_rates(entries).persist()
-        n = X.validate_rates(rates)
-        replace_table(rates, table(warehouse, "fx_rates"))
-        rates.unpersist()
+        try:
+            n = X.validate_rates(rates)
+            replace_table(rates, table(warehouse, "fx_rates"))
+        finally:
+            rates.unpersist()
         return RateLoad(n, dropped)
     finally:
         entries.unpersist()
