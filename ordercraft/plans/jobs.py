@@ -123,10 +123,12 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, warehouse: str) ->
     try:
         new_rows = clean_lines(staged_raw).count()
         fresh = merge_new_lines(read_table(spark, target), staged_raw, new_rows).persist()
-        n = fresh.count()
-        if n:
-            append_table(fresh, target)
-        fresh.unpersist()
+        try:
+            n = fresh.count()
+            if n:
+                append_table(fresh, target)
+        finally:
+            fresh.unpersist()
         return n
     finally:
         staged_raw.unpersist()
