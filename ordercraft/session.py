@@ -11,6 +11,8 @@ Settings that matter at scale:
   partitions, so partition counts follow the data instead of a fixed number;
 * streaming state (the de-duplication of lines and the running totals) lives
   in RocksDB on local disk and in checkpoints, not in executor memory;
+* checkpoints a job no longer references (identity rounds) are removed by
+  Spark as it goes, so iterative jobs do not fill the checkpoint folder;
 * the Spark UI is off for batch runs.
 """
 
@@ -28,6 +30,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
