@@ -135,3 +135,16 @@ def test_quarantine_accounts_for_every_dropped_row(spark, rows):
     clean = clean_lines(raw).count()
     copies = rejected_lines(raw).agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     assert copies == len(rows) - clean
+
+
+@SLOW
+@given(parts=st.integers(1, 9))
+def test_spend_does_not_depend_on_partitioning(spark, data_dir, parts):
+    from ordercraft.operators.reports import customer_spend
+
+    root = f"{data_dir}/sf0.001"
+    raw = spark.read.parquet(f"{root}/order_lines_raw.parquet")
+    rates = spark.read.parquet(f"{root}/fx_rates.parquet")
+    base = sorted(map(tuple, customer_spend(convert_currency(clean_lines(raw), rates)).collect()))
+    shuffled = raw.repartition(parts, F.col("customer_id"))
+    assert sorted(map(tuple, customer_spend(convert_currency(clean_lines(shuffled), rates)).collect())) == base
