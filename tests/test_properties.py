@@ -13,7 +13,7 @@ from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.cleaning import clean_lines
 
 BASE = dt.date(2026, 8, 1)
-SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SLOW = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 rate_rows = st.lists(
     st.tuples(st.integers(0, 20), st.sampled_from(["RON", "HUF"]),
