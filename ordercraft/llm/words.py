@@ -57,29 +57,34 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES):
         i = min(j, n)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text."""
+def word_spans(texts: pa.Array):
+    """Slice by slice of the texts: lower-case bytes plus one with white space as 33, where words
+    begin and end in them, their hashes, and the number of words of each text."""
     data, offsets = text_bytes(texts)
-    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     longest = max((int(offsets[j] - offsets[i]) for i, j in slices(offsets)), default=0)
     up, down = _powers(_BASE, longest + 1), _powers(_INVERSE, longest + 1)
     for i, j in slices(offsets):
         at = offsets[i:j + 1] - offsets[i]
         part = data[offsets[i]:offsets[j]]
         n = len(part)
-        if not n:
-            counts.append(np.zeros(j - i, np.int64))
-            continue
         inside = ~_SPACE[part]
         before, after = np.zeros(n, bool), np.zeros(n, bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         edges = at[(at > 0) & (at < n)]
         before[edges], after[edges - 1] = False, False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+        lower = np.where(inside, _LOWER[part], np.uint64(33))
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_LOWER[part] * up[:n], out=sums[1:])
-        hashes.append(mixed((sums[ends] - sums[starts]) * down[starts]))
-        counts.append(np.diff(np.searchsorted(starts, at)))
+        np.cumsum(lower * up[:n], out=sums[1:])
+        yield lower, starts, ends, mixed((sums[ends] - sums[starts]) * down[starts]), np.diff(np.searchsorted(starts, at))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text."""
+    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for _, _, _, found, n in word_spans(texts):
+        hashes.append(found)
+        counts.append(n)
     return np.concatenate(hashes), np.concatenate(counts)
 
 
