@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm.tables import shuffle_partitions, table
-from ordercraft.llm.words import word_hashes
+from ordercraft.llm.words import portions, word_hashes
 from ordercraft.sources.store import checkpoint_dir
 
 #: Words of the shared vocabulary, the most frequent; all others are one word, number 0.
@@ -32,7 +32,7 @@ PRIOR = 20.0
 def _vocabulary(docs: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words over all texts, most frequent first."""
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches, 0):
             words, times = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "times"])
 
@@ -46,7 +46,7 @@ def _numbered(vocabulary: np.ndarray):
     known = vocabulary[order]
 
     def number(batches):
-        for batch in batches:
+        for batch in portions(batches):
             hashes, counts = word_hashes(batch.column(1))
             at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
             numbers = np.where(known[at] == hashes, order[at] + 1, 0).astype(np.uint16) if len(known) else np.zeros(0, np.uint16)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm.tables import shuffle_partitions, table
-from ordercraft.llm.words import mixed, slices, text_bytes, word_hashes
+from ordercraft.llm.words import mixed, portions, slices, text_bytes, word_hashes
 
 #: Parts of all documents that a lexicon term occurs in. The lower bound also bounds the lexicon:
 #: documents with 500 distinct terms on average give at most a million.
@@ -39,7 +39,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def lexicon(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of all terms within the band, counted over all rows of (text)."""
     def count(batches):
-        for batch in batches:
+        for batch in portions(batches, 0):
             terms, times = np.unique(_terms(batch.column(0))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times.astype(np.int32))], names=["term", "times"])
 
@@ -131,7 +131,7 @@ def compare(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
     def run(batches):
         held = None
-        for batch in batches:
+        for batch in portions(batches):
             rows = batch if held is None else pa.concat_batches([held, batch])
             n = len(rows) - 1
             held = rows.slice(n)

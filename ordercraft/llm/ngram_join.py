@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.components import components
 from ordercraft.llm.tables import shuffle_partitions, table
-from ordercraft.llm.words import mixed, shingle_sets, sums_of, word_hashes
+from ordercraft.llm.words import mixed, portions, shingle_sets, sums_of, word_hashes
 from ordercraft.sources.store import checkpoint_dir
 
 WORDS = 5
@@ -50,7 +50,7 @@ def _deal(parts: int, words: int):
     """Deal each batch's shingles to ``parts`` groups, with what is known of its documents."""
 
     def deal(batches):
-        for turn, batch in enumerate(batches):
+        for batch in portions(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             shingles, sizes = shingle_sets(*word_hashes(batch.column(1)), words)
             owner = np.repeat(np.arange(len(ids)), sizes)
@@ -75,7 +75,7 @@ def _deal(parts: int, words: int):
             low32, low16 = low.astype(np.uint32), (low >> np.uint64(32)).astype(np.uint16)
             rows = [(k, own[a:b].tobytes(), low32[a:b].tobytes(), low16[a:b].tobytes(), b"")
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            home = int(ids[0] % parts) if len(ids) else turn % parts
+            home = int(ids[0] % parts)
             rows.append((home, b"", b"", b"", facts.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
@@ -123,7 +123,7 @@ def _sets(words: int):
     """(doc_id, n, sorted shingles as bytes); a row whose text is not the one counted is left out."""
 
     def sets(batches):
-        for batch in batches:
+        for batch in portions(batches, "text"):
             shingles, sizes = shingle_sets(*word_hashes(batch.column("text")), words)
             same = (sums_of(shingles, sizes).view(np.int64) == batch.column("sum_a").to_numpy()) & (
                 sums_of(mixed(shingles), sizes).view(np.int64) == batch.column("sum_b").to_numpy())

@@ -57,6 +57,14 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES):
         i = min(j, n)
 
 
+def portions(batches, column: int | str = 1, most: int = 8 * SLICE_BYTES):
+    """The rows of Arrow batches in smaller ones, by the bytes of a text column, to bound memory."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(column))
+        for i, j in slices(offsets, most):
+            yield batch.slice(i, j - i)
+
+
 def word_spans(texts: pa.Array):
     """Slice by slice of the texts: lower-case bytes plus one with white space as 33, where words
     begin and end in them, their hashes, and the number of words of each text."""
