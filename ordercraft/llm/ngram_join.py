@@ -235,6 +235,24 @@ def _lists(common: np.ndarray, percent: int):
     return lambda batches: _each_set(batches, of, ["shingle", "doc_id", "n", "place"], [np.int64] * 4)
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """256 bits per set, each the parity of the shingles that fall on it: (doc_id, bits0 to bits3).
+
+    Sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    def sketch(batches):
+        for batch in batches:
+            blobs = batch.column("shingles").to_pylist()
+            row = np.repeat(np.arange(len(blobs)), [len(b) // 8 for b in blobs])
+            bit = (np.frombuffer(b"".join(blobs), np.uint64) >> np.uint64(56)).astype(np.int64)
+            odd = np.bincount(row * 256 + bit, minlength=256 * len(blobs)).reshape(-1, 256) & 1
+            found = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.T.copy())],
+                                             names=["doc_id", *(f"bits{k}" for k in range(4))])
+
+    return sets.mapInArrow(sketch, "doc_id long, bits0 long, bits1 long, bits2 long, bits3 long").dropDuplicates(["doc_id"])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose whole sets reach the threshold."""
     def verify(batches):
@@ -270,18 +288,31 @@ def _heavy_links(sets: DataFrame, lightest: int, percent: int) -> DataFrame:
     entries = entries.join(group, entries["doc_id"] == group["node"], "left").select(
         "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"))
     several = entries.groupBy("shingle").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
-    entries = entries.join(several, "shingle").drop("x", "y").checkpoint()
+    entries = entries.join(several, "shingle").drop("x", "y").join(_sketches(sets), "doc_id").checkpoint()
     # Groups meet first, documents after, so members of one group never meet in pairs.
-    groups = entries.select("shingle", "group").distinct()
-    meet = groups.withColumnRenamed("group", "ga").join(groups.withColumnRenamed("group", "gb"), "shingle").where("ga < gb")
-    a = entries.select("shingle", F.col("group").alias("ga"), F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("place").alias("pa"))
-    b = entries.select("shingle", F.col("group").alias("gb"), F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("place").alias("pb"))
-    may_link = (
-        (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-        & (F.greatest("na", "nb") > lightest)
-        & ((100 + percent) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= percent * (F.col("na") + F.col("nb")))
-    )
-    pairs = meet.join(a, ["shingle", "ga"]).join(b, ["shingle", "gb"]).where(may_link).select("a", "b").distinct()
+    bits = [f"bits{k}" for k in range(4)]
+    groups = entries.groupBy("shingle", "group").agg(
+        F.min("n").alias("lo"), F.max("n").alias("hi"), F.max(F.col("n") - F.col("place")).alias("rest"),
+        F.count("n").alias("members"), *[F.min(c).alias(c) for c in bits])
+    single = entries.select("shingle", "group", "doc_id", F.col("n").alias("lo"), F.col("n").alias("hi"),
+                            (F.col("n") - F.col("place")).alias("rest"), F.lit(1).alias("members"), *bits)
+
+    def may_link(x, y):
+        n = F.col(f"{x}.hi") + F.col(f"{y}.hi")
+        apart = sum((F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in bits), F.lit(0))
+        return (
+            (100 * F.col(f"{x}.hi") >= percent * F.col(f"{y}.lo")) & (100 * F.col(f"{y}.hi") >= percent * F.col(f"{x}.lo"))
+            & (F.greatest(f"{x}.hi", f"{y}.hi") > lightest)
+            & ((100 + percent) * F.least(f"{x}.rest", f"{y}.rest") >= percent * (F.col(f"{x}.lo") + F.col(f"{y}.lo")))
+            & ((F.col(f"{x}.members") > 1) | (F.col(f"{y}.members") > 1) | ((100 + percent) * apart <= (100 - percent) * n)))
+
+    a, b = groups.alias("a"), groups.alias("b")
+    meet = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & may_link("a", "b")).select(
+        "a.shingle", F.col("a.group").alias("ga"), F.col("b.group").alias("gb"))
+    a, b, meet = single.alias("a"), single.alias("b"), meet.alias("m")
+    pairs = meet.join(a, (F.col("m.shingle") == F.col("a.shingle")) & (F.col("ga") == F.col("a.group"))).join(
+        b, (F.col("m.shingle") == F.col("b.shingle")) & (F.col("gb") == F.col("b.group")) & may_link("a", "b"))
+    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
     return near.union(_verified(pairs, sets, percent))
 
 
