@@ -162,11 +162,12 @@ def window_logits(network: Network, texts: pa.Array):
             place = begin[k:k + 4096] + np.arange(WINDOW)[:, None]
             inside = np.arange(WINDOW)[:, None] < counts[text[k:k + 4096]]
             out[k:k + 4096] = network.forward(x[:, back[np.where(inside, place, len(back) - 1)]], inside.astype(np.float32))
+        out[counts[text] == 0] = -np.inf  # nothing in it can be toxic
         yield out, text, len(counts)
 
 
 def score(network: Network, texts: pa.Array) -> np.ndarray:
-    """Probability that each text is toxic, by its highest window; an empty text has one empty window."""
+    """Probability that each text is toxic, by its highest window; 0 without words."""
     found = [np.empty(0, np.float64)]
     for logits, text, n in window_logits(network, texts):
         found.append(np.maximum.reduceat(logits, np.searchsorted(text, np.arange(n))).astype(np.float64))
@@ -254,7 +255,7 @@ def fit_on(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Network:
 def score_texts(docs: DataFrame, network: Network, text_column: str = "text") -> DataFrame:
     """Add score (0 to 1) and predicted (1 from 0.5 on) to every row, from its whole text alone.
 
-    A null text is scored as an empty one. Columns of the two names are replaced; others,
+    A text without words, null or empty, has score 0. Columns of the two names are replaced; others,
     repeated rows and null ids are passed through.
     """
     docs = docs.drop("score", "predicted")
@@ -266,7 +267,7 @@ def score_texts(docs: DataFrame, network: Network, text_column: str = "text") ->
                 [*batch.columns, pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
                 names=[*batch.schema.names, "score", "predicted"])
 
-    more = StructType().add("score", "double").add("predicted", "int")
+    more = StructType().add("score", "double").add("predicted", "integer")
     return docs.mapInArrow(run, StructType(docs.schema.fields + more.fields))
 
 
