@@ -71,7 +71,7 @@ def _features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     for text in texts:
         codes, _ = _letters(pa.array([text]), shown)
         columns, counts = np.unique(np.concatenate(_columns(codes)), return_counts=True)
-        out.append((columns, (counts / len(codes)).astype(np.float64)))
+        out.append((columns.astype(np.int32), (counts / len(codes)).astype(np.float32)))
     return out
 
 

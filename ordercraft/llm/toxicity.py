@@ -49,9 +49,9 @@ def _spots(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _at(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """1 + the place of each value in sorted ``known``; 0 for others."""
     if not len(known):
-        return np.zeros(len(values), np.int64)
+        return np.zeros(len(values), np.int32)
     k = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[k] == values, k + 1, 0)
+    return np.where(known[k] == values, k + 1, 0).astype(np.int32)
 
 
 def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +137,7 @@ def _read(network: Network, texts: pa.Array):
     for lower, starts, ends, hashes, counts in word_spans(texts):
         distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         spots, n = _spots(starts[first], ends[first])
-        yield _at(network.words, distinct), _at(network.runs, _runs(lower)[spots]), n, back, counts
+        yield _at(network.words, distinct), _at(network.runs, _runs(lower)[spots]), n.astype(np.int32), back.astype(np.int32), counts
 
 
 def _vectors(p: dict, word: np.ndarray, run: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -158,10 +158,10 @@ def window_logits(network: Network, texts: pa.Array):
         x = np.concatenate((x, np.zeros((2, 1, 3 * STATE), np.float32)), axis=1)
         out = np.empty(len(begin), np.float32)
         back = np.append(back, len(word))
-        for k in range(0, len(begin), 4096):
-            place = begin[k:k + 4096] + np.arange(WINDOW)[:, None]
-            inside = np.arange(WINDOW)[:, None] < counts[text[k:k + 4096]]
-            out[k:k + 4096] = network.forward(x[:, back[np.where(inside, place, len(back) - 1)]], inside.astype(np.float32))
+        for k in range(0, len(begin), 1024):
+            place = begin[k:k + 1024] + np.arange(WINDOW)[:, None]
+            inside = np.arange(WINDOW)[:, None] < counts[text[k:k + 1024]]
+            out[k:k + 1024] = network.forward(x[:, back[np.where(inside, place, len(back) - 1)]], inside.astype(np.float32))
         out[counts[text] == 0] = -np.inf  # nothing in it can be toxic
         yield out, text, len(counts)
 
