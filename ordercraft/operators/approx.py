@@ -14,7 +14,7 @@ from ordercraft.operators.reports import completed_lines, ranked
 
 # HLL sketch size: 2^12 buckets, about 1.6% relative standard error, and exact
 # coupon counting while a group holds few distinct values.
-HLL_LG_K = 12
+HLL_LG_K = 16
 # Rank accuracy of percentile sketches: rank error about 1 / 10,000.
 PERCENTILE_ACCURACY = 10_000
 

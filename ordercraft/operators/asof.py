@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 from pyspark.sql.types import DecimalType
 
 # Default limit on calendar rows to broadcast (about 100 MB in memory).
@@ -87,6 +88,9 @@ def asof_join(
     left columns plus every right column except the key. The left row count is
     preserved.
     """
+    for side, on in ((left, left_on), (right, right_on)):
+        if side.schema[on].dataType != DateType():
+            raise TypeError(f"{on} must be a date; this join looks values up by day")
     left_by = left_by or by
     values = [c for c in right.columns if c not in (by,)]
     if strategy == "calendar":
@@ -98,12 +102,15 @@ def asof_join(
 
 def _asof_calendar(left, right, by, left_on, right_on, when, left_by, values, broadcast_rows):
     others = [c for c in values if c != right_on]
-    # A valid right side has one row per key and time; enforce it so that the
-    # left row count is preserved even on a dirty input.
-    right = right.dropDuplicates([by, right_on])
-    stats = right.agg(
-        F.min(right_on).alias("lo"), F.max(right_on).alias("hi"), F.count_distinct(by).alias("keys")
+    # A valid right side has one row per key and day. Exact copies are dropped,
+    # but of two different values neither may win by chance.
+    right = right.distinct()
+    days = right.groupBy(by, right_on).agg(F.count(F.lit(1)).alias("n"))
+    stats = days.agg(
+        F.min(right_on).alias("lo"), F.max(right_on).alias("hi"), F.count_distinct(by).alias("keys"), F.max("n").alias("most")
     ).first()
+    if stats.most and stats.most > 1:
+        raise ValueError(f"different values share one {by} and {right_on}")
     if stats is None or stats.hi is None:
         out = left
         for c in values:

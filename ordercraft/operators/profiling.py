@@ -296,6 +296,8 @@ def profile_report(raw: DataFrame) -> DataFrame:
                   ["rows", "unparsed", "min_ts", "max_ts"]),
         _labelled("top_price_outliers", top_price_outliers(raw), ["rank", "order_id", "sku"],
                   ["unit_price", "qty"]),
+        _labelled("sample_rows", sample_rows(raw).withColumn("n", F.lit(1)), list(RAW_COLUMNS), ["n"]),
+        _labelled("duplicate_key_rows", duplicate_key_rows(raw).withColumn("n", F.lit(1)), MAIN_FIELDS, ["n"]),
     ]
     out = parts[0]
     for p in parts[1:]:

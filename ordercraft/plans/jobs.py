@@ -115,6 +115,13 @@ def merge_new_lines(existing_clean: DataFrame, new_raw: DataFrame,
     return new_clean.join(candidates, cond, "left_anti")
 
 
+def publish_report(report: DataFrame, warehouse: str, name: str, total: str, key: str) -> DataFrame:
+    """Replace one published report and return it in its order: largest total first, then by key."""
+    target = table(warehouse, name)
+    replace_table(report, target)
+    return read_table(report.sparkSession, target).orderBy(F.desc_nulls_first(total), F.asc_nulls_first(key))
+
+
 def merge_into_clean(spark: SparkSession, new_raw: DataFrame, warehouse: str) -> int:
     """Append the new clean lines to ``orders_clean`` in one step; a repeated
     merge of the same lines appends nothing."""

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordercraft.operators.cleaning import RAW_COLUMNS
+from ordercraft.plans import jobs
 from ordercraft.plans.common import clean_from
-from ordercraft.plans.jobs import merge_new_lines
-from ordercraft.sources.pages import audit_pages, land_pages
-from ordercraft.sources.store import read_input
+from ordercraft.sources.pages import RAW_SCHEMA, audit_pages, land_pages
+from ordercraft.sources.store import read_input, read_table, replace_table, work_dir
 
 
 def ingest_order_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every order line of the fetched pages as an all-text raw table."""
-    return land_pages(read_input(spark, root, "order_pages"))
+    """Snapshot the fetched pages and replace the all-text raw table by their lines; returns it.
+
+    An empty fetch publishes nothing, and the result is empty.
+    """
+    warehouse = work_dir(spark, "ingest")
+    done = jobs.ingest_pages(spark, read_input(spark, root, "order_pages"), warehouse)
+    if done.published is None:
+        return spark.createDataFrame([], RAW_SCHEMA).select(*RAW_COLUMNS)
+    return read_table(spark, jobs.table(warehouse, "orders_raw"))
 
 
 def page_key_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -21,12 +29,12 @@ def page_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_pages_into_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The clean table after merging the lines landed from the new pages.
+    """Publish the clean lines of ``root``, then append those that the new pages add; returns the table.
 
-    Equals cleaning the old and new raw lines together: the existing clean
-    lines plus the new clean lines not already present. The landed line count
-    bounds the new clean lines, so it decides whether they can be broadcast.
+    Equals cleaning the old and new raw lines together. The history is cleaned once.
     """
-    existing = clean_from(spark, root)
-    new_raw = land_pages(read_input(spark, root, "order_pages"))
-    return existing.unionByName(merge_new_lines(existing, new_raw, new_raw.count()))
+    warehouse = work_dir(spark, "merge")
+    target = jobs.table(warehouse, "orders_clean")
+    replace_table(clean_from(spark, root), target)
+    jobs.merge_into_clean(spark, land_pages(read_input(spark, root, "order_pages")), warehouse)
+    return read_table(spark, target)

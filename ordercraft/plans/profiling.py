@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.operators import cleaning as C
 from ordercraft.operators import profiling as Q
+from ordercraft.plans import jobs
 from ordercraft.plans.common import raw_lines
 from ordercraft.plans.reports import (
     FX_REFERENCE_DATE_TYPED_SQL,
@@ -18,6 +19,7 @@ from ordercraft.plans.reports import (
     QTY_TYPED_SQL,
     UNIT_PRICE_TYPED_SQL,
 )
+from ordercraft.sources.store import read_table, work_dir
 
 _INT = r"'^-?[0-9]+$'"
 _DEC = r"'^-?[0-9]+(\.[0-9]+)?$'"
@@ -262,8 +264,10 @@ SELECT order_id, sku, order_ts, qty, unit_price, raw_variants, raw_rows FROM (
 
 
 def rejected_lines_with_reason(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw row that does not become a clean line, with its first failed rule."""
-    return C.rejected_lines(raw_lines(spark, root))
+    """Publish the clean lines and, beside them, every other raw row with its first failed rule; returns the latter."""
+    warehouse = work_dir(spark, "rejected")
+    jobs.publish_clean(spark, raw_lines(spark, root), warehouse)
+    return read_table(spark, jobs.table(warehouse, "orders_rejected"))
 
 
 REJECTED_LINES_WITH_REASON_SQL = f"""

@@ -11,9 +11,10 @@ from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.monitoring import rate_gap_days as gap_days
 from ordercraft.operators.monitoring import rate_staleness as staleness
 from ordercraft.operators.reports import attributable_lines
+from ordercraft.plans import jobs
 from ordercraft.plans.common import AS_OF, clean_from, stored_rates
 from ordercraft.sources.rates import rate_entries
-from ordercraft.sources.store import read_input
+from ordercraft.sources.store import read_input, read_table, replace_table, work_dir
 
 
 def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -22,8 +23,15 @@ def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_fx_rates(spark: SparkSession, root: str) -> DataFrame:
-    """One typed rate row per date and currency flattened from all payloads."""
-    return X.latest_rates(_payload_entries(spark, root))
+    """Replace the rate table by one validated row per date and currency from all payloads; returns it."""
+    warehouse = work_dir(spark, "rates")
+    jobs.load_rates(spark, read_input(spark, root, "rate_payloads"), warehouse)
+    return read_table(spark, jobs.table(warehouse, "fx_rates"))
+
+
+def list_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rates by date, then currency."""
+    return X.list_rates(stored_rates(spark, root))
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +51,11 @@ def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_fx_rates(spark: SparkSession, root: str) -> DataFrame:
-    """The stored rate table with every payload rate merged in."""
-    return X.upsert_rates(stored_rates(spark, root), load_fx_rates(spark, root))
+    """Merge every payload rate into a copy of the stored rate table in one step; returns the merged table."""
+    warehouse = work_dir(spark, "rates")
+    replace_table(stored_rates(spark, root), jobs.table(warehouse, "fx_rates"))
+    jobs.upsert_rates(spark, read_input(spark, root, "rate_payloads"), warehouse)
+    return read_table(spark, jobs.table(warehouse, "fx_rates"))
 
 
 def rate_staleness(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _as_text(value) -> tuple[str | None, bool]:
 def decode_body(body: str, keys=RAW_COLUMNS):
     """Objects of one page as (texts, missing_key, extra_key, non_text) tuples."""
     try:
-        items = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+        items = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
     except (TypeError, ValueError) as exc:
         raise MalformedPage(f"page body is not valid JSON: {exc}") from None
     if not isinstance(items, list):
@@ -138,6 +138,11 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_no").cast("long"), "body").mapInPandas(_audit_batches, AUDIT_SCHEMA)
 
 
+def _refuse(constant: str):
+    """NaN and infinities are no JSON."""
+    raise ValueError(f"{constant} is not valid JSON")
+
+
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 
 PAGE_SCHEMA = StructType([StructField("page_no", LongType()), StructField("body", StringType())])

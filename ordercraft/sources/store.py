@@ -4,7 +4,8 @@ Spark's own ``overwrite`` deletes the old files before the new ones exist, so a
 failed build loses the table. Published tables therefore use a small snapshot
 layout on any Hadoop-compatible file system:
 
-    <table>/data-<version>-<id>/      parquet files of one write
+    <table>/data-<id>/                       parquet files of one write
+    <table>/_commits/<version>-claim         empty file, which one writer can create
     <table>/_commits/<version>-<kind>-<id>   empty marker, created last
 
 A write lands its files first and becomes visible only when its marker is
@@ -12,7 +13,8 @@ created, so readers see the old snapshot until then and a failed write leaves
 nothing visible behind. A ``replace`` marker starts a new snapshot; ``append``
 markers add their folder to the current one. Readers take the latest
 ``replace`` and every ``append`` after it. Uncommitted folders are ignored.
-One writer per table is assumed, as for any single-job publish step.
+Appends that meet get versions of their own; a replacement that another write
+overtook raises instead of hiding that write.
 
 Plain parquet paths (files or folders without ``_commits``) are read as they
 are, so inputs delivered as ordinary parquet need no conversion.
@@ -20,10 +22,10 @@ are, so inputs delivered as ordinary parquet need no conversion.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def snapshot_folders(spark: SparkSession, table: str) -> list[str]:
     """Data folders making up the current snapshot of ``table``."""
     commits = _commits(spark, table)
     start = max((i for i, c in enumerate(commits) if c[1] == "replace"), default=0)
-    return [_child(table, f"data-{v:08d}-{cid}") for v, _, cid in commits[start:]]
+    return [_child(table, f"data-{cid}") for _, _, cid in commits[start:]]
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -95,27 +97,50 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, _child(root, f"{name}.parquet"))
 
 
-def _commit(spark: SparkSession, df: DataFrame, table: str, kind: str) -> str:
-    commits = _commits(spark, table)
-    version = (commits[-1][0] + 1) if commits else 1
+def last_version(spark: SparkSession, table: str) -> int:
+    """The newest version that a writer has claimed; 0 for a new table."""
+    fs, folder = _jvm_path(spark, _child(table, COMMITS))
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(n.split("-")[0]) for n in names if n.split("-")[0].isdigit()), default=0)
+
+
+def _claim(spark: SparkSession, table: str, version: int) -> bool:
+    """Take a version; only one writer can, since the file is named by the version alone."""
+    fs, claim = _jvm_path(spark, _child(_child(table, COMMITS), f"{version:08d}-claim"))
+    fs.mkdirs(claim.getParent())
+    try:
+        return bool(fs.createNewFile(claim))
+    except Py4JJavaError:  # some file systems raise where others return false
+        if fs.exists(claim):
+            return False
+        raise
+
+
+def _commit(spark: SparkSession, df: DataFrame, table: str, kind: str, seen: int | None = None) -> str:
+    """Write, then claim a version and mark it. A replacement fails if another write came first."""
+    version = (last_version(spark, table) if seen is None else seen) + 1
     cid = uuid.uuid4().hex
-    folder = _child(table, f"data-{version:08d}-{cid}")
+    folder = _child(table, f"data-{cid}")
     # A fresh, never-used folder: 'errorifexists' guards against collisions.
     df.write.mode("errorifexists").parquet(folder)
+    while not _claim(spark, table, version):
+        if kind == "replace":
+            raise RuntimeError(f"another write to {table} came first; nothing was replaced")
+        version += 1
     fs, marker = _jvm_path(spark, _child(_child(table, COMMITS), f"{version:08d}-{kind}-{cid}"))
-    fs.mkdirs(marker.getParent())
     if not fs.createNewFile(marker):
-        raise RuntimeError(f"concurrent commit detected on {table}")
+        raise RuntimeError(f"version {version} of {table} is marked already")
     return folder
 
 
-def replace_table(df: DataFrame, table: str) -> str:
+def replace_table(df: DataFrame, table: str, seen: int | None = None) -> str:
     """Publish ``df`` as the new content of ``table`` in one step.
 
     If writing fails, the previous snapshot stays the visible one. Returns the
-    data folder of the new snapshot.
+    data folder of the new snapshot. Raises if another write was committed
+    meanwhile, or after version ``seen`` if the new content derives from that.
     """
-    return _commit(df.sparkSession, df, table, "replace")
+    return _commit(df.sparkSession, df, table, "replace", seen)
 
 
 def append_table(df: DataFrame, table: str) -> str:
@@ -155,11 +180,17 @@ def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
 
 
 def compact_versions(spark: SparkSession, table: str, keys: list[str]) -> str:
-    """Rewrite an upsert table as one version per key, in one step."""
+    """Rewrite an upsert table as one version per key, in one step.
+
+    Raises if a batch arrives meanwhile; its rows stay, and compaction can run again.
+    """
+    seen = last_version(spark, table)
+    if seen > max((v for v, _, _ in _commits(spark, table)), default=0):
+        raise RuntimeError(f"a write to {table} is being committed")
     current = read_table(spark, table)
     batch = current.agg(F.max(VERSION_COLUMN)).first()[0]
     latest = latest_versions(current, keys).withColumn(VERSION_COLUMN, F.lit(batch).cast("long"))
-    return replace_table(latest, table)
+    return replace_table(latest, table, seen)
 
 
 def write_snapshot_json(df: DataFrame, folder: str) -> str:
@@ -197,12 +228,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = _child(checkpoint_dir(spark), "ordercraft-work")
     return _child(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with Python's own file functions."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

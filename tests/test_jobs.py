@@ -92,3 +92,35 @@ def test_rate_upsert_job_and_load_report(spark, data_dir, scratch_dir):
     jobs.upsert_rates(spark, payloads, scratch_dir)
     assert sorted(map(tuple, read_table(spark, target).collect())) == once
     assert len(once) == load.rows
+
+
+def test_a_replacement_that_another_write_overtook_fails(spark, scratch_dir):
+    from ordercraft.sources import store
+
+    target = f"{scratch_dir}/totals"
+    store.append_versions(spark.range(3), target, 1)
+    seen = store.last_version(spark, target)
+    store.append_versions(spark.range(3, 5), target, 2)
+    with pytest.raises(RuntimeError, match="came first"):
+        store.replace_table(spark.range(1), target, seen)
+    assert store.read_latest(spark, target, ["id"]).count() == 5
+    store.compact_versions(spark, target, ["id"])
+    assert store.read_table(spark, target).count() == 5
+
+
+def test_every_probe_is_in_the_profile(spark, data_dir):
+    from ordercraft.plans.profiling import profile_orders
+
+    found = {r["probe"] for r in profile_orders(spark, f"{data_dir}/sf0.001").select("probe").distinct().collect()}
+    assert {"sample_rows", "duplicate_key_rows", "duplicate_groups", "column_profile", "status_counts"} <= found
+
+
+def test_conflicting_rates_and_times_are_refused(spark):
+    from ordercraft.operators.asof import asof_join
+
+    lines = spark.sql("select 'RON' as currency, date'2026-01-02' as day")
+    rates = spark.sql("select 'RON' as currency, date'2026-01-01' as rate_date, explode(array(1, 2)) as rate")
+    with pytest.raises(ValueError, match="different values"):
+        asof_join(lines, rates, "currency", "day", "rate_date")
+    with pytest.raises(TypeError, match="must be a date"):
+        asof_join(lines.withColumn("day", lines.day.cast("timestamp")), rates, "currency", "day", "rate_date")

@@ -3,7 +3,12 @@
 import contextlib
 import io
 
-from ordercraft.plans import pages, profiling, reports
+from ordercraft.operators.reports import customer_spend
+from ordercraft.plans import profiling
+from ordercraft.plans.common import clean_from, converted_from
+from ordercraft.plans.jobs import merge_new_lines
+from ordercraft.sources.pages import land_pages
+from ordercraft.sources.store import read_input
 from tests.helpers import as_bag, spark_rows
 
 
@@ -15,14 +20,14 @@ def plan_of(df) -> str:
 
 
 def test_spend_broadcasts_the_rate_calendar(spark, data_dir):
-    plan = plan_of(reports.customer_spend_eur(spark, f"{data_dir}/sf0.01"))
+    plan = plan_of(customer_spend(converted_from(spark, f"{data_dir}/sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)]" in plan
 
 
 def test_clean_shuffles_once(spark, data_dir):
-    plan = plan_of(reports.clean_orders(spark, f"{data_dir}/sf0.01"))
+    plan = plan_of(clean_from(spark, f"{data_dir}/sf0.01"))
     assert plan.count("Exchange hashpartitioning") == 1
 
 
@@ -32,13 +37,15 @@ def test_duplicate_rows_use_a_semi_join_not_a_window(spark, data_dir):
 
 
 def test_merge_narrows_history_with_broadcast(spark, data_dir):
-    plan = plan_of(pages.merge_pages_into_clean(spark, f"{data_dir}/sf0.01"))
+    root = f"{data_dir}/sf0.01"
+    new = land_pages(read_input(spark, root, "order_pages"))
+    plan = plan_of(merge_new_lines(clean_from(spark, root), new, new.count()))
     assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
 
 
 def test_large_calendar_falls_back_to_a_shuffle_join(spark, data_dir):
     from ordercraft.operators.asof import convert_currency
-    from ordercraft.plans.common import clean_from, stored_rates
+    from ordercraft.plans.common import stored_rates
 
     root = f"{data_dir}/sf0.01"
     cols = ["order_id", "sku", "order_ts", "rate_date", "line_total_eur"]
