@@ -2,8 +2,9 @@
 
 Every line, and every paragraph of several lines, is normalised to lower-case words and compared
 with licence templates by the Dice coefficient of their word bigrams. The numbers of bigrams
-bound the coefficient, so only templates of a similar size are compared. All steps are column
-expressions: one scan, without a join or a shuffle.
+bound the coefficient, so only templates of a similar size are compared, and only with passages
+that share enough bigrams with any template. All steps are column expressions over one scan;
+only the notices found are shuffled.
 """
 
 from __future__ import annotations
@@ -63,29 +64,30 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
     passage, the alphabetically first among equals. Texts without a notice, null and empty ones give no row. Repeated rows give
     repeated results, and null ids are passed through. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(templates, "license string, text string").select("license", bigrams(words(F.col("text"))).alias("grams")).collect()
-    sizes = [len(t["grams"]) for t in known]
-    # With n bigrams against m, the coefficient is at most 2 min(n, m) / (n + m).
-    least, most = min(sizes) * likeness / (2 - likeness), max(sizes) * (2 - likeness) / likeness
-    listed = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.array(*map(F.lit, t["grams"])).alias("grams")) for t in known])
+    read = F.array(*[bigrams(words(F.lit(text))) for _, text in templates])
+    known = [(name, grams) for (name, _), grams in zip(templates, docs.sparkSession.range(1).select(read).first()[0])]
+    every = sorted({g for _, grams in known for g in grams})
+    least = min(len(grams) for _, grams in known)
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.instr(F.rtrim(p), "\n") > 0)
     passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
         F.explode(F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice"))
-    spaces = F.length("notice") - F.length(F.translate("notice", " ", ""))
-    sized = passages.where((F.length("notice") >= least) & (spaces <= F.lit(4 * most))).withColumn("words", words(F.col("notice")))
-    sized = sized.where(F.size("words").between(int(least), int(most * 4))).withColumn("grams", bigrams(F.col("words")))
 
-    def dice(t):
-        return 2 * F.size(F.array_intersect("grams", t["grams"])) / (F.size("grams") + F.size(t["grams"]))
-
-    def may_match(t):
-        a, b = F.size("grams"), F.size(t["grams"])
-        return 2 * F.least(a, b) >= likeness * (a + b)
-
-    fitting = F.transform(F.filter(listed, may_match), lambda t: F.struct((-dice(t)).alias("unlike"), t["license"].alias("license")))
-    scored = sized.select("doc_id", "row", "notice", F.array_min(fitting).alias("found")).where(F.col("found.unlike") <= -likeness)
+    # Inner functions get words and bigrams as values, so each is made once per passage.
+    sizes = F.transform(
+        F.transform(F.array(words(F.col("notice"))), bigrams),
+        lambda grams: F.struct(F.size(grams).alias("n"), F.filter(grams, lambda g: g.isin(every)).alias("shared")))
+    # No template can be more alike than one of the smallest size that has all shared bigrams.
+    sized = passages.select("doc_id", "row", "notice", F.inline(sizes)).where(2 * F.size("shared") >= likeness * (F.col("n") + least))
+
+    def compared(name, grams):
+        m = len(grams)
+        fits = 2 * F.least("n", F.lit(m)) >= likeness * (F.col("n") + m)
+        dice = 2 * F.size(F.array_intersect("shared", F.array(*map(F.lit, grams)))) / (F.col("n") + m)
+        return F.when(fits, F.struct((-dice).alias("unlike"), F.lit(name).alias("license")))
+
+    found = F.array(F.array_min(F.array(*[compared(*t) for t in known])))
+    scored = sized.select("doc_id", "row", "notice", F.explode(found).alias("found")).where(F.col("found.unlike") <= -likeness)
     best = scored.groupBy("row", "doc_id", "found.license").agg(F.min(F.struct("found.unlike", "notice")).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.unlike")).alias("likeness"), "best.notice")
 
