@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercraft.llm.tables import table
+from ordercraft.llm.tables import lowest_hashed, table
 from ordercraft.llm.words import slices, text_bytes
 
 #: Labelled documents that the model is fitted on, at most; the rule that picks them ignores their content.
@@ -149,8 +149,8 @@ def predict(model: LanguageModel, texts: pa.Array, shown: np.ndarray) -> tuple[l
 
 def fit_on(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Fit on up to ``documents`` rows of (doc_id, text, lang), picked by a hash of the id."""
-    rows = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").limit(documents)
-    found = rows.select("text", "lang").toArrow()
+    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    found = lowest_hashed(rows, "doc_id", documents).select("text", "lang").toArrow()
     return fit(found.column("text").to_pylist(), found.column("lang").to_pylist())
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.tables import table
+from ordercraft.llm.tables import lowest_hashed, table
 from ordercraft.sources.store import checkpoint_dir
 
 #: Vectors that serve as pivots, picked by a hash of their id, and how many represent a vector.
@@ -87,7 +87,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, nearest: int = 10,
     ranked = rows.selectExpr("key", "vec_id", "row_number() over (partition by key order by vec_id) as place")
     ids = ranked.where(F.col("place") <= nearest + 1).select("key", "vec_id").checkpoint()
     entries = rows.groupBy("key").agg(F.first("vector").alias("vector"))
-    found = entries.orderBy(F.xxhash64("key"), "key").limit(PIVOTS).select("vector").toArrow().column(0).to_pylist()
+    found = lowest_hashed(entries, "key", PIVOTS).select("vector").toArrow().column(0).to_pylist()
     schema = "query_id long, key string, score double"
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercraft.llm.tables import table
+from ordercraft.llm.tables import lowest_hashed, table
 from ordercraft.llm.words import word_spans
 
 #: Labelled documents of each class that the network is fitted on, at most.
@@ -245,8 +245,8 @@ def fit_on(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Network:
     """Fit on up to ``documents`` rows of each class of (doc_id, text, toxic), picked by a hash of the id."""
     texts, toxic = [], []
     for label in (0, 1):
-        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        found = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(documents).select("text").toArrow()
+        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).select("doc_id", "text")
+        found = lowest_hashed(rows, "doc_id", documents).select("text").toArrow()
         texts += found.column("text").to_pylist()
         toxic += [label] * len(found)
     return fit(texts, np.array(toxic))

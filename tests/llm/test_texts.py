@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ordercraft.llm import byte_bpe, cross_entropy, fingerprints, language_id, license_scan, packing, toxicity
-from ordercraft.llm.tables import tokenizer_file
+from ordercraft.llm.tables import lowest_hashed, tokenizer_file
 from tests.llm.samples import ODD, odd_rows, prose
 
 
@@ -75,6 +75,14 @@ def test_fingerprints_of_edited_and_next_texts(spark):
     assert fingerprints.compare(odd_rows(spark)).count() == len(ODD) and fingerprints.compare(odd_rows(spark).limit(0)).count() == 0
 
 
+def test_sample_by_lowest_hashes(spark):
+    rows = spark.range(20000).withColumnRenamed("id", "doc_id")
+    whole = [r[0] for r in rows.orderBy(F.xxhash64("doc_id")).limit(300).collect()]
+    assert [r[0] for r in lowest_hashed(rows, "doc_id", 300).collect()] == whole
+    assert lowest_hashed(rows.limit(5), "doc_id", 300).count() == 5
+    assert lowest_hashed(rows.limit(0), "doc_id", 300).count() == 0
+
+
 def test_license_notices(spark):
     rows = [(1, "Some words first.\nReleased under the MIT License.\nMore."), (2, "released under the mit license"),
             (3, "The license of this restaurant was released under pressure."), (4, None), (5, ""),
