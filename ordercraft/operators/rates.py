@@ -68,17 +68,6 @@ def list_rates(rates: DataFrame) -> DataFrame:
     return rates.orderBy("rate_date", "currency")
 
 
-def key_violations(rates: DataFrame, key=KEY, not_null=("rate_date", "currency", "rate_to_eur")) -> DataFrame:
-    """Rows breaking a non-null, unique key: NULL fields or repeated keys."""
-    nulls = F.lit(False)
-    for c in not_null:
-        nulls = nulls | F.col(c).isNull()
-    counted = rates.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(nulls).alias("null_rows")
-    )
-    return counted.where((F.col("rows") > 1) | (F.col("null_rows") > 0))
-
-
 def validate_rates(rates: DataFrame) -> int:
     """Raise :class:`InvalidRates` unless the table is non-empty, has no NULLs
     and no repeated key; returns its row count. One grouped pass answers all

@@ -376,20 +376,6 @@ def required_rate_window(clean: DataFrame, as_of, base: str = "EUR") -> DataFram
     )
 
 
-def spend_change(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Customers whose spend total differs between two spend reports.
-
-    A NULL on one side only counts as a difference; ``change`` is NULL then.
-    """
-    o = old.select("customer_id", F.col("total_spend_eur").alias("old_total"))
-    n = new.select("customer_id", F.col("total_spend_eur").alias("new_total"))
-    j = o.join(n, "customer_id", "full_outer")
-    return j.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(
-        "customer_id", "old_total", "new_total",
-        (F.col("new_total") - F.col("old_total")).cast("decimal(38,2)").alias("change"),
-    )
-
-
 def currency_exposure(converted: DataFrame) -> DataFrame:
     """Per calendar month of order time and original currency: completed
     lines, the amount in that currency, its EUR value, the effective rate
