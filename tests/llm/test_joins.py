@@ -72,6 +72,15 @@ def test_lines_stay_once(spark):
     assert found == {1: (f"first of all\n{line}", 0), 2: ("quite another line", 1), 3: ("", 1), 4: ("short\nshort", 0), 5: (None, 0)}
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    # Made-up lines and addresses.
+    start, url = "今日は天気がとても良いので公園まで散歩に", "https://example.org/articles/"
+    rows = [(1, start + "行きましたが誰もいませんでした"), (2, start + "出かける前に昼ご飯を食べておきます"),
+            (3, url + "winter-in-the-mountains"), (4, url + "how-to-bake-good-bread")]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["text"]) for r in found.collect()} == set(rows)
+
+
 def test_lines_of_odd_rows(spark):
     found = dedup_lines(odd_rows(spark))
     assert set(found.columns) == set(odd_rows(spark).columns)
