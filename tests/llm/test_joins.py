@@ -81,6 +81,16 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert {(r["doc_id"], r["text"]) for r in found.collect()} == set(rows)
 
 
+def test_near_copies_meet_among_lines_with_a_common_phrase(spark):
+    phrase = " ".join(prose(7, 30))
+    rows = []
+    for k in range(150):
+        own = prose(100 + k, 24)
+        rows += [(2 * k, " ".join([phrase, *own])), (2 * k + 1, " ".join([phrase, *own[:-1], "changed"]))]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1")
+    assert {r["doc_id"] for r in found.collect()} == {2 * k + 1 for k in range(150)}
+
+
 def test_lines_of_odd_rows(spark):
     found = dedup_lines(odd_rows(spark))
     assert set(found.columns) == set(odd_rows(spark).columns)
