@@ -36,9 +36,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    first = ngram_join.ngram_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near-duplicates, as one row.
+
+    Documents are told apart by id and text together, so those without an id or with an id that
+    others have too are compared like all others. One with an id comes before one without.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.ngram_components(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    first = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_duplicates
 from ordercraft.llm.components import components
 from ordercraft.llm.line_dedup import dedup_lines
 from ordercraft.llm.ngram_join import ngram_components
@@ -91,6 +92,13 @@ def test_near_copies_meet_among_lines_with_a_common_phrase(spark):
     assert {r["doc_id"] for r in found.collect()} == {2 * k + 1 for k in range(150)}
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    a, b, c, d = (" ".join(prose(k, 60)) for k in range(4))
+    rows = [(None, a), (1, b), (1, b), (2, c), (2, d), (3, d + " more"), (None, b)]
+    found = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r["text"], r["doc_id"]) for r in found.collect()) == sorted([(a, None), (b, 1), (c, 2), (d, 2)])
+
+
 def test_lines_of_odd_rows(spark):
     found = dedup_lines(odd_rows(spark))
     assert set(found.columns) == set(odd_rows(spark).columns)
