@@ -3,7 +3,9 @@
 Every line, and every paragraph of several lines, is normalised to lower-case words and compared
 with licence templates by the Dice coefficient of their word bigrams. The numbers of bigrams
 bound the coefficient, so only templates of a similar size are compared, and only with passages
-that share enough bigrams with any template. All steps are column expressions over one scan;
+that share enough bigrams with any template. A passage that is no notice as a whole is searched
+for one inside: stretches of about a template's size, from each bigram of the template on. Where
+stretches overlap, the likest names the licence. All steps are column expressions over one scan;
 only the notices found are shuffled.
 """
 
@@ -56,6 +58,38 @@ def bigrams(words_: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _inside(notice: Column, close: Column, likeness: float) -> Column:
+    """Notices (unlike, license, notice) within a passage, for the templates (license, grams) close to it."""
+    tokens = F.regexp_extract_all(notice, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+
+    def stretches(pairs, template):
+        grams, m = template["grams"], F.size(template["grams"])
+        starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(grams, F.get(pairs, i - 1)))
+
+        def measured(i, size):
+            own = F.array_distinct(F.slice(pairs, i, size))
+            dice = 2 * F.size(F.array_intersect(own, grams)) / (F.size(own) + m)
+            return F.struct((-dice).alias("unlike"), template["license"].alias("license"), i.alias("begin"), (i + size).alias("end"))
+
+        sizes = [F.ceil(m * f).cast("int") for f in (0.75, 1.0, 1.25, 1.5)]
+        return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*[measured(i, n) for n in sizes]))),
+                        lambda x: x["unlike"] <= -likeness)
+
+    def likest(found):
+        return F.filter(found, lambda x: ~F.exists(found, lambda y: (y["unlike"] < x["unlike"]) & (y["begin"] <= x["end"]) & (x["begin"] <= y["end"])))
+
+    def search(tokens):
+        plain = F.transform(tokens, lambda t: F.lower(F.regexp_extract(t, r"^[\p{L}\p{N}]+", 0)))
+        pairs = F.transform(F.array(plain), lambda w: F.zip_with(
+            F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
+        found = F.flatten(F.transform(pairs, lambda p: F.flatten(F.transform(close, lambda t: stretches(p, t)))))
+        return F.transform(F.flatten(F.transform(F.array(found), likest)), lambda x: F.struct(
+            x["unlike"].alias("unlike"), x["license"].alias("license"),
+            F.rtrim(F.array_join(F.slice(tokens, x["begin"], x["end"] - x["begin"] + 1), "")).alias("notice")))
+
+    return F.flatten(F.transform(F.array(tokens), search))
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licences named in each text: (doc_id, license, likeness, notice), one row per text and licence.
@@ -69,16 +103,17 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
     every = sorted({g for _, grams in known for g in grams})
     least = min(len(grams) for _, grams in known)
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.instr(F.rtrim(p), "\n") > 0)
-    passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"),
-        F.explode(F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice"))
+    passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn(
+        "row", F.monotonically_increasing_id()).select("doc_id", "row", F.explode(
+            F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice"))
 
     # Inner functions get words and bigrams as values, so each is made once per passage.
     sizes = F.transform(
         F.transform(F.array(words(F.col("notice"))), bigrams),
         lambda grams: F.struct(F.size(grams).alias("n"), F.filter(grams, lambda g: g.isin(every)).alias("shared")))
-    # No template can be more alike than one of the smallest size that has all shared bigrams.
-    sized = passages.select("doc_id", "row", "notice", F.inline(sizes)).where(2 * F.size("shared") >= likeness * (F.col("n") + least))
+    # A notice has at least this share of its template's bigrams, however few others it has.
+    part = likeness / (2 - likeness)
+    sized = passages.select("doc_id", "row", "notice", F.inline(sizes)).where(F.size("shared") >= part * least)
 
     def compared(name, grams):
         m = len(grams)
@@ -86,8 +121,16 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
         dice = 2 * F.size(F.array_intersect("shared", F.array(*map(F.lit, grams)))) / (F.col("n") + m)
         return F.when(fits, F.struct((-dice).alias("unlike"), F.lit(name).alias("license")))
 
-    found = F.array(F.array_min(F.array(*[compared(*t) for t in known])))
-    scored = sized.select("doc_id", "row", "notice", F.explode(found).alias("found")).where(F.col("found.unlike") <= -likeness)
+    def close(name, grams):
+        own = F.array(*map(F.lit, grams))
+        return F.when(F.size(F.array_intersect("shared", own)) >= part * len(grams), F.struct(F.lit(name).alias("license"), own.alias("grams")))
+
+    whole = F.array_min(F.array(*[compared(*t) for t in known]))
+    near = sized.withColumn("close", F.array_compact(F.array(*[close(*t) for t in known]))).where(F.size("close") > 0)
+    alike = F.struct(F.col("whole.unlike").alias("unlike"), F.col("whole.license").alias("license"), "notice")
+    found = F.when(F.col("whole.unlike") <= -likeness, F.array(alike)).otherwise(_inside(F.col("notice"), F.col("close"), likeness))
+    scored = near.withColumn("whole", whole).select("doc_id", "row", F.explode(found).alias("found")).select(
+        "doc_id", "row", "found", "found.notice")
     best = scored.groupBy("row", "doc_id", "found.license").agg(F.min(F.struct("found.unlike", "notice")).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.unlike")).alias("likeness"), "best.notice")
 

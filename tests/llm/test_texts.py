@@ -93,6 +93,16 @@ def test_license_notices(spark):
     assert license_scan.scan(odd_rows(spark)).count() == 0
 
 
+def test_license_notices_within_longer_lines(spark):
+    rows = [(1, "Copyright 2024 Acme. Released under the MIT License."),
+            (2, " ".join(prose(1, 200)) + ". This work is licensed under the GNU General Public License, version 3. " + " ".join(prose(2, 200))),
+            (3, "The terms of the work are under the license of the museum, and the work is free.")]
+    found = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["notice"]) for r in found) == [
+        (1, "MIT", "Released under the MIT License."),
+        (2, "GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3.")]
+
+
 def test_language_is_learned_from_text(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
