@@ -18,18 +18,21 @@ are offered:
     every future-dated line of one currency meets its last rate, so that day
     is salted, and adaptive execution splits any other hot key.
 
-``carry`` (any orderable key)
-    Lines and rates are unioned, sorted by key and time with rates first, and
-    the latest rate is carried forward with ``last(..., ignorenulls)``. One
-    shuffle by key; suited to many keys, not to a handful of currencies.
+``carry`` (any orderable time: timestamps, dates, numbers, text)
+    Both sides are dealt to buckets by ranges of key and time, and sorted there
+    with the right side first; ``last(..., ignorenulls)`` carries its latest row
+    forward. A bucket starts with the last right row of the buckets before it,
+    so a key that holds a third of all rows is spread like any other. Rows
+    that need no lookup stay out of the shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DateType, DecimalType
+
+from ordercraft.operators.ordering import BUCKET, bucketed
 
 # Default limit on calendar rows to broadcast (about 100 MB in memory).
 BROADCAST_CALENDAR_ROWS = 2_000_000
@@ -86,11 +89,13 @@ def asof_join(
 
     Rows failing ``when``, or with a NULL key or time, keep NULLs. Returns the
     left columns plus every right column except the key. The left row count is
-    preserved.
+    preserved. Two different right rows with one key and time are an error.
     """
-    for side, on in ((left, left_on), (right, right_on)):
-        if side.schema[on].dataType != DateType():
-            raise TypeError(f"{on} must be a date; this join looks values up by day")
+    kinds = left.schema[left_on].dataType, right.schema[right_on].dataType
+    if strategy == "calendar" and kinds != (DateType(), DateType()):
+        raise TypeError(f"{left_on} and {right_on} must be dates to be looked up by day")
+    if kinds[0] != kinds[1]:
+        raise TypeError(f"{left_on} and {right_on} must have one type, not {kinds[0]} and {kinds[1]}")
     left_by = left_by or by
     values = [c for c in right.columns if c not in (by,)]
     if strategy == "calendar":
@@ -157,30 +162,41 @@ def _asof_calendar(left, right, by, left_on, right_on, when, left_by, values, br
 
 def _asof_carry(left, right, by, left_on, right_on, when, left_by, values):
     others = [c for c in values if c != right_on]
-    key = F.col(left_by)
+    right = right.where(F.col(by).isNotNull() & F.col(right_on).isNotNull()).distinct()
+    if not right.groupBy(by, right_on).count().where("count > 1").isEmpty():
+        raise ValueError(f"different values share one {by} and {right_on}")
+    found = F.struct(right_on, *others)
+    nothing = F.lit(None).cast(right.select(found).schema[0].dataType)
+    looked_up = F.col(left_by).isNotNull() & F.col(left_on).isNotNull()
     if when is not None:
-        key = F.when(when, key)
-    tagged_left = left.select(
-        F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
-        key.alias("_k"), F.col(left_on).cast("date").alias("_t"), F.lit(1).alias("_side"),
-        F.lit(None).cast(right.select(F.struct(right_on, *others)).schema[0].dataType).alias("_r"),
-    )
-    tagged_right = right.where(F.col(right_on).isNotNull()).select(
-        F.lit(None).cast(tagged_left.schema["_row"].dataType).alias("_row"),
-        F.col(by).alias("_k"), F.col(right_on).cast("date").alias("_t"), F.lit(0).alias("_side"),
-        F.struct(right_on, *others).alias("_r"),
-    )
-    w = (
-        Window.partitionBy("_k").orderBy("_t", "_side")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = tagged_left.unionByName(tagged_right).withColumn(
-        "_m", F.last("_r", ignorenulls=True).over(w)
-    )
-    matched = carried.where(F.col("_side") == 1).select(
-        "_row", F.when(F.col("_k").isNotNull() & F.col("_t").isNotNull(), F.col("_m")).alias("_m")
-    )
-    return matched.select("_row.*", *[F.col(f"_m.{c}").alias(c) for c in [right_on] + others])
+        looked_up = looked_up & F.coalesce(when, F.lit(False))
+    row = F.struct(*[F.col(c) for c in left.columns])
+    asked = left.where(looked_up).select(
+        F.col(left_by).alias("_k"), F.col(left_on).alias("_t"), F.lit(1).alias("_side"),
+        F.xxhash64(*left.columns).alias("_salt"), row.alias("_row"), nothing.alias("_r"))
+    known = right.select(
+        F.col(by).alias("_k"), F.col(right_on).alias("_t"), F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_salt"),
+        F.lit(None).cast(asked.schema["_row"].dataType).alias("_row"), found.alias("_r"))
+    # The right side comes first at equal times. The salt only spreads left rows of one time.
+    buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = bucketed(asked.unionByName(known), ["_k", "_t", "_side", "_salt"], buckets)
+    window = Window.partitionBy(BUCKET).orderBy("_k", "_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(F.col("_side") == 0, F.struct("_k", "_r")), ignorenulls=True)
+    carried = both.unionByName(_last_of_earlier(both.where("_side = 0"), buckets)).withColumn("_m", latest.over(window))
+    matched = carried.where("_side = 1").select("_row.*", F.when(F.col("_m._k") == F.col("_k"), F.col("_m._r")).alias("_m"))
+    apart = left.where(~looked_up).select(*left.columns, nothing.alias("_m"))
+    return matched.unionByName(apart).select(*left.columns, *[F.col("_m")[c].alias(c) for c in [right_on, *others]])
+
+
+def _last_of_earlier(known: DataFrame, buckets: int) -> DataFrame:
+    """For every bucket, the last right row of the buckets before it.
+
+    One row per bucket meets in the window here, however many rows the buckets hold.
+    """
+    last = known.groupBy(BUCKET).agg(F.max_by(F.struct(*[c for c in known.columns if c != BUCKET]), F.struct("_k", "_t")).alias("_last"))
+    upto = F.coalesce(F.lead(BUCKET).over(Window.orderBy(BUCKET)), F.lit(buckets - 1))
+    spans = last.withColumn("_upto", upto).where(F.col("_upto") > F.col(BUCKET))
+    return spans.select(F.explode(F.sequence(F.col(BUCKET) + 1, "_upto")).alias(BUCKET), "_last.*")
 
 
 def convert_currency(

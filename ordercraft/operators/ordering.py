@@ -21,14 +21,15 @@ def bucketed(rows: DataFrame, order: list[str], buckets: int | None = None) -> D
     """Add ``_bucket``: rows of a later bucket come after all rows of an earlier one.
 
     ``order`` names columns, NULL first. Rows that are equal in all of them share a bucket, so
-    end with a column that tells ties apart where they may be many. At most :data:`SAMPLED`
-    keys a bucket (on average) are gathered to choose the ranges.
+    end with a column that tells ties apart where they may be many. Buckets are numbered from 0
+    and there are at most ``buckets``, by default as many as shuffle partitions. About
+    :data:`SAMPLED` keys a bucket are gathered to choose the ranges.
     """
     buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(F.struct(*order).alias("key"))
     wanted = SAMPLED * buckets
     sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=1)
-    bounds = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: i % SAMPLED == SAMPLED - 1)
+    bounds = F.slice(F.filter(F.sort_array(F.collect_list("key")), lambda _, i: i % SAMPLED == SAMPLED - 1), 1, buckets - 1)
     found = sample.agg(F.to_json(bounds).alias("bounds"), F.size(bounds).alias("n")).first()
     if not found.n:
         return rows.withColumn(BUCKET, F.lit(0))
