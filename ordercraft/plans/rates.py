@@ -10,7 +10,8 @@ from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.monitoring import rate_gap_days as gap_days
 from ordercraft.operators.monitoring import rate_staleness as staleness
-from ordercraft.operators.reports import attributable_lines
+from ordercraft.operators.reports import attributable_lines, completed_lines
+from ordercraft.operators.restatement import revenue_by_fetch
 from ordercraft.plans import jobs
 from ordercraft.plans.common import AS_OF, clean_from, stored_rates
 from ordercraft.sources.rates import rate_entries
@@ -105,3 +106,9 @@ def spend_change_after_rate_reload(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "old_total", "new_total",
         (F.col("new_total") - F.col("old_total")).cast("decimal(38,2)").alias("change"),
     )
+
+
+def revenue_restatement_by_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """EUR revenue of the same completed lines after every rate fetch, and how each fetch moved it."""
+    payloads = read_input(spark, root, "rate_payloads")
+    return revenue_by_fetch(completed_lines(clean_from(spark, root)), rate_entries(payloads), payloads)

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TABLES = ["order_lines_raw", "fx_rates", "order_pages", "rate_payloads", "refresh_runs", "count_history"]
+TABLES = ["order_lines_raw", "line_arrivals", "fx_rates", "order_pages", "rate_payloads", "refresh_runs", "count_history"]
 
 
 def _norm(v):
