@@ -93,7 +93,7 @@ def asof_join(
     """
     kinds = left.schema[left_on].dataType, right.schema[right_on].dataType
     if strategy == "calendar" and kinds != (DateType(), DateType()):
-        raise TypeError(f"{left_on} and {right_on} must be dates to be looked up by day")
+        raise TypeError(f"each of {left_on} and {right_on} must be a date to be looked up by day")
     if kinds[0] != kinds[1]:
         raise TypeError(f"{left_on} and {right_on} must have one type, not {kinds[0]} and {kinds[1]}")
     left_by = left_by or by

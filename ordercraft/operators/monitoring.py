@@ -56,6 +56,21 @@ def row_count_drift(counts: DataFrame, min_ratio: float) -> DataFrame:
     )
 
 
+def compared_counts(now: DataFrame, history: DataFrame, min_ratio: float) -> DataFrame:
+    """Row counts of one run beside the last recorded ones of each table.
+
+    Both sides have run_at, table_name and row_count. The previous count is the latest one before
+    the run; of several at one time, the largest. Without one, the table has not shrunk.
+    """
+    earlier = history.select("table_name", F.col("run_at").alias("then"), F.col("row_count").alias("rows")).where("rows is not null")
+    before = F.max(F.when(F.col("then") < F.col("run_at"), F.struct("then", "rows")))["rows"]
+    previous = now.select("table_name", "run_at").join(earlier, "table_name").groupBy("table_name").agg(before.alias("previous_count"))
+    return now.join(previous, "table_name", "left").select(
+        "run_at", "table_name", "row_count", "previous_count",
+        F.try_divide(F.col("row_count").cast("double"), F.col("previous_count").cast("double")).alias("ratio"),
+        F.coalesce(F.col("row_count") < F.lit(min_ratio) * F.col("previous_count"), F.lit(False)).alias("shrunk"))
+
+
 def missed_refresh_days(runs: DataFrame, as_of) -> DataFrame:
     """UTC days from the first run to ``as_of`` without any successful run,
     with that day's failure count (0 when nothing ran)."""

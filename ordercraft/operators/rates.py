@@ -63,6 +63,19 @@ def rates_in_window(rates: DataFrame, symbols=None, start=None, end=None) -> Dat
     return inside.unionByName(before.select(*KEY, "rate_to_eur"))
 
 
+def rates_for_window(rates: DataFrame, window: DataFrame) -> DataFrame:
+    """The rates that lines inside a window per currency are converted with.
+
+    ``window`` has currency, first_date and last_date. Kept are the rate in force on the first
+    date, or all if none was, and those after it up to the last date. A currency
+    without a window or with NULL dates is left out.
+    """
+    spans = window.select("currency", F.least("first_date", "last_date").alias("start"), "last_date").where("last_date is not null")
+    asked = rates.join(spans, "currency").where("rate_date <= last_date")
+    in_force = F.max(F.when(F.col("rate_date") <= F.col("start"), F.col("rate_date"))).over(Window.partitionBy("currency"))
+    return asked.withColumn("since", in_force).where("since is null or rate_date >= since").select(*KEY, "rate_to_eur")
+
+
 def list_rates(rates: DataFrame) -> DataFrame:
     """The rate table by ascending date, then currency."""
     return rates.orderBy("rate_date", "currency")

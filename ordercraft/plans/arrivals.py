@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.operators.arrivals import late_line_counts, late_lines
 from ordercraft.plans.jobs import table
 from ordercraft.plans.reports import ORDER_TS_TYPED_SQL
-from ordercraft.sources.store import read_input, read_table, replace_table, work_dir
+from ordercraft.sources.store import published_dir, read_input, read_table, replace_table
 
 
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish the lines that arrived late as table ``late_lines``; returns their number per day of arrival."""
     arrivals = read_input(spark, root, "line_arrivals")
-    target = table(work_dir(spark, "arrivals"), "late_lines")
+    target = table(published_dir(spark, "arrivals"), "late_lines")
     replace_table(late_lines(arrivals), target)
     return late_line_counts(arrivals, read_table(spark, target))
 

@@ -13,17 +13,19 @@ A warehouse is a folder holding the published tables by name:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.cleaning import RAW_COLUMNS, check_castable, clean_lines, rejected_lines
-from ordercraft.operators.reports import report_totals, revenue_above_from_totals, spend_from_totals
+from ordercraft.operators.monitoring import compared_counts
+from ordercraft.operators.reports import completed_lines, report_totals, revenue_above_from_totals, spend_from_totals
 from ordercraft.sources.pages import RAW_SCHEMA, land_pages
 from ordercraft.sources.rates import rate_entries
 from ordercraft.sources.store import (
@@ -31,9 +33,14 @@ from ordercraft.sources.store import (
     is_snapshot_table,
     read_table,
     replace_table,
+    settled_version,
+    show_staged,
+    stage_table,
     write_snapshot_json,
 )
 
+LOG = logging.getLogger(__name__)
+
 LOG_SCHEMA = StructType([
     StructField("id", LongType(), False), StructField("run_at", TimestampType(), False),
     StructField("status", StringType(), False), StructField("detail", StringType(), True),
@@ -45,6 +52,13 @@ def table(warehouse: str, name: str) -> str:
     return warehouse.rstrip("/") + "/" + name
 
 
+def replace_counted(df: DataFrame, target: str) -> int:
+    """Replace a table and return its number of rows, counted while they are written."""
+    seen = Observation()
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), target)
+    return seen.get["rows"]
+
+
 # --- ingest -----------------------------------------------------------------------
 
 @dataclass
@@ -151,16 +165,20 @@ class RateLoad:
     dropped_null_entries: int
 
 
-def load_rates(spark: SparkSession, payloads: DataFrame, warehouse: str) -> RateLoad:
+def load_rates(spark: SparkSession, payloads: DataFrame, warehouse: str, window: DataFrame | None = None) -> RateLoad:
     """Flatten, validate and replace ``fx_rates``.
 
-    Null-rate entries are dropped and reported. An empty or invalid result
-    raises before anything is published, so the old rate table stays.
+    With a ``window`` (currency, first_date, last_date), only the rates that it needs are
+    loaded. Null-rate entries are dropped and reported in the log. An empty or invalid
+    result raises before anything is published, so the old rate table stays.
     """
     entries = rate_entries(payloads).persist()
     try:
         dropped = X.dropped_null_entries(entries).count()
-        rates = X.latest_rates(entries).persist()
+        if dropped:
+            LOG.warning("dropped %d rate entries without a value", dropped)
+        rates = X.latest_rates(entries)
+        rates = (rates if window is None else X.rates_for_window(rates, window)).persist()
         try:
             n = X.validate_rates(rates)
             replace_table(rates, table(warehouse, "fx_rates"))
@@ -172,10 +190,14 @@ def load_rates(spark: SparkSession, payloads: DataFrame, warehouse: str) -> Rate
 
 
 def upsert_rates(spark: SparkSession, payloads: DataFrame, warehouse: str) -> None:
-    """Merge the payload rates into ``fx_rates`` (new keys added, revisions win)."""
+    """Merge the payload rates into ``fx_rates`` (new keys added, revisions win).
+
+    Raises if the table is written to meanwhile, and leaves that write in place.
+    """
     target = table(warehouse, "fx_rates")
+    seen = settled_version(spark, target)
     merged = X.upsert_rates(read_table(spark, target), X.latest_rates(rate_entries(payloads)))
-    replace_table(merged, target)
+    replace_table(merged, target, seen)
 
 
 # --- run log ---------------------------------------------------------------------
@@ -210,6 +232,19 @@ def seed_log(spark: SparkSession, existing: DataFrame, log_table: str) -> None:
 
 # --- daily refresh ---------------------------------------------------------------
 
+def _rebuild(spark: SparkSession, lines: DataFrame, payloads: DataFrame, warehouse: str) -> dict[str, int]:
+    """Reload the rates and replace both reports on them; returns the rows of each table."""
+    counts = {"fx_rates": load_rates(spark, payloads, warehouse).rows}
+    rates = read_table(spark, table(warehouse, "fx_rates"))
+    totals = report_totals(convert_currency(completed_lines(lines), rates)).persist()
+    try:
+        for name, report in (("customer_spend_eur", spend_from_totals), ("country_category_revenue", revenue_above_from_totals)):
+            counts[name] = replace_counted(report(totals), table(warehouse, name))
+    finally:
+        totals.unpersist()
+    return counts
+
+
 def refresh(spark: SparkSession, raw: DataFrame | None, payloads: DataFrame, warehouse: str,
             run_at: dt.datetime | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Daily refresh: reload rates, rebuild both EUR reports, log the run.
@@ -225,16 +260,68 @@ def refresh(spark: SparkSession, raw: DataFrame | None, payloads: DataFrame, war
     """
     log = table(warehouse, "pipeline_runs")
     try:
-        load_rates(spark, payloads, warehouse)
-        rates = read_table(spark, table(warehouse, "fx_rates"))
-        lines = clean if clean is not None else clean_lines(raw)
-        totals = report_totals(convert_currency(lines, rates)).persist()
-        try:
-            replace_table(spend_from_totals(totals), table(warehouse, "customer_spend_eur"))
-            replace_table(revenue_above_from_totals(totals), table(warehouse, "country_category_revenue"))
-        finally:
-            totals.unpersist()
+        _rebuild(spark, clean if clean is not None else clean_lines(raw), payloads, warehouse)
     except Exception as exc:
         log_run(spark, log, "failure", f"{type(exc).__name__}: {exc}", run_at)
         raise
     return log_run(spark, log, "success", "", run_at)
+
+
+def refresh_with_counts(spark: SparkSession, raw: DataFrame, payloads: DataFrame, warehouse: str,
+                        run_at: dt.datetime, min_ratio: float) -> DataFrame:
+    """Clean and refresh, then record how many rows each published table holds.
+
+    The counts are appended to ``count_history``. A table with fewer than ``min_ratio`` of
+    its rows at the previous run is named in a warning, since a report that shrank this much is more
+    often a broken feed than a change in business. Returns the comparison.
+    """
+    log, history = table(warehouse, "pipeline_runs"), table(warehouse, "count_history")
+    try:
+        target = table(warehouse, "orders_clean")
+        counts = {"orders_clean": replace_counted(clean_lines(raw), target)}
+        counts |= _rebuild(spark, read_table(spark, target), payloads, warehouse)
+    except Exception as exc:
+        log_run(spark, log, "failure", f"{type(exc).__name__}: {exc}", run_at)
+        raise
+    log_run(spark, log, "success", "", run_at)
+    rows = [(int(run_at.timestamp() * 1_000_000), name, n) for name, n in counts.items()]
+    now = spark.createDataFrame(rows, "run_at long, table_name string, row_count long").withColumn("run_at", F.timestamp_micros("run_at"))
+    earlier = read_table(spark, history) if is_snapshot_table(spark, history) else now.limit(0)
+    compared = compared_counts(now, earlier, min_ratio)
+    shrunk = [r for r in compared.collect() if r.shrunk]  # one row per published table
+    append_table(now, history)
+    for r in shrunk:
+        LOG.warning("%s shrank from %d to %d rows", r.table_name, r.previous_count, r.row_count)
+    return compared
+
+
+def build_from_pages(spark: SparkSession, pages: DataFrame, payloads: DataFrame, warehouse: str) -> bool:
+    """Build all tables from a fetched extract; returns whether it held any row.
+
+    The five tables ``orders_raw``, ``orders_clean``, ``fx_rates`` and the two reports are all
+    written and checked before the first is replaced. A malformed page, an invalid rate
+    table or an empty fetch therefore leaves every table as it was.
+    """
+    snapshot = table(warehouse, f"_snapshots/orders-{uuid.uuid4().hex}")
+    write_snapshot_json(land_pages(pages), snapshot)
+    landed = spark.read.schema(RAW_SCHEMA).json(snapshot).select(*RAW_COLUMNS)
+    if landed.isEmpty():
+        return False
+    staged = {}
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        staged[name] = stage_table(rows, table(warehouse, name))
+        return spark.read.parquet(staged[name])
+
+    rates = stage("fx_rates", X.latest_rates(rate_entries(payloads)))
+    X.validate_rates(rates)
+    clean = stage("orders_clean", clean_lines(stage("orders_raw", landed)))
+    totals = report_totals(convert_currency(completed_lines(clean), rates)).persist()
+    try:
+        stage("customer_spend_eur", spend_from_totals(totals))
+        stage("country_category_revenue", revenue_above_from_totals(totals))
+    finally:
+        totals.unpersist()
+    for folder in staged.values():
+        show_staged(spark, folder)
+    return True

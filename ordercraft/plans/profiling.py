@@ -19,7 +19,7 @@ from ordercraft.plans.reports import (
     QTY_TYPED_SQL,
     UNIT_PRICE_TYPED_SQL,
 )
-from ordercraft.sources.store import read_table, work_dir
+from ordercraft.sources.store import published_dir, read_table
 
 _INT = r"'^-?[0-9]+$'"
 _DEC = r"'^-?[0-9]+(\.[0-9]+)?$'"
@@ -265,7 +265,7 @@ SELECT order_id, sku, order_ts, qty, unit_price, raw_variants, raw_rows FROM (
 
 def rejected_lines_with_reason(spark: SparkSession, root: str) -> DataFrame:
     """Publish the clean lines and, beside them, every other raw row with its first failed rule; returns the latter."""
-    warehouse = work_dir(spark, "rejected")
+    warehouse = published_dir(spark, "rejected")
     jobs.publish_clean(spark, raw_lines(spark, root), warehouse)
     return read_table(spark, jobs.table(warehouse, "orders_rejected"))
 

@@ -10,12 +10,12 @@ from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.monitoring import rate_gap_days as gap_days
 from ordercraft.operators.monitoring import rate_staleness as staleness
-from ordercraft.operators.reports import attributable_lines, completed_lines
+from ordercraft.operators.reports import attributable_lines, completed_lines, required_rate_window
 from ordercraft.operators.restatement import revenue_by_fetch
 from ordercraft.plans import jobs
 from ordercraft.plans.common import AS_OF, clean_from, stored_rates
 from ordercraft.sources.rates import rate_entries
-from ordercraft.sources.store import read_input, read_table, replace_table, work_dir
+from ordercraft.sources.store import published_dir, read_input, read_table, replace_table
 
 
 def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -25,11 +25,19 @@ def _payload_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def load_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """Replace the rate table by one validated row per date and currency from all payloads; returns it."""
-    warehouse = work_dir(spark, "rates")
+    warehouse = published_dir(spark, "rates")
     jobs.load_rates(spark, read_input(spark, root, "rate_payloads"), warehouse)
     return read_table(spark, jobs.table(warehouse, "fx_rates"))
 
 
+def load_rates_for_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the rate table by the payload rates that the clean lines need up to today; returns it."""
+    warehouse = published_dir(spark, "rates")
+    window = required_rate_window(clean_from(spark, root), AS_OF)
+    jobs.load_rates(spark, read_input(spark, root, "rate_payloads"), warehouse, window)
+    return read_table(spark, jobs.table(warehouse, "fx_rates"))
+
+
 def list_rates(spark: SparkSession, root: str) -> DataFrame:
     """The stored rates by date, then currency."""
     return X.list_rates(stored_rates(spark, root))
@@ -53,7 +61,7 @@ def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     """Merge every payload rate into a copy of the stored rate table in one step; returns the merged table."""
-    warehouse = work_dir(spark, "rates")
+    warehouse = published_dir(spark, "rates")
     replace_table(stored_rates(spark, root), jobs.table(warehouse, "fx_rates"))
     jobs.upsert_rates(spark, read_input(spark, root, "rate_payloads"), warehouse)
     return read_table(spark, jobs.table(warehouse, "fx_rates"))

@@ -15,7 +15,7 @@ from ordercraft.operators import reports as R
 from ordercraft.operators.asof import rate_calendar
 from ordercraft.plans import jobs
 from ordercraft.plans.common import AS_OF, clean_from, converted_from, raw_lines, stored_rates
-from ordercraft.sources.store import read_table, work_dir
+from ordercraft.sources.store import published_dir, read_table
 
 # --- DuckDB statements of the shared steps -----------------------------------
 
@@ -79,7 +79,7 @@ _MONEY = "CAST(ROUND(SUM(line_total_eur), 2) AS DECIMAL(38,2))"
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Publish the clean lines of ``root`` and the quarantined ones beside them; returns the clean table."""
-    warehouse = work_dir(spark, "clean")
+    warehouse = published_dir(spark, "clean")
     jobs.publish_clean(spark, raw_lines(spark, root), warehouse)
     return read_table(spark, jobs.table(warehouse, "orders_clean"))
 
@@ -119,7 +119,7 @@ FROM (SELECT count(*) AS n FROM order_lines_raw) r,
 def customer_spend_eur(spark: SparkSession, root: str) -> DataFrame:
     """Publish the total completed spend per customer in EUR; returns it in report order."""
     report = R.customer_spend(converted_from(spark, root))
-    return jobs.publish_report(report, work_dir(spark, "spend"), "customer_spend_eur", "total_spend_eur", "customer_id")
+    return jobs.publish_report(report, published_dir(spark, "spend"), "customer_spend_eur", "total_spend_eur", "customer_id")
 
 
 CUSTOMER_SPEND_EUR_SQL = f"""
@@ -132,7 +132,7 @@ GROUP BY customer_id ORDER BY total_spend_eur DESC NULLS FIRST, customer_id
 def country_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Publish Books and Electronics revenue per country, above 40,000 EUR unrounded; returns it in report order."""
     report = R.country_revenue_above(converted_from(spark, root))
-    return jobs.publish_report(report, work_dir(spark, "revenue"), "country_category_revenue", "total_revenue_eur", "country")
+    return jobs.publish_report(report, published_dir(spark, "revenue"), "country_category_revenue", "total_revenue_eur", "country")
 
 
 COUNTRY_CATEGORY_REVENUE_SQL = f"""

@@ -1,8 +1,9 @@
 """Streaming jobs over a folder of tables, run until all present input is processed.
 
 Each function streams one table file of ``root`` (picked by name), runs its
-query with an ``availableNow`` trigger into a fresh working folder with its own
-checkpoint, and returns what the query published.
+query with an ``availableNow`` trigger and a checkpoint of its own, and returns what
+the query has published. Set ``spark.ordercraft.warehouse`` to have a later call
+resume where the last one stopped; without it, each call starts in a new folder.
 """
 
 from __future__ import annotations
@@ -11,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.plans.common import stored_rates
 from ordercraft.sources.pages import land_pages
-from ordercraft.sources.store import is_folder, read_latest, work_dir
+from ordercraft.sources.store import is_folder, is_snapshot_table, published_dir, read_latest, snapshot_folders
 from ordercraft.streaming import pipelines as S
 
 
 def _paths(spark: SparkSession, name: str) -> S.StreamPaths:
-    base = work_dir(spark, name)
+    base = f"{published_dir(spark, name)}/stream_{name}"
     return S.StreamPaths(output=f"{base}/{name}", checkpoint=f"{base}/_checkpoint")
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """Stream table ``name`` of ``root``: its folder of part files, or its
-    single file picked out of ``root`` by name."""
+    """Stream table ``name`` of ``root``: the current data of a published table, a
+    folder of part files, or a single file picked out of ``root`` by name."""
     path = f"{root.rstrip('/')}/{name}.parquet"
+    if is_snapshot_table(spark, path):
+        folders = ",".join(f.rsplit("/", 1)[1] for f in snapshot_folders(spark, path))
+        return S.file_stream(spark, f"{path}/{{{folders}}}", schema, glob="*.parquet")
     if is_folder(spark, path):
         return S.file_stream(spark, path, schema, glob="*.parquet")
     return S.file_stream(spark, root, schema, glob=f"{name}.parquet")

@@ -116,13 +116,29 @@ def _claim(spark: SparkSession, table: str, version: int) -> bool:
         raise
 
 
-def _commit(spark: SparkSession, df: DataFrame, table: str, kind: str, seen: int | None = None) -> str:
-    """Write, then claim a version and mark it. A replacement fails if another write came first."""
-    version = (last_version(spark, table) if seen is None else seen) + 1
-    cid = uuid.uuid4().hex
-    folder = _child(table, f"data-{cid}")
+def settled_version(spark: SparkSession, table: str) -> int:
+    """The newest version, for a replacement that derives from what is read next.
+
+    Raises while another write is being committed, as a read might miss its rows.
+    """
+    seen = last_version(spark, table)
+    if seen > max((v for v, _, _ in _commits(spark, table)), default=0):
+        raise RuntimeError(f"a write to {table} is being committed")
+    return seen
+
+
+def stage_table(df: DataFrame, table: str) -> str:
+    """Write ``df`` beside the data of ``table`` without showing it; returns its folder."""
+    folder = _child(table, f"data-{uuid.uuid4().hex}")
     # A fresh, never-used folder: 'errorifexists' guards against collisions.
     df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def show_staged(spark: SparkSession, folder: str, kind: str = "replace", seen: int | None = None) -> str:
+    """Claim a version for a staged folder and mark it. A replacement fails if another write came first."""
+    table, cid = folder.rsplit("/data-", 1)
+    version = (last_version(spark, table) if seen is None else seen) + 1
     while not _claim(spark, table, version):
         if kind == "replace":
             raise RuntimeError(f"another write to {table} came first; nothing was replaced")
@@ -140,7 +156,9 @@ def replace_table(df: DataFrame, table: str, seen: int | None = None) -> str:
     data folder of the new snapshot. Raises if another write was committed
     meanwhile, or after version ``seen`` if the new content derives from that.
     """
-    return _commit(df.sparkSession, df, table, "replace", seen)
+    spark = df.sparkSession
+    seen = last_version(spark, table) if seen is None else seen
+    return show_staged(spark, stage_table(df, table), "replace", seen)
 
 
 def append_table(df: DataFrame, table: str) -> str:
@@ -148,8 +166,9 @@ def append_table(df: DataFrame, table: str) -> str:
 
     Creates the table when it does not exist yet.
     """
-    kind = "append" if _commits(df.sparkSession, table) else "replace"
-    return _commit(df.sparkSession, df, table, kind)
+    spark, seen = df.sparkSession, last_version(df.sparkSession, table)
+    kind = "append" if _commits(spark, table) else "replace"
+    return show_staged(spark, stage_table(df, table), kind, seen)
 
 
 VERSION_COLUMN = "_batch"
@@ -184,9 +203,7 @@ def compact_versions(spark: SparkSession, table: str, keys: list[str]) -> str:
 
     Raises if a batch arrives meanwhile; its rows stay, and compaction can run again.
     """
-    seen = last_version(spark, table)
-    if seen > max((v for v, _, _ in _commits(spark, table)), default=0):
-        raise RuntimeError(f"a write to {table} is being committed")
+    seen = settled_version(spark, table)
     current = read_table(spark, table)
     batch = current.agg(F.max(VERSION_COLUMN)).first()[0]
     latest = latest_versions(current, keys).withColumn(VERSION_COLUMN, F.lit(batch).cast("long"))
@@ -228,3 +245,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = _child(checkpoint_dir(spark), "ordercraft-work")
     return _child(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def published_dir(spark: SparkSession, name: str) -> str:
+    """Where the ``(spark, root)`` jobs publish: ``spark.ordercraft.warehouse``, or a new folder.
+
+    With that setting, a job that runs again replaces or extends the tables of its last run.
+    """
+    return spark.conf.get("spark.ordercraft.warehouse", None) or work_dir(spark, name)
