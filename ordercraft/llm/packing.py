@@ -19,6 +19,7 @@ import json
 import re
 import zlib
 from bisect import bisect_right
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -32,17 +33,19 @@ from ordercraft.sources.store import checkpoint_dir
 
 SEQUENCE = 4096
 SEPARATOR = 1
-#: Groups in which pieces of one length are numbered, so that a common length has no single task.
-GROUPS = 32
+#: Pieces of one length that are numbered in one group (on average), so that a common length has no single task.
+GROUP_PIECES = 100_000
 #: Alternative plans that the search may try after the first.
 TRIES = 6
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=1)
 def word_encoder(model: bytes):
     """Encodes texts by a tokenizer that never joins text across white space.
 
+    A Python worker keeps the encoder and the words that it knows from task to task.
     Ids are little-endian unsigned 32-bit integers. Strings of special tokens are ordinary text.
     """
     import regex
@@ -239,13 +242,20 @@ def pack(docs: DataFrame, model: bytes, sequence: int = SEQUENCE,
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    pieces = texts.mapInArrow(_cut(model, sequence), _PIECES).withColumn(
-        "group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).cast("int")).checkpoint()
-    found = pieces.groupBy("length", "group").count().toArrow()  # at most sequence * GROUPS rows
-    by_group = np.zeros((sequence + 1, GROUPS), np.int64)
-    by_group[found.column("length").to_numpy(), found.column("group").to_numpy()] = found.column("count").to_numpy()
-    before = np.cumsum(by_group, axis=1) - by_group
-    counts = by_group.sum(axis=1)
+    pieces = texts.mapInArrow(_cut(model, sequence), _PIECES).checkpoint()
+    by_length = pieces.groupBy("length").count().toArrow()  # at most as many rows as there are lengths
+    counts = np.zeros(sequence + 1, np.int64)
+    counts[by_length.column("length").to_numpy()] = by_length.column("count").to_numpy()
+    groups = counts // GROUP_PIECES + 1
+    first_group = np.cumsum(groups) - groups
+    of_length = F.col("length").cast("int")
+    many, first = (F.get(F.lit(v.tolist()).cast("array<bigint>"), of_length) for v in (groups, first_group))
+    pieces = pieces.withColumn("group", first + F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), many))
+    found = pieces.groupBy("group").count().toArrow()
+    by_group = np.zeros(int(groups.sum()), np.int64)
+    by_group[found.column("group").to_numpy()] = found.column("count").to_numpy()
+    before = np.cumsum(by_group) - by_group
+    before -= np.repeat(before[first_group], groups)
     slots = _slots(plan(counts, sequence), counts)
     span = int(counts.max()) + 1
     starts = slots["length"] * span + slots["order"]
@@ -253,12 +263,12 @@ def pack(docs: DataFrame, model: bytes, sequence: int = SEQUENCE,
     def place(batches):
         for batch in batches:
             length, group, order = (batch.column(k).to_numpy() for k in ("length", "group", "order"))
-            order = before[length, group] + order - 1
+            order = before[group] + order - 1
             slot = np.searchsorted(starts, length * span + order, "right") - 1
             columns = batch.columns[:5] + [pa.array(slots["sequence"][slot] + order - slots["order"][slot]), pa.array(slots["offset"][slot])]
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:5] + ["sequence_id", "offset"])
 
-    numbered = pieces.selectExpr("*", "row_number() over (partition by length, group order by doc_id, piece, start) as order")
+    numbered = pieces.selectExpr("*", "row_number() over (partition by group order by doc_id, piece, start) as order")
     return numbered.mapInArrow(place, _PIECES + ", sequence_id long, offset long")
 
 

@@ -23,7 +23,8 @@ from ordercraft.llm.words import word_spans
 
 #: Labelled documents of each class that the network is fitted on, at most.
 FIT_DOCUMENTS = 2000
-WINDOW, STRIDE = 32, 24
+#: Each window begins a quarter of its length after the last, so a passage of up to 25 words lies whole in one.
+WINDOW, STRIDE = 32, 8
 WIDTH, STATE = 8, 8
 #: Words and character runs must occur in this many fitted documents to have a vector.
 LEAST = 3
@@ -241,12 +242,19 @@ def fit(texts: list[str], toxic: np.ndarray, passes: int = 12, seed: int = 0) ->
     return network
 
 
-def fit_on(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> Network:
-    """Fit on up to ``documents`` rows of each class of (doc_id, text, toxic), picked by a hash of the id."""
+def fit_on(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> Network:
+    """Fit on up to ``documents`` rows of each class, picked by a hash of the id.
+
+    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic. Ids are picked first, so only
+    the texts that are learned from leave their place.
+    """
+    known = docs.where("text is not null").select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id").distinct()
     texts, toxic = [], []
     for label in (0, 1):
-        rows = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull()).select("doc_id", "text")
-        found = lowest_hashed(rows, "doc_id", documents).select("text").toArrow()
+        chosen = lowest_hashed(known.where(F.col("toxic") == label), "doc_id", documents).select("doc_id")
+        found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text").where("text is not null")
+        # An id may stand on several rows; the bound holds for those, too.
+        found = found.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(documents).toArrow()
         texts += found.column("text").to_pylist()
         toxic += [label] * len(found)
     return fit(texts, np.array(toxic))
@@ -278,7 +286,7 @@ def _held_out():
 def learned(spark: SparkSession, root: str) -> Network:
     """The network fitted on labelled documents that aren't held out."""
     labels = table(spark, root, "labels").where(~_held_out()).select("doc_id", "toxic")
-    return fit_on(table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_on(table(spark, root, "documents").select("doc_id", "text"), labels)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
