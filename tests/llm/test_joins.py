@@ -1,5 +1,6 @@
 """Similarity operators against brute force over small invented rows."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -92,6 +93,31 @@ def test_near_copies_meet_among_lines_with_a_common_phrase(spark):
     assert {r["doc_id"] for r in found.collect()} == {2 * k + 1 for k in range(150)}
 
 
+def test_similar_lines_are_found_like_by_brute_force(spark):
+    r, lines = random.Random(11), []
+    for k in range(220):
+        words = prose(300 + k, 30)
+        lines.append(" ".join(words))
+        for _ in range(r.randint(0, 2)):
+            copy = list(words)
+            for at in r.sample(range(30), r.randint(1, 3)):
+                copy[at] = "x" + copy[at][1:]
+            lines.append(" ".join(copy))
+    sets = [{line[k:k + 5] for k in range(len(line) - 4)} for line in lines]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    expected = {k for k, root in groups(range(len(lines)), links).items() if k != root}
+    found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("lines_removed = 1")
+    removed = {x["doc_id"] for x in found.collect()}
+    assert removed <= expected and len(removed) >= 0.97 * len(expected) > 100
+
+
+def test_short_lines_count_if_asked(spark):
+    rows = [(1, "ab\n\nab"), (2, "ab\n\nabc"), (3, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["text"], r["lines_removed"]) for r in dedup_lines(docs, least_characters=0).collect()) == [(" ", 0), ("\nabc", 1), ("ab\n", 1)]
+    assert dedup_lines(docs).where("lines_removed > 0").count() == 0
+
+
 def test_near_duplicates_without_or_with_repeated_ids(spark):
     a, b, c, d = (" ".join(prose(k, 60)) for k in range(4))
     rows = [(None, a), (1, b), (1, b), (2, c), (2, d), (3, d + " more"), (None, b)]
