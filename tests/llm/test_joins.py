@@ -114,7 +114,7 @@ def test_similar_lines_are_found_like_by_brute_force(spark):
 def test_short_lines_count_if_asked(spark):
     rows = [(1, "ab\n\nab"), (2, "ab\n\nabc"), (3, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted((r["text"], r["lines_removed"]) for r in dedup_lines(docs, least_characters=0).collect()) == [(" ", 0), ("\nabc", 1), ("ab\n", 1)]
+    assert sorted((r["text"], r["lines_removed"]) for r in dedup_lines(docs, least_characters=0).collect()) == [("\nabc", 1), (" ", 0), ("ab\n", 1)]
     assert dedup_lines(docs).where("lines_removed > 0").count() == 0
 
 
