@@ -38,6 +38,9 @@ GROUP_PIECES = 100_000
 #: Alternative plans that the search may try after the first.
 TRIES = 6
 
+#: Words that a Python worker remembers from task to task (about 120 MB).
+KEPT_WORDS = 1 << 19
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -73,7 +76,7 @@ def word_encoder(model: bytes):
         cuts, ids = stops[upto].tolist(), ids.tobytes()
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-    return encoder(lambda text: runs.findall(text) if controls.search(text) else text.split(), learn)
+    return encoder(lambda text: runs.findall(text) if controls.search(text) else text.split(), learn, KEPT_WORDS)
 
 
 def _cut(model: bytes, sequence: int):

@@ -17,10 +17,12 @@ KEPT = 1 << 20
 SLICE_BYTES = 8 << 20
 
 
-def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list[bytes]]) -> Callable[[pa.Array], Iterator[bytes]]:
+def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list[bytes]],
+            kept: int = KEPT) -> Callable[[pa.Array], Iterator[bytes]]:
     """A function from texts to their ids as bytes; null is empty.
 
     ``split`` cuts a text into stretches, and ``learn`` gives the ids of new stretches.
+    Up to ``kept`` stretches are remembered from batch to batch.
     """
     known: dict[str, bytes] = {}
 
@@ -30,7 +32,7 @@ def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list
             cut = [split(t or "") for t in texts.slice(i, j - i).to_pylist()]
             new = list(set().union(*cut).difference(known))
             fresh = dict(zip(new, learn(new))) if new else {}
-            if len(known) + len(fresh) <= KEPT:
+            if len(known) + len(fresh) <= kept:
                 known.update(fresh)
                 of = known.__getitem__
             else:
