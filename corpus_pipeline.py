@@ -19,8 +19,11 @@ LEAST_CERTAIN = 0.3
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with letters, in a recognised language."""
-    found = language_id.identify(docs, language_id.fit_on(docs))
+    """Documents with letters, in a recognised language; all, if none is labelled to learn from."""
+    model = language_id.fit_on(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(docs, model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_CERTAIN)).select(docs.columns)
 
 

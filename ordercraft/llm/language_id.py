@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercraft.llm.tables import lowest_hashed, table
+from ordercraft.llm.tables import table
 from ordercraft.llm.words import slices, text_bytes
 
 #: Labelled documents that the model is fitted on, at most; the rule that picks them ignores their content.
@@ -77,8 +77,13 @@ def _features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def fit(texts: list[str], languages: list[str], alpha: float = 2.0, beta: float = 1.0,
         l1: float = 1e-4, l2: float = 1e-4, passes: int = 3) -> LanguageModel:
-    """Fit weights on nine tenths of the texts, and the temperature on the others."""
+    """Fit weights on nine tenths of the texts, and the temperature on the others.
+
+    Without texts, the model knows no language.
+    """
     names = sorted(set(languages))
+    if not names:
+        return LanguageModel([], np.zeros((COLUMNS, 0), np.float32), np.zeros(0), 1.0)
     label = np.array([names.index(x) for x in languages])
     features = _features(texts)
     df = np.zeros(COLUMNS)
@@ -122,7 +127,12 @@ def fit(texts: list[str], languages: list[str], alpha: float = 2.0, beta: float
 
 
 def predict(model: LanguageModel, texts: pa.Array, shown: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Language and probability of each text; ``und`` and 0 without a letter."""
+    """Language and probability of each text; ``und`` and 0 without a letter, or from a model without languages.
+
+    Of equally likely languages, the first by name is given.
+    """
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     _, offsets = text_bytes(texts)
     names, best = [], [np.empty(0)]
     for i, j in slices(offsets):
@@ -148,9 +158,22 @@ def predict(model: LanguageModel, texts: pa.Array, shown: np.ndarray) -> tuple[l
 
 
 def fit_on(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Fit on up to ``documents`` rows of (doc_id, text, lang), picked by a hash of the id."""
+    """Fit on about ``documents`` rows of (doc_id, text, lang): an equal share of each language.
+
+    A language's rows are picked by a hash of the id, so a rare one is learned however large the
+    table is.
+    """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    found = lowest_hashed(rows, "doc_id", documents).select("text", "lang").toArrow()
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n")).toArrow()  # one row per language
+    if not len(counts):
+        return fit([], [])
+    share = -(-documents // len(counts))
+    sizes = rows.sparkSession.createDataFrame(counts.to_pylist(), "lang string, n long")
+    place = F.xxhash64("doc_id")
+    # Only about twice as many rows as are needed are sorted.
+    few = rows.join(F.broadcast(sizes), "lang").where((place / F.lit(2.0 ** 64) + 0.5) * F.col("n") < 2 * share)
+    order = Window.partitionBy("lang").orderBy(place, "doc_id", "text")
+    found = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= share).orderBy("rank", "lang").select("text", "lang").toArrow()
     return fit(found.column("text").to_pylist(), found.column("lang").to_pylist())
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_a_language
 from ordercraft.llm import byte_bpe, cross_entropy, fingerprints, language_id, license_scan, packing, toxicity
 from ordercraft.llm.tables import lowest_hashed, tokenizer_file
 from tests.llm.samples import ODD, odd_rows, prose
@@ -156,3 +157,16 @@ def test_cross_entropy_difference_prefers_the_target(spark):
     assert found[500]["score"] == found[501]["score"] == 0 and found[0]["n_words"] == 50
     assert cross_entropy.difference(odd_rows(spark), target).count() == 9
     assert cross_entropy.difference(docs.limit(0), target).select(F.count("*")).first()[0] == 0
+
+
+def test_languages_without_labels_and_rare_ones(spark):
+    rows = [(i, " ".join(prose(i, 20)), "a") for i in range(400)] + [(400 + i, "zyx wvu " * 9, "rare") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_on(docs, documents=40)
+    assert model.languages == ["a", "rare"]
+    found = language_id.identify(docs, model).where("doc_id >= 400").select("lang_pred").distinct().collect()
+    assert [r["lang_pred"] for r in found] == ["rare"]
+    nothing = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = language_id.identify(nothing, language_id.fit_on(nothing)).select("lang_pred", "score").distinct().collect()
+    assert [tuple(r) for r in found] == [("und", 0.0)]
+    assert in_a_language(spark, nothing, "").count() == len(rows)
