@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import zlib
 from bisect import bisect_right
-from functools import lru_cache
+from types import ModuleType
 from unicodedata import normalize
 
 import numpy as np
@@ -44,11 +45,9 @@ KEPT_WORDS = 1 << 19
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
 def word_encoder(model: bytes):
     """Encodes texts by a tokenizer that never joins text across white space.
 
-    A Python worker keeps the encoder and the words that it knows from task to task.
     Ids are little-endian unsigned 32-bit integers. Strings of special tokens are ordinary text.
     """
     import regex
@@ -79,9 +78,20 @@ def word_encoder(model: bytes):
     return encoder(lambda text: runs.findall(text) if controls.search(text) else text.split(), learn, KEPT_WORDS)
 
 
+def _kept_encoder(model: bytes):
+    """The encoder with all words that it knows, kept in a Python worker from task to task.
+
+    This code reaches each task as a new copy, so the encoder is held where all copies find it.
+    """
+    kept = sys.modules.setdefault("_ordercraft_kept", ModuleType("_ordercraft_kept"))
+    if getattr(kept, "model", None) != model:
+        kept.model, kept.encoder = model, word_encoder(model)
+    return kept.encoder
+
+
 def _cut(model: bytes, sequence: int):
     def cut(batches):
-        encode = word_encoder(model)
+        encode = _kept_encoder(model)
         separator = np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             rows = []
