@@ -4,9 +4,9 @@ All patterns are Java regular expressions anchored with ``\\z`` so that a
 trailing newline is never silently accepted (``$`` would match before it).
 """
 
-# Order time starting with an ISO date and 'T', e.g. 2026-01-12T10:58:06
+# Order time starting with an ISO date and 'T', e.g. 2026-03-05T14:07:31
 ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T"
-# Day-first order time without seconds, e.g. 02/04/2026 10:50
+# Day-first order time without seconds, e.g. 07/05/2026 09:15
 DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 # Only ASCII digits: epoch seconds for order times, plain ids for customers
 DIGITS = r"^[0-9]+\z"

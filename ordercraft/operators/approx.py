@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators.reports import completed_lines, ranked
 
-# HLL sketch size: 2^12 buckets, about 1.6% relative standard error, and exact
+# HLL sketch size: 2^16 buckets, about 0.4% relative standard error, and exact
 # coupon counting while a group holds few distinct values.
 HLL_LG_K = 16
 # Rank accuracy of percentile sketches: rank error about 1 / 10,000.

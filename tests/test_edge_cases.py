@@ -15,14 +15,14 @@ from ordercraft.operators.cleaning import RAW_COLUMNS, clean_lines, rejected_lin
 RATES = [(dt.date(2026, 8, 21), "RON", Decimal("5.0")), (dt.date(2026, 8, 24), "RON", Decimal("5.1")),
          (dt.date(2026, 8, 28), "RON", Decimal("5.2"))]
 
-T = "2026-01-12T10:58:06"
+T = "2026-03-05T14:07:31"
 # order_id, customer_id, order_ts, status, category, qty, unit_price, currency, country, fx_reference_date
 LINES = [
     ("1", "1", T, "completed", "Books", "2", "10.50", "EUR", "RO", "2026-08-24"),
     ("1", "1", T, "completed", "Books", "2", "10.50", "EUR", "RO", "2026-08-24"),
-    ("2", "1", "02/04/2026 10:50", "completed", "Electronics", "1", "100", "RON", "RO", "2026-08-23"),
-    ("2", "1", "2026-04-02T10:50:00", "completed", "Electronics", "1", "100.00", "RON", "RO", "2026-08-23"),
-    ("3", "2", "1781474381", "completed", "Books", "3", "17", "RON", "HU", "2026-08-24"),
+    ("2", "1", "07/05/2026 09:15", "completed", "Electronics", "1", "100", "RON", "RO", "2026-08-23"),
+    ("2", "1", "2026-05-07T09:15:00", "completed", "Electronics", "1", "100.00", "RON", "RO", "2026-08-23"),
+    ("3", "2", "1779880215", "completed", "Books", "3", "17", "RON", "HU", "2026-08-24"),
     ("4", "2", T, "completed", None, "1", "52", "RON", "HU", "2026-09-03"),
     ("5", "3", T, "completed", "Books", "1", "50", "RON", "BG", "2026-08-20"),
     ("6", "", T, "completed", "Books", "1", "40000", "EUR", "DE", "2026-08-24"),
@@ -35,7 +35,7 @@ LINES = [
     ("13", "5", T, "completed", "Books", "0", "10", "EUR", "RO", "2026-08-24"),
     ("14", "5", T, "completed", "Books", "1", "-5", "EUR", "RO", "2026-08-24"),
     ("15", "5", T, "completed", "Books", "1", "999999.00", "EUR", "RO", "2026-08-24"),
-    ("16", "5", "2026-01-12 10:58:06", "completed", "Books", "1", "10", "EUR", "RO", "2026-08-24"),
+    ("16", "5", "2026-03-05 14:07:31", "completed", "Books", "1", "10", "EUR", "RO", "2026-08-24"),
 ]
 
 
@@ -71,8 +71,8 @@ def test_rejections_add_up(frames):
 def test_epoch_and_day_first_times(frames):
     _, clean, _, _ = frames
     times = {r.order_id: r.order_ts for r in clean.select("order_id", "order_ts").collect()}
-    assert times["3"] == dt.datetime(2026, 6, 14, 21, 59, 41)
-    assert times["2"] == dt.datetime(2026, 4, 2, 10, 50)
+    assert times["3"] == dt.datetime(2026, 5, 27, 11, 10, 15)
+    assert times["2"] == dt.datetime(2026, 5, 7, 9, 15)
 
 
 def test_customer_spend(frames):

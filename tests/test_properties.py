@@ -85,7 +85,7 @@ iso = st.builds(lambda y, mo, d, h, mi, s, frac, z: f"{y}-{mo}-{d}T{h}:{mi}:{s}{
                 st.sampled_from(["", ".5", ".123456", ".03"]), st.sampled_from(["", "Z"]))
 day_first = st.builds(lambda d, mo, y, h, mi: f"{d}/{mo}/{y} {h}:{mi}", two, two, st.integers(1990, 2030), two, two)
 epoch = st.integers(0, 4_000_000_000).map(str)
-other = st.sampled_from(["", "not-a-date", "2026-01-12 10:58:06", "12/01/2026", "1.5", " 1781474381", "1781474381\n"])
+other = st.sampled_from(["", "not-a-date", "2026-03-05 14:07:31", "12/01/2026", "1.5", " 1779880215", "1779880215\n"])
 order_ts = st.lists(st.one_of(iso, day_first, epoch, other, st.none()), min_size=1, max_size=60)
 
 
@@ -113,8 +113,8 @@ def test_clean_does_not_depend_on_partitioning(spark, data_dir, parts):
 # Made-up raw values, deliberately messy, to build random order lines from.
 RAW_POOLS = {
     "order_id": ["1", "2", None], "customer_id": ["7", "", " 7", "C-7", None],
-    "customer_email": ["a@x.example", None], "order_ts": ["2026-01-12T10:58:06", "12/01/2026 10:58", "1768215486",
-                                                         "2026-01-12 10:58:06", "31/02/2026 10:00", "", None],
+    "customer_email": ["a@x.example", None], "order_ts": ["2026-03-05T14:07:31", "05/03/2026 14:07", "1772719651",
+                                                         "2026-03-05 14:07:31", "31/02/2026 10:00", "", None],
     "status": ["completed", "refunded", "test", "Completed", None], "channel": ["web", " web"],
     "sku": ["SKU-1", "SKU-2"], "product_name": ["Item"], "category": ["Books", "", None],
     "qty": ["1", "2", "0", "-1", "two", " 1", None], "unit_price": ["10.5", "10.50", "0", "999999.00", "12,50", None],
