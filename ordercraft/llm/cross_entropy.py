@@ -1,178 +1,179 @@
 """Cross-entropy difference: how much more a text is like a target domain than like the rest.
 
-Two bigram models, of target documents and of all others, share one vocabulary and one
-estimator. A document's score is its mean loss per word under the target model minus that under
-the background model, so lower is closer to the target. Its own counts are left out of the
-model that it belongs to.
-
-No machine holds a whole bigram model. Documents send their bigrams to the task that counts
-them, which sends back their part of the score. Pairs of the most frequent words could flood a
-task; those are few, so they are counted first and scored where the documents are.
+Two bigram models, of target documents and of all others, share one vocabulary (every word of
+the corpus) and one estimator, and are scaled to one size. A document's score is its mean loss
+per word under the target model minus that under the background model, so lower is closer to the
+target. The document is left out of the model that it belongs to.
+
+No machine holds a whole model. Documents are gathered in blocks of some megabytes. A block
+sends each of its distinct words and bigrams once, with its own counts, to the task that adds
+them up, and gets back one list of totals, with which it scores its documents. A pair that is in
+every text thus costs a task one entry per block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm.tables import shuffle_partitions, table
-from ordercraft.llm.words import portions, word_hashes
+from ordercraft.llm.words import joined, mixed, portions, word_hashes
 from ordercraft.sources.store import checkpoint_dir
 
-#: Words of the shared vocabulary, the most frequent; all others are one word, number 0.
-VOCABULARY = (1 << 16) - 1
-#: Pairs of the first so many words are counted apart. Any other pair has at most 1/256 of all bigrams.
-FREQUENT = 256
 #: Weight of a word's own frequency in its frequency after another word.
 PRIOR = 20.0
+#: Weight of a word's frequency in both models together in its frequency in one.
+SHARED = 1000.0
+
+_BLOCK = "block long, ids binary, target binary, sizes binary, known binary, numbers binary"
+
+
+def _blocks(batches):
+    """Texts of some megabytes in one row: distinct words, and each text as their numbers from 1."""
+    start = TaskContext.get().partitionId() << 32
+    for k, batch in enumerate(portions(batches)):
+        hashes, sizes = word_hashes(batch.column(1))
+        known, numbers = np.unique(hashes, return_inverse=True)
+        columns = [batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint8),
+                   sizes.astype(np.int64), known, (numbers + 1).astype(np.uint32)]
+        yield pa.RecordBatch.from_arrays([pa.array([start + k]), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
+                                         names=["block", "ids", "target", "sizes", "known", "numbers"])
+
+
+class _Block:
+    """The words and bigrams of a block's texts. Each text has a word 0 before its first one."""
+
+    def __init__(self, row: dict):
+        self.ids = np.frombuffer(row["ids"], np.int64)
+        self.target = np.frombuffer(row["target"], np.uint8).astype(np.int64)
+        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        known = np.concatenate((np.zeros(1, np.uint64), np.frombuffer(row["known"], np.uint64)))
+        self.second = np.frombuffer(row["numbers"], np.uint32).astype(np.int64)
+        self.text = np.repeat(np.arange(len(self.ids)), self.sizes)
+        self.first = np.concatenate((np.zeros(1, np.int64), self.second[:-1]))[:len(self.second)]
+        starts = np.concatenate((np.ones(1, bool), self.text[1:] != self.text[:-1]))[:len(self.text)]
+        self.first[starts] = 0
+        self.n_words = len(known)
+        pairs, self.pair = np.unique(self.first * self.n_words + self.second, return_inverse=True)
+        self.n_pairs = len(pairs)
+        ends = np.stack((known[pairs // self.n_words], known[pairs % self.n_words]), axis=1).reshape(-1)
+        #: Words first, then bigrams.
+        self.keys = np.concatenate((mixed(known + np.uint64(1)), joined(ends, 2)[::2] if len(pairs) else np.empty(0, np.uint64)))
+        self.starts = starts
+
+    def counts(self, k: int) -> np.ndarray:
+        """How often each key is in this block's texts of one model; word 0 counts texts."""
+        mine = self.target[self.text] == k
+        words = np.bincount(self.second[mine], minlength=self.n_words)
+        words[0] = np.count_nonzero(self.starts & mine)
+        return np.concatenate((words, np.bincount(self.pair[mine], minlength=self.n_pairs))).astype(np.uint32)
+
+    def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order of keys by the part that adds them up, and where each part's begin."""
+        part = (self.keys % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+    def own(self, of: np.ndarray) -> np.ndarray:
+        """For every word, how often the text it is in has the same value of ``of``."""
+        _, at, n = np.unique(self.text * (int(of.max(initial=0)) + 1) + of, return_inverse=True, return_counts=True)
+        return n[at]
+
+
+def _send(parts: int):
+    """Keys and counts of each block, dealt to parts. The part tells the lowest bits of a key."""
 
+    def send(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = _Block(row)
+                order, cuts = block.dealt(parts)
+                keys = (block.keys >> np.uint64(16))[order]
+                columns = [keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16), block.counts(0)[order], block.counts(1)[order]]
+                rows = [(p, row["block"], *[c[a:b].tobytes() for c in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 4)],
+                    names=["part", "block", "low32", "low16", "rest", "target"])
 
-def _vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words over all texts, most frequent first."""
-    def count(batches):
-        for batch in portions(batches, 0):
-            words, times = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "times"])
-
-    found = docs.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    return found.orderBy(F.desc("times"), "word").limit(VOCABULARY).toArrow().column("word").to_numpy().view(np.uint64)
-
-
-def _numbered(vocabulary: np.ndarray):
-    """Texts as numbers of their words, 16 bits each, after a 0 for the beginning."""
-    order = np.argsort(vocabulary)
-    known = vocabulary[order]
-
-    def number(batches):
-        for batch in portions(batches):
-            hashes, counts = word_hashes(batch.column(1))
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            numbers = np.where(known[at] == hashes, order[at] + 1, 0).astype(np.uint16) if len(known) else np.zeros(0, np.uint16)
-            ends = np.cumsum(counts)
-            own = [b"\0\0" + numbers[e - n:e].tobytes() for e, n in zip(ends.tolist(), counts.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["doc_id", "words"])
-
-    return number
+    return send
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Every bigram as one number, and the row it is in."""
-    words = batch.column("words").to_pylist()
-    sizes = np.array([len(w) // 2 for w in words], np.int64)
-    numbers = np.frombuffer(b"".join(words), np.uint16).astype(np.uint32)
-    row = np.repeat(np.arange(len(words)), sizes)
-    inside = np.flatnonzero(row[1:] == row[:-1])
-    return numbers[inside] << np.uint32(16) | numbers[inside + 1], row[inside]
+def _add(group: pa.Table) -> pa.Table:
+    """For each block's list of keys, the totals over all blocks in the same order."""
+    def all_of(name, kind):
+        return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
 
+    keys = all_of("low32", np.uint32).astype(np.uint64) | (all_of("low16", np.uint16).astype(np.uint64) << np.uint64(32))
+    _, at = np.unique(keys, return_inverse=True)
+    ends = np.cumsum([len(x) // 4 for x in group.column("low32").to_pylist()])[:-1]
+    totals = [[x.tobytes() for x in np.split(np.bincount(at, all_of(name, np.uint32))[at].astype(np.float32), ends)] for name in ("rest", "target")]
+    return pa.table({"block": group.column("block"), "part": group.column("part"),
+                     "rest": pa.array(totals[0], pa.binary()), "target_total": pa.array(totals[1], pa.binary())})
 
-def _frequent(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs >> np.uint32(16)) < FREQUENT) & ((pairs & np.uint32(0xFFFF)) < FREQUENT)
 
+def _score(parts: int, sizes: list[int]):
+    """Scores of a block's texts, from its row and the totals of its keys."""
+    scale = [min(sizes) / n if min(sizes) else 1.0 for n in sizes]
 
-def _counts(numbered: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Of each model, [others, target]: counts of words, and of pairs of frequent words."""
-    def count(batches):
-        words, pairs = np.zeros((2, VOCABULARY + 1), np.int64), np.zeros((2, FREQUENT * FREQUENT), np.int64)
-        for batch in batches:
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-            found, row = _pairs(batch)
-            for k in (0, 1):
-                own = found[target[row] == k]
-                words[k] += np.bincount(own & np.uint32(0xFFFF), minlength=VOCABULARY + 1)
-                own = own[_frequent(own)]
-                pairs[k] += np.bincount((own >> np.uint32(16)) * FREQUENT + (own & np.uint32(0xFFFF)), minlength=FREQUENT * FREQUENT)
-        every = np.concatenate((words, pairs), axis=1)
-        some = np.flatnonzero(every.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(every[0, some]), pa.array(every[1, some])], names=["k", "rest", "target"])
-
-    found = numbered.mapInArrow(count, "k long, rest long, target long").groupBy("k").agg(F.sum("rest"), F.sum("target")).toArrow()
-    every = np.zeros((2, VOCABULARY + 1 + FREQUENT * FREQUENT))
-    for k in (0, 1):
-        every[k, found.column(0).to_numpy()] = found.column(k + 1).to_numpy()
-    return every[:, :VOCABULARY + 1], every[:, VOCABULARY + 1:]
-
-
-def _difference(pairs, counts, own, target, words) -> np.ndarray:
-    """Target loss minus background loss of one occurrence, with the document's own counts left out."""
-    first, second = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-    loss = []
-    for k in (0, 1):
-        left_out = np.where(target == k, own, 0)
-        share = (words[k][second] + 1) / (words[k].sum() + VOCABULARY + 1)
-        among = np.maximum(words[k][first] - left_out, counts[k] - left_out)
-        loss.append(np.log(among + PRIOR) - np.log(counts[k] - left_out + PRIOR * share))
-    return loss[1] - loss[0]
-
-
-def _own_counts(pairs: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (pair, row), sorted by pair, and how often each occurs."""
-    order = np.lexsort((row, pairs))
-    pairs, row = pairs[order], row[order]
-    starts = np.flatnonzero(np.concatenate(([True], (pairs[1:] != pairs[:-1]) | (row[1:] != row[:-1])))) if len(pairs) else np.empty(0, np.int64)
-    return pairs[starts], row[starts], np.diff(np.append(starts, len(pairs)))
+    def score(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        block = _Block(next(r for r in rows if r["ids"] is not None))
+        replies = sorted((r for r in rows if r["ids"] is None), key=lambda r: r["part"])
+        order, _ = block.dealt(parts)
+        totals = np.zeros((2, len(order)))
+        for k, name in enumerate(("rest", "target_total")):
+            totals[k, order] = np.frombuffer(b"".join(r[name] for r in replies), np.float32)
+        words, pairs = totals[:, :block.n_words], totals[:, block.n_words:]
+        # A text's own counts: of the bigram, of its second word, and of its first, which may be its last word as well.
+        own_pair, own_second = block.own(block.pair), block.own(block.second)
+        every = np.concatenate((block.second, np.zeros(len(block.ids), np.int64)))
+        text = np.concatenate((block.text, np.arange(len(block.ids))))
+        found, n = np.unique(text * block.n_words + every, return_counts=True)
+        own_first = n[np.searchsorted(found, block.text * block.n_words + block.first)]
+        shared = words[:, block.second].sum(axis=0) / max(sum(sizes), 1)
+        loss = []
+        for k in (0, 1):
+            out = block.target[block.text] == k
+            total = scale[k] * (sizes[k] - out * block.sizes[block.text])
+            word = (scale[k] * (words[k, block.second] - out * own_second) + SHARED * shared) / (total + SHARED)
+            pair = scale[k] * (pairs[k, block.pair] - out * own_pair)
+            loss.append(np.log(scale[k] * (words[k, block.first] - out * own_first) + PRIOR) - np.log(pair + PRIOR * word))
+        return pa.table({"doc_id": block.ids, "n_words": block.sizes,
+                         "total": np.bincount(block.text, loss[1] - loss[0], len(block.ids)).astype(np.float64)})
+
+    return score
 
 
 def difference(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document against the target documents: (doc_id, n_words, score).
 
     ``target_ids`` has the ids of the target documents. A text without words, null or empty,
-    has score 0. Rows without an id are left out, and rows that repeat an id are scored together.
-    Without target documents, or without others, the empty model gives all words one
-    probability. Other columns are ignored, and an empty table gives an empty result.
+    has score 0. Rows without an id are left out. Rows that repeat an id are scored one by one,
+    and the id gets their mean loss per word. Without target documents, or without others, the
+    empty model expects each word as often as the whole corpus has it. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
     parts = 2 * shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     chosen = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    numbered = texts.mapInArrow(_numbered(_vocabulary(texts)), "doc_id long, words binary").join(chosen, "doc_id", "left").select(
-        "doc_id", "words", F.coalesce("target", F.lit(False)).alias("target")).checkpoint()
-    words, frequent = _counts(numbered)
+    marked = texts.join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    blocks = marked.mapInArrow(_blocks, _BLOCK).checkpoint()
 
-    def send(batches):
+    def sizes(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-            pairs, row = _pairs(batch)
-            often = _frequent(pairs)
-            known, where, own = _own_counts(pairs[often], row[often])
-            at = (known >> np.uint32(16)) * FREQUENT + (known & np.uint32(0xFFFF))
-            found = own * _difference(known, frequent[:, at], own, target[where], words)
-            facts = np.stack([ids.astype(np.float64), np.bincount(row, minlength=len(ids)), np.bincount(where, found, len(ids))], axis=1)
-            facts[:, 0] = ids.view(np.float64)  # the same 64 bits
-            pairs, row = pairs[~often], row[~often]
-            part = (pairs * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(parts)
-            rows = [(int(ids[0] % parts), False, b"", b"", facts.tobytes())] if len(ids) else []
-            for k in (0, 1):
-                mine = np.flatnonzero(target[row] == k)
-                mine = mine[np.argsort(part[mine], kind="stable")]
-                cuts = np.searchsorted(part[mine], np.arange(parts + 1))
-                rows += [(p, bool(k), ids[row[mine[a:b]]].tobytes(), pairs[mine[a:b]].tobytes(), b"")
-                         for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()])],
-                    names=["part", "target", "owners", "pairs", "facts"])
-
-    def score(group: pa.Table) -> pa.Table:
-        facts = np.frombuffer(b"".join(group.column("facts").to_pylist()), np.float64).reshape(-1, 3)
-        owners = np.frombuffer(b"".join(group.column("owners").to_pylist()), np.int64)
-        sent = group.column("pairs").to_pylist()
-        target = np.repeat(group.column("target").to_numpy().astype(np.int64), [len(p) // 4 for p in sent])
-        ids, row = np.unique(owners, return_inverse=True)
-        kind = np.zeros(len(ids), np.int64)
-        kind[row] = target
-        pairs, where, own = _own_counts(np.frombuffer(b"".join(sent), np.uint32), row)
-        same = np.cumsum(np.concatenate(([0], pairs[1:] != pairs[:-1]))) if len(pairs) else np.empty(0, np.int64)
-        counts = np.stack([np.bincount(same, own * (kind[where] == k))[same] if len(pairs) else np.empty(0) for k in (0, 1)])
-        found = np.bincount(where, own * _difference(pairs, counts, own, kind[where], words), len(ids))
-        return pa.table({"doc_id": np.concatenate((facts[:, 0].copy().view(np.int64), ids)),
-                         "n_words": np.concatenate((facts[:, 1], np.zeros(len(ids)))).astype(np.int64),
-                         "total": np.concatenate((facts[:, 2], found))})
-
-    sent = numbered.mapInArrow(send, "part int, target boolean, owners binary, pairs binary, facts binary")
-    scored = sent.groupBy("part").applyInArrow(score, "doc_id long, n_words long, total double")
+            for row in batch.to_pylist():
+                n = np.bincount(np.frombuffer(row["target"], np.uint8), np.frombuffer(row["sizes"], np.int64), 2)
+                yield pa.RecordBatch.from_arrays([pa.array([int(n[0])]), pa.array([int(n[1])])], names=["rest", "target"])
+
+    found = blocks.select("target", "sizes").mapInArrow(sizes, "rest long, target long").agg(F.sum("rest"), F.sum("target")).first()
+    sent = blocks.mapInArrow(_send(parts), "part int, block long, low32 binary, low16 binary, rest binary, target binary")
+    totals = sent.groupBy("part").applyInArrow(_add, "block long, part int, rest binary, target_total binary")
+    scored = blocks.unionByName(totals, allowMissingColumns=True).groupBy("block").applyInArrow(
+        _score(parts, [found[0] or 0, found[1] or 0]), "doc_id long, n_words long, total double")
     return scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
         "doc_id", "n_words", (F.col("total") / F.greatest("n_words", F.lit(1))).alias("score"))
 
