@@ -24,6 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ def _deal(parts: int, words: int):
     """Deal each batch's shingles to ``parts`` groups, with what is known of its documents."""
 
     def deal(batches):
-        for batch in portions(batches):
+        start = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(portions(batches), start):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             shingles, sizes = shingle_sets(*word_hashes(batch.column(1)), words)
             owner = np.repeat(np.arange(len(ids)), sizes)
@@ -73,13 +75,13 @@ def _deal(parts: int, words: int):
             facts = np.stack([ids, sizes, sums_of(shingles, sizes).view(np.int64),
                               sums_of(mixed(shingles), sizes).view(np.int64), known], axis=1)
             low32, low16 = low.astype(np.uint32), (low >> np.uint64(32)).astype(np.uint16)
-            rows = [(k, own[a:b].tobytes(), low32[a:b].tobytes(), low16[a:b].tobytes(), b"")
+            rows = [(k, block, own[a:b].tobytes(), low32[a:b].tobytes(), low16[a:b].tobytes(), b"")
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             home = int(ids[0] % parts)
-            rows.append((home, b"", b"", b"", facts.tobytes()))
+            rows.append((home, block, b"", b"", b"", facts.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                names=["part", "owners", "low32", "low16", "facts"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 4)],
+                names=["part", "block", "owners", "low32", "low16", "facts"])
 
     return deal
 
@@ -88,33 +90,41 @@ _FACTS = ["doc_id", "n_shingles", "sum_a", "sum_b", "shared"]
 
 
 def _count(group: pa.Table) -> pa.Table:
-    """Facts passed through, and for each document its shingles of this group that others have too."""
+    """For each block, its documents with shingles of this group that others have too, and how many."""
     def all_of(name, kind):
         return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
 
-    facts = all_of("facts", np.int64).reshape(-1, 5)
     owners = all_of("owners", np.int64)
     keys = all_of("low32", np.uint32).astype(np.uint64) | (all_of("low16", np.uint16).astype(np.uint64) << np.uint64(32))
     order = np.argsort(keys)
     keys = keys[order]
+    shared = np.zeros(len(keys), bool)
     if len(keys):
         first = np.concatenate(([True], keys[1:] != keys[:-1]))
-        shared = ~(first & np.concatenate((first[1:], [True])))
-        found = owners[order][shared]
-        ids, counts = np.unique(found[found != _NOBODY], return_counts=True)
-    else:
-        ids = counts = np.empty(0, np.int64)
-    none = pa.nulls(len(ids), pa.int64())
-    columns = [pa.array(facts[:, k]) for k in range(5)]
-    more = [pa.array(ids), none, none, none, pa.array(counts.astype(np.int64))]
-    return pa.table({name: pa.chunked_array([a, b]) for name, a, b in zip(_FACTS, columns, more)})
+        shared[order] = ~(first & np.concatenate((first[1:], [True])))
+    shared &= owners != _NOBODY
+    ends = np.cumsum([len(x) // 8 for x in group.column("owners").to_pylist()])[:-1]
+    found = [np.unique(own[of], return_counts=True) for own, of in zip(np.split(owners, ends), np.split(shared, ends))]
+    ids, counts = ([x[k].astype(np.int64).tobytes() for x in found] for k in (0, 1))
+    return pa.table({"block": group.column("block"), "facts": group.column("facts"),
+                     "owners": pa.array(ids, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+
+def _settle(group: pa.Table) -> pa.Table:
+    """The facts of a block's documents, with the shared shingles that all groups counted for them."""
+    facts, owners, counts = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.int64) for c in ("facts", "owners", "counts"))
+    facts = facts.reshape(-1, 5).copy()
+    ids, at = np.unique(facts[:, 0], return_index=True)
+    facts[at, 4] += np.bincount(np.searchsorted(ids, owners), counts, len(ids)).astype(np.int64)
+    return pa.table({name: facts[:, k] for k, name in enumerate(_FACTS)})
 
 
 def _facts(docs: DataFrame, words: int) -> DataFrame:
     """Per document: set size, two sums that tell sets apart, and shingles found elsewhere."""
     parts = 2 * shuffle_partitions(docs.sparkSession)
-    dealt = docs.mapInArrow(_deal(parts, words), "part int, owners binary, low32 binary, low16 binary, facts binary")
-    counted = dealt.groupBy("part").applyInArrow(_count, ", ".join(f"{c} long" for c in _FACTS))
+    dealt = docs.mapInArrow(_deal(parts, words), "part int, block long, owners binary, low32 binary, low16 binary, facts binary")
+    answers = dealt.groupBy("part").applyInArrow(_count, "block long, facts binary, owners binary, counts binary")
+    counted = answers.groupBy("block").applyInArrow(_settle, ", ".join(f"{c} long" for c in _FACTS))
     own = F.max(F.struct("n_shingles", "sum_a", "sum_b"))
     return counted.groupBy("doc_id").agg(own.alias("own"), F.sum("shared").alias("shared")).select("doc_id", "own.*", "shared")
 
