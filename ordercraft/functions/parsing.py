@@ -103,3 +103,10 @@ def utc_date(ts: str | Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Fractional hours from ``earlier`` to ``later`` (zoned timestamps)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def utc_micros(c: str | Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp read as UTC, whatever the session time zone."""
+    c = _col(c)
+    second = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return F.unix_date(c.cast("date")) * F.lit(86_400_000_000) + (F.hour(c) * 60 + F.minute(c)).cast("bigint") * 60_000_000 + second

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.functions.parsing import parse_order_ts, utc_date
-from ordercraft.operators.ordering import running_total
+from ordercraft.functions.parsing import parse_order_ts, utc_date, utc_micros
+from ordercraft.operators.ordering import latest_before, running_total
 
 #: Rows of arrival order that are looked at together.
 BLOCK_ROWS = 200_000
+DAY_MICROS = 86_400_000_000
 
 
 def late_lines(arrivals: DataFrame, hours: int = 48, neighbours: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -45,3 +46,22 @@ def late_line_counts(arrivals: DataFrame, late: DataFrame) -> DataFrame:
     found = late.groupBy(day).agg(F.count(F.lit(1)).alias("late"), F.min("order_time").alias("oldest_order_ts"))
     return days.join(found, "arrival_day", "left").select(
         "arrival_day", "lines", F.coalesce("late", F.lit(0)).cast("bigint").alias("late_lines"), "oldest_order_ts")
+
+
+def lines_by_wait(arrivals: DataFrame) -> DataFrame:
+    """How many lines come how many days late, and how many a stream loses that waits so long.
+
+    A line is late by the whole days between its order time and the latest order time that had
+    arrived before it. Order times in the future of their own arrival are errors and do not
+    count as the latest. Lines that arrive together do not wait for each other.
+    """
+    timed = arrivals.select(F.unix_micros("landed_at").alias("landed"), utc_micros(parse_order_ts("order_ts")).alias("ordered"))
+    counted = timed.where("ordered is not null").groupBy("landed", "ordered").agg(F.count(F.lit(1)).alias("n"))
+    steps = counted.groupBy("landed").agg(F.max(F.when(F.col("ordered") <= F.col("landed"), F.col("ordered"))).alias("latest"))
+    marks = latest_before(steps, "landed", "latest", "mark").select("landed", "mark")
+    days = F.floor((F.col("mark") - F.col("ordered")) / F.lit(DAY_MICROS))
+    late = counted.join(marks, "landed", "left").groupBy(F.greatest(days, F.lit(0)).cast("int").alias("delay_days")).agg(F.sum("n").alias("lines"))
+    # One row per day of delay is left.
+    longer = F.coalesce(F.sum("lines").over(Window.orderBy(F.desc("delay_days")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    everything = F.sum("lines").over(Window.partitionBy())
+    return late.select("delay_days", "lines", longer.alias("lost_lines"), (longer / everything).alias("lost_share"))

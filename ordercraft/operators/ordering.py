@@ -70,3 +70,13 @@ def running_total(rows: DataFrame, order: list[str], value: str | None = None, b
     counted = placed.withColumn("_first", F.first("_group").over(in_bucket)).withColumn("_here", F.sum("_amount").over(in_group))
     before = F.coalesce("_here", F.lit(0)) + F.when(F.col("_first") == F.col("_group"), F.coalesce(carried, F.lit(0))).otherwise(0)
     return counted.withColumn(name, before.cast("long")).drop("_group", "_amount", "_first", "_here", BUCKET)
+
+
+def latest_before(rows: DataFrame, order: str, value: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add the greatest ``value`` among rows with a smaller ``order``, a whole number; NULL if none."""
+    placed = bucketed(rows, [order], buckets)
+    # One row per bucket meets in this window, however many rows the buckets hold.
+    tops = placed.groupBy(BUCKET).agg(F.max(value).alias("_top"))
+    earlier = tops.select(BUCKET, F.max("_top").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    here = F.max(value).over(Window.partitionBy(BUCKET).orderBy(order).rangeBetween(Window.unboundedPreceding, -1))
+    return placed.join(F.broadcast(earlier), BUCKET).withColumn(name, F.greatest("_earlier", here)).drop(BUCKET, "_earlier")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.functions.parsing import parse_decimal
+from ordercraft.operators.ordering import running_total
+from ordercraft.operators.reports import completed_lines, money_sum
 from ordercraft.sources.store import checkpoint_dir
 
 #: Products of one order that are paired in one row; larger orders are cut into groups of about this size.
@@ -67,3 +71,26 @@ def placeholder_prices(raw: DataFrame, times: int = 10, products: int = 2) -> Da
     return suspect.groupBy("unit_price").agg(
         F.sum("n").alias("suspect_rows"), F.count_distinct("sku").alias("skus"), F.count_distinct("category").alias("categories")
     ).where(F.col("skus") >= products)
+
+
+def abc_classes(converted: DataFrame, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")) -> DataFrame:
+    """Products by completed EUR revenue: A up to ``a_share`` of the total, B up to ``b_share``, else C.
+
+    A product's class depends on the share of the products before it, so the first is always an A.
+    Lines without a product, and products without revenue, are left out.
+    """
+    checkpoint_dir(converted.sparkSession)
+    sold = completed_lines(converted).where("sku is not null").groupBy("sku").agg(money_sum().alias("revenue_eur")).where("revenue_eur > 0")
+    cents = (F.col("revenue_eur") * 100).cast("long")
+    sold = sold.withColumns({"_cents": cents, "_order": -cents}).checkpoint()
+    total = F.lit(sold.agg(F.sum("_cents")).first()[0] or 0)
+    order = ["_order", "sku"]
+    placed = running_total(running_total(sold, order, name="_place"), order, "_cents", name="_before")
+
+    def below(share: Decimal):
+        return F.col("_before").cast("decimal(20,0)") < total.cast("decimal(20,0)") * F.lit(share)
+
+    return placed.select(
+        (F.col("_place") + 1).alias("position"), "sku", "revenue_eur",
+        ((F.col("_before") + F.col("_cents")) / total).alias("cumulative_share"),
+        F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C").alias("class"))

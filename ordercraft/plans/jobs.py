@@ -25,6 +25,7 @@ from ordercraft.operators import rates as X
 from ordercraft.operators.asof import convert_currency
 from ordercraft.operators.cleaning import RAW_COLUMNS, check_castable, clean_lines, rejected_lines
 from ordercraft.operators.monitoring import compared_counts
+from ordercraft.operators.recovery import respelled
 from ordercraft.operators.reports import completed_lines, report_totals, revenue_above_from_totals, spend_from_totals
 from ordercraft.sources.pages import RAW_SCHEMA, land_pages
 from ordercraft.sources.rates import rate_entries
@@ -129,6 +130,24 @@ def merge_new_lines(existing_clean: DataFrame, new_raw: DataFrame,
     return new_clean.join(candidates, cond, "left_anti")
 
 
+def publish_repaired(spark: SparkSession, raw: DataFrame, warehouse: str) -> str:
+    """Write the lines that only an unusual spelling kept out as ``orders_repaired``; returns its path.
+
+    Those that ``orders_clean`` lacks are added to it in one step, so a second run adds nothing.
+    Without a clean table, it is built first.
+    """
+    clean, repaired = table(warehouse, "orders_clean"), table(warehouse, "orders_repaired")
+    if not is_snapshot_table(spark, clean):
+        publish_clean(spark, raw, warehouse)
+    spelled = respelled(raw)
+    n = spelled.count()
+    replace_table(merge_new_lines(clean_lines(raw), spelled, n), repaired)
+    new = merge_new_lines(read_table(spark, clean), spelled, n)
+    if not new.isEmpty():
+        append_table(new, clean)
+    return repaired
+
+
 def publish_report(report: DataFrame, warehouse: str, name: str, total: str, key: str) -> DataFrame:
     """Replace one published report and return it in its order: largest total first, then by key."""
     target = table(warehouse, name)

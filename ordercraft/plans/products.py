@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercraft.operators import products as P
 from ordercraft.operators.reports import completed_lines
-from ordercraft.plans.common import clean_from, raw_lines
-from ordercraft.plans.reports import CLEAN_LINES_SQL, UNIT_PRICE_TYPED_SQL
+from ordercraft.plans.common import clean_from, converted_from, raw_lines
+from ordercraft.plans.reports import CLEAN_LINES_SQL, CONVERTED_LINES_SQL, UNIT_PRICE_TYPED_SQL
 
 
 def skus_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +44,22 @@ SELECT price AS unit_price, count(*) AS suspect_rows, count(DISTINCT sku) AS sku
 FROM priced JOIN usual USING (sku, currency) WHERE price > 10 * usual
 GROUP BY price HAVING count(DISTINCT sku) >= 2
 """
+
+
+def abc_products(spark: SparkSession, root: str) -> DataFrame:
+    """All products in classes A, B and C by their share of revenue, to decide which to keep in stock."""
+    return P.abc_classes(converted_from(spark, root))
+
+
+ABC_PRODUCTS_SQL = f"""
+WITH sold AS (
+  SELECT sku, CAST(round(sum(line_total_eur), 2) AS DECIMAL(38,2)) AS revenue_eur FROM ({CONVERTED_LINES_SQL}) c
+  WHERE status = 'completed' AND sku IS NOT NULL GROUP BY sku HAVING round(sum(line_total_eur), 2) > 0
+), placed AS (
+  SELECT *, row_number() OVER w AS position, sum(revenue_eur) OVER w AS upto, sum(revenue_eur) OVER () AS total
+  FROM sold WINDOW w AS (ORDER BY revenue_eur DESC, sku ROWS UNBOUNDED PRECEDING)
+)
+SELECT position, sku, revenue_eur, upto::DOUBLE / total::DOUBLE AS cumulative_share,
+       CASE WHEN (upto - revenue_eur) * 100 < total * 80 THEN 'A' WHEN (upto - revenue_eur) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM placed
+"""

@@ -2,10 +2,10 @@
 
 import pytest
 
-from ordercraft.plans import arrivals, customers, monitoring, products, profiling, rates, reports
+from ordercraft.plans import arrivals, customers, monitoring, products, profiling, rates, recovery, reports
 from tests.helpers import as_bag, duck, duck_rows, spark_rows
 
-MODULES = [reports, profiling, rates, monitoring, customers, products, arrivals]
+MODULES = [reports, profiling, rates, monitoring, customers, products, arrivals, recovery]
 CASES = [
     (m, name)
     for m in MODULES
