@@ -11,6 +11,10 @@ only the notices found are shuffled.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,17 @@ from ordercraft.llm.tables import table
 #: A notice must be at least this alike to a template.
 LIKENESS = 0.8
 
+#: Licences of one family by SPDX identifier, with their names and versions.
+GNU = [
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3"),
+]
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+
 #: Licence notices and texts by SPDX identifier, as they are commonly written. Several may share an identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -27,23 +42,34 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    *[(f"{key}-only", f"This work is licensed under the GNU {name}, version {v}.") for key, name, v in GNU],
+    *[(f"{key}-or-later", f"This work is licensed under the GNU {name}, version {v} or later.") for key, name, v in GNU],
+    *[(f"{key}-or-later", f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version.") for key, name, v in GNU],
+    *[(f"CC-{key}-4.0", f"Licensed under CC {key} 4.0.") for key, _ in CREATIVE_COMMONS],
+    *[(f"CC-{key}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for key, name in CREATIVE_COMMONS],
 ]
 
+#: Words that set licences of a family apart. A notice has those of its template and no others; it also has the template's numbers.
+MARKS = ["affero", "lesser", "library", "later", "nc", "noncommercial", "nd", "noderivatives", "sa", "sharealike"]
+
+#: Licences that begin like a longer one, with words found only in the longer one's text, and its identifier.
+CONTINUED = {"BSD-2-Clause": ("neither the name", "BSD-3-Clause")}
+
+
+def _marks(template: str) -> tuple[list[str], list[str]]:
+    """Words, between spaces, that a notice of this template must have, and those that it must not."""
+    own = set(re.findall(r"[^\W_]+", template.lower()))
+    return [f" {w} " for w in sorted(own) if w in MARKS or w.isdigit()], [f" {w} " for w in MARKS if w not in own]
+
+
+def _plain(words_: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words_, " "), F.lit(" "))
+
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -59,30 +85,35 @@ def bigrams(words_: Column) -> Column:
 
 
 def _inside(notice: Column, close: Column, likeness: float) -> Column:
-    """Notices (unlike, license, notice) within a passage, for the templates (license, grams) close to it."""
+    """Notices (unlike, license, notice) within a passage, for the templates (license, grams, has, lacks) close to it."""
     tokens = F.regexp_extract_all(notice, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
 
-    def stretches(pairs, template):
+    def stretches(pairs, plain, template):
         grams, m = template["grams"], F.size(template["grams"])
         starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(grams, F.get(pairs, i - 1)))
 
         def measured(i, size):
             own = F.array_distinct(F.slice(pairs, i, size))
             dice = 2 * F.size(F.array_intersect(own, grams)) / (F.size(own) + m)
-            return F.struct((-dice).alias("unlike"), template["license"].alias("license"), i.alias("begin"), (i + size).alias("end"))
+            text = _plain(F.slice(plain, i, size + 1))
+            fits = F.forall(template["has"], lambda w: F.contains(text, w)) & ~F.exists(template["lacks"], lambda w: F.contains(text, w))
+            return F.struct(F.when(fits, -dice).alias("unlike"), template["license"].alias("license"), i.alias("begin"), (i + size).alias("end"))
 
         sizes = [F.ceil(m * f).cast("int") for f in (0.75, 1.0, 1.25, 1.5)]
         return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*[measured(i, n) for n in sizes]))),
                         lambda x: x["unlike"] <= -likeness)
 
     def likest(found):
-        return F.filter(found, lambda x: ~F.exists(found, lambda y: (y["unlike"] < x["unlike"]) & (y["begin"] <= x["end"]) & (x["begin"] <= y["end"])))
+        def better(y, x):
+            return (y["unlike"] < x["unlike"]) | ((y["unlike"] == x["unlike"]) & (y["end"] - y["begin"] > x["end"] - x["begin"]))
+
+        return F.filter(found, lambda x: ~F.exists(found, lambda y: better(y, x) & (y["begin"] <= x["end"]) & (x["begin"] <= y["end"])))
 
     def search(tokens):
         plain = F.transform(tokens, lambda t: F.lower(F.regexp_extract(t, r"^[\p{L}\p{N}]+", 0)))
         pairs = F.transform(F.array(plain), lambda w: F.zip_with(
             F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
-        found = F.flatten(F.transform(pairs, lambda p: F.flatten(F.transform(close, lambda t: stretches(p, t)))))
+        found = F.flatten(F.transform(pairs, lambda p: F.flatten(F.transform(close, lambda t: stretches(p, plain, t)))))
         return F.transform(F.flatten(F.transform(F.array(found), likest)), lambda x: F.struct(
             x["unlike"].alias("unlike"), x["license"].alias("license"),
             F.rtrim(F.array_join(F.slice(tokens, x["begin"], x["end"] - x["begin"] + 1), "")).alias("notice")))
@@ -94,17 +125,19 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licences named in each text: (doc_id, license, likeness, notice), one row per text and licence.
 
-    A passage counts for the licence whose template it is most like. ``notice`` is the likest
+    A passage counts for the licence whose template it is most like, among those of which it has
+    the marks: the version, and words such as "Affero", "later" or "NoDerivatives". ``notice`` is the likest
     passage, the alphabetically first among equals. Texts without a notice, null and empty ones give no row. Repeated rows give
     repeated results, and null ids are passed through. Other columns are ignored.
     """
     read = F.array(*[bigrams(words(F.lit(text))) for _, text in templates])
-    known = [(name, grams) for (name, _), grams in zip(templates, docs.sparkSession.range(1).select(read).first()[0])]
-    every = sorted({g for _, grams in known for g in grams})
-    least = min(len(grams) for _, grams in known)
+    known = [(name, grams, *_marks(text)) for (name, text), grams in zip(templates, docs.sparkSession.range(1).select(read).first()[0])]
+    every = sorted({g for _, grams, *_ in known for g in grams})
+    least = min(len(grams) for _, grams, *_ in known)
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.instr(F.rtrim(p), "\n") > 0)
+    longer = F.array_compact(F.array(*[F.when(F.contains(F.lower("text"), F.lit(told)), F.lit(name)) for name, (told, _) in CONTINUED.items()]))
     passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn(
-        "row", F.monotonically_increasing_id()).select("doc_id", "row", F.explode(
+        "row", F.monotonically_increasing_id()).select("doc_id", "row", longer.alias("longer"), F.explode(
             F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice"))
 
     # Inner functions get words and bigrams as values, so each is made once per passage.
@@ -113,25 +146,32 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
         lambda grams: F.struct(F.size(grams).alias("n"), F.filter(grams, lambda g: g.isin(every)).alias("shared")))
     # A notice has at least this share of its template's bigrams, however few others it has.
     part = likeness / (2 - likeness)
-    sized = passages.select("doc_id", "row", "notice", F.inline(sizes)).where(F.size("shared") >= part * least)
+    sized = passages.select("doc_id", "row", "longer", "notice", F.inline(sizes)).where(F.size("shared") >= part * least).withColumn("plain", _plain(words(F.col("notice"))))
+
+    def told(has, lacks=()):
+        return reduce(and_, [F.contains("plain", F.lit(w)) for w in has] + [~F.contains("plain", F.lit(w)) for w in lacks], F.lit(True))
 
-    def compared(name, grams):
+    def compared(name, grams, has, lacks):
         m = len(grams)
         fits = 2 * F.least("n", F.lit(m)) >= likeness * (F.col("n") + m)
         dice = 2 * F.size(F.array_intersect("shared", F.array(*map(F.lit, grams)))) / (F.col("n") + m)
-        return F.when(fits, F.struct((-dice).alias("unlike"), F.lit(name).alias("license")))
+        return F.when(fits & told(has, lacks), F.struct((-dice).alias("unlike"), F.lit(name).alias("license")))
 
-    def close(name, grams):
-        own = F.array(*map(F.lit, grams))
-        return F.when(F.size(F.array_intersect("shared", own)) >= part * len(grams), F.struct(F.lit(name).alias("license"), own.alias("grams")))
+    def close(name, grams, has, lacks):
+        own, texts = F.array(*map(F.lit, grams)), [F.lit(x).cast("array<string>") for x in (has, lacks)]
+        alike = (F.size(F.array_intersect("shared", own)) >= part * len(grams)) & told(has)
+        return F.when(alike, F.struct(F.lit(name).alias("license"), own.alias("grams"), texts[0].alias("has"), texts[1].alias("lacks")))
 
     whole = F.array_min(F.array(*[compared(*t) for t in known]))
     near = sized.withColumn("close", F.array_compact(F.array(*[close(*t) for t in known]))).where(F.size("close") > 0)
     alike = F.struct(F.col("whole.unlike").alias("unlike"), F.col("whole.license").alias("license"), "notice")
     found = F.when(F.col("whole.unlike") <= -likeness, F.array(alike)).otherwise(_inside(F.col("notice"), F.col("close"), likeness))
-    scored = near.withColumn("whole", whole).select("doc_id", "row", F.explode(found).alias("found")).select(
-        "doc_id", "row", "found", "found.notice")
-    best = scored.groupBy("row", "doc_id", "found.license").agg(F.min(F.struct("found.unlike", "notice")).alias("best"))
+    license_ = F.col("found.license")
+    for name, (_, other) in CONTINUED.items():
+        license_ = F.when((F.col("found.license") == name) & F.array_contains("longer", name), other).otherwise(license_)
+    scored = near.withColumn("whole", whole).select("doc_id", "row", "longer", F.explode(found).alias("found")).select(
+        "doc_id", "row", "found", "found.notice", license_.alias("license"))
+    best = scored.groupBy("row", "doc_id", "license").agg(F.min(F.struct("found.unlike", "notice")).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.unlike")).alias("likeness"), "best.notice")
 
 
