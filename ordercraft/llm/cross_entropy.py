@@ -28,6 +28,9 @@ PRIOR = 20.0
 #: Weight of a word's frequency in both models together in its frequency in one.
 SHARED = 1000.0
 
+#: Most target ids that are sent to every task (about 50 MB); with more, texts are shuffled to meet theirs.
+BROADCAST_IDS = 2_000_000
+
 _BLOCK = "block long, ids binary, target binary, sizes binary, known binary, numbers binary"
 
 
@@ -43,6 +46,18 @@ def _blocks(batches):
                                          names=["block", "ids", "target", "sizes", "known", "numbers"])
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in a byte each, most being small; 255 stands for the next of the larger ones at the end."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return small.tobytes() + counts[small == 255].astype(np.int64).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, n).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data[n:], np.int64)
+    return counts
+
+
 class _Block:
     """The words and bigrams of a block's texts. Each text has a word 0 before its first one."""
 
@@ -69,7 +84,7 @@ class _Block:
         mine = self.target[self.text] == k
         words = np.bincount(self.second[mine], minlength=self.n_words)
         words[0] = np.count_nonzero(self.starts & mine)
-        return np.concatenate((words, np.bincount(self.pair[mine], minlength=self.n_pairs))).astype(np.uint32)
+        return np.concatenate((words, np.bincount(self.pair[mine], minlength=self.n_pairs)))
 
     def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """The order of keys by the part that adds them up, and where each part's begin."""
@@ -92,8 +107,9 @@ def _send(parts: int):
                 block = _Block(row)
                 order, cuts = block.dealt(parts)
                 keys = (block.keys >> np.uint64(16))[order]
-                columns = [keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16), block.counts(0)[order], block.counts(1)[order]]
-                rows = [(p, row["block"], *[c[a:b].tobytes() for c in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                low32, low16 = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16)
+                counts = [block.counts(k)[order] for k in (0, 1)]
+                rows = [(p, row["block"], low32[a:b].tobytes(), low16[a:b].tobytes(), *[_packed(c[a:b]) for c in counts]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 4)],
                     names=["part", "block", "low32", "low16", "rest", "target"])
@@ -108,8 +124,12 @@ def _add(group: pa.Table) -> pa.Table:
 
     keys = all_of("low32", np.uint32).astype(np.uint64) | (all_of("low16", np.uint16).astype(np.uint64) << np.uint64(32))
     _, at = np.unique(keys, return_inverse=True)
-    ends = np.cumsum([len(x) // 4 for x in group.column("low32").to_pylist()])[:-1]
-    totals = [[x.tobytes() for x in np.split(np.bincount(at, all_of(name, np.uint32))[at].astype(np.float32), ends)] for name in ("rest", "target")]
+    sizes = [len(x) // 4 for x in group.column("low32").to_pylist()]
+    totals = []
+    for name in ("rest", "target"):
+        own = np.concatenate([_unpacked(x, n) for x, n in zip(group.column(name).to_pylist(), sizes)])
+        every = np.bincount(at, own).astype(np.int64)[at]
+        totals.append([_packed(x) for x in np.split(every, np.cumsum(sizes)[:-1])])
     return pa.table({"block": group.column("block"), "part": group.column("part"),
                      "rest": pa.array(totals[0], pa.binary()), "target_total": pa.array(totals[1], pa.binary())})
 
@@ -122,10 +142,10 @@ def _score(parts: int, sizes: list[int]):
         rows = group.to_pylist()
         block = _Block(next(r for r in rows if r["ids"] is not None))
         replies = sorted((r for r in rows if r["ids"] is None), key=lambda r: r["part"])
-        order, _ = block.dealt(parts)
+        order, cuts = block.dealt(parts)
         totals = np.zeros((2, len(order)))
         for k, name in enumerate(("rest", "target_total")):
-            totals[k, order] = np.frombuffer(b"".join(r[name] for r in replies), np.float32)
+            totals[k, order] = np.concatenate([_unpacked(r[name], cuts[r["part"] + 1] - cuts[r["part"]]) for r in replies])
         words, pairs = totals[:, :block.n_words], totals[:, block.n_words:]
         # A text's own counts: of the bigram, of its second word, and of its first, which may be its last word as well.
         own_pair, own_second = block.own(block.pair), block.own(block.second)
@@ -160,7 +180,8 @@ def difference(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id"
     parts = 2 * shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     chosen = target_ids.select(F.col(target_ids.columns[0]).cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    marked = texts.join(chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    few = chosen.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    marked = texts.join(F.broadcast(chosen) if few else chosen, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     blocks = marked.mapInArrow(_blocks, _BLOCK).checkpoint()
 
     def sizes(batches):
