@@ -118,7 +118,7 @@ def _send(parts: int):
 
 
 def _add(group: pa.Table) -> pa.Table:
-    """For each block's list of keys, the totals over all blocks in the same order."""
+    """For each block's list of keys, the counts of all other blocks in the same order."""
     def all_of(name, kind):
         return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
 
@@ -129,13 +129,14 @@ def _add(group: pa.Table) -> pa.Table:
     for name in ("rest", "target"):
         own = np.concatenate([_unpacked(x, n) for x, n in zip(group.column(name).to_pylist(), sizes)])
         every = np.bincount(at, own).astype(np.int64)[at]
-        totals.append([_packed(x) for x in np.split(every, np.cumsum(sizes)[:-1])])
+        # Most bigrams are in one block only, and runs of zeros take next to no room.
+        totals.append([_packed(x) for x in np.split(every - own, np.cumsum(sizes)[:-1])])
     return pa.table({"block": group.column("block"), "part": group.column("part"),
                      "rest": pa.array(totals[0], pa.binary()), "target_total": pa.array(totals[1], pa.binary())})
 
 
 def _score(parts: int, sizes: list[int]):
-    """Scores of a block's texts, from its row and the totals of its keys."""
+    """Scores of a block's texts, from its row and the other blocks' counts of its keys."""
     scale = [min(sizes) / n if min(sizes) else 1.0 for n in sizes]
 
     def score(group: pa.Table) -> pa.Table:
@@ -146,6 +147,7 @@ def _score(parts: int, sizes: list[int]):
         totals = np.zeros((2, len(order)))
         for k, name in enumerate(("rest", "target_total")):
             totals[k, order] = np.concatenate([_unpacked(r[name], cuts[r["part"] + 1] - cuts[r["part"]]) for r in replies])
+            totals[k] += block.counts(k)
         words, pairs = totals[:, :block.n_words], totals[:, block.n_words:]
         # A text's own counts: of the bigram, of its second word, and of its first, which may be its last word as well.
         own_pair, own_second = block.own(block.pair), block.own(block.second)
