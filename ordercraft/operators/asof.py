@@ -23,7 +23,8 @@ are offered:
     with the right side first; ``last(..., ignorenulls)`` carries its latest row
     forward. A bucket starts with the last right row of the buckets before it,
     so a key that holds a third of all rows is spread like any other. Rows
-    that need no lookup stay out of the shuffle.
+    that need no lookup stay out of the shuffle. The others are checkpointed,
+    as the ranges are chosen from them before they are dealt.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from ordercraft.operators.ordering import BUCKET, bucketed
+from ordercraft.sources.store import checkpoint_dir
 
 # Default limit on calendar rows to broadcast (about 100 MB in memory).
 BROADCAST_CALENDAR_ROWS = 2_000_000
@@ -163,8 +165,6 @@ def _asof_calendar(left, right, by, left_on, right_on, when, left_by, values, br
 def _asof_carry(left, right, by, left_on, right_on, when, left_by, values):
     others = [c for c in values if c != right_on]
     right = right.where(F.col(by).isNotNull() & F.col(right_on).isNotNull()).distinct()
-    if not right.groupBy(by, right_on).count().where("count > 1").isEmpty():
-        raise ValueError(f"different values share one {by} and {right_on}")
     found = F.struct(right_on, *others)
     nothing = F.lit(None).cast(right.select(found).schema[0].dataType)
     looked_up = F.col(left_by).isNotNull() & F.col(left_on).isNotNull()
@@ -177,9 +177,13 @@ def _asof_carry(left, right, by, left_on, right_on, when, left_by, values):
     known = right.select(
         F.col(by).alias("_k"), F.col(right_on).alias("_t"), F.lit(0).alias("_side"), F.lit(0).cast("long").alias("_salt"),
         F.lit(None).cast(asked.schema["_row"].dataType).alias("_row"), found.alias("_r"))
+    checkpoint_dir(left.sparkSession)
+    rows = asked.unionByName(known).checkpoint()
+    if not rows.where("_side = 0").groupBy("_k", "_t").count().where("count > 1").isEmpty():
+        raise ValueError(f"different values share one {by} and {right_on}")
     # The right side comes first at equal times. The salt only spreads left rows of one time.
     buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = bucketed(asked.unionByName(known), ["_k", "_t", "_side", "_salt"], buckets)
+    both = bucketed(rows, ["_k", "_t", "_side", "_salt"], buckets)
     window = Window.partitionBy(BUCKET).orderBy("_k", "_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.last(F.when(F.col("_side") == 0, F.struct("_k", "_r")), ignorenulls=True)
     carried = both.unionByName(_last_of_earlier(both.where("_side = 0"), buckets)).withColumn("_m", latest.over(window))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ordercraft.functions.parsing import round_money, utc_micros
 from ordercraft.functions.patterns import SENTINEL_PRICE
 from ordercraft.operators.asof import asof_join, convert_currency
-from ordercraft.operators.cleaning import clean_lines, parse_lines
+from ordercraft.operators.cleaning import parse_lines, valid_line
 from ordercraft.operators.identity import normalised_email, normalised_id
 from ordercraft.operators.reports import completed_lines
+from ordercraft.sources.store import checkpoint_dir
 
 #: Unusual spellings, after trimming, and the usual ones that they stand for.
 RESPELLINGS = {
@@ -71,9 +72,11 @@ def estimated_revenue(raw: DataFrame, rates: DataFrame) -> DataFrame:
     # The length keeps apart products and currencies that read alike when joined.
     product = F.concat(F.length("sku").cast("string"), F.lit(":"), "sku", "currency").alias("product")
     at = utc_micros("order_ts")
-    prices = clean_lines(raw).groupBy(product, at.alias("known_at")).agg(
+    # A repeated line has the same price, so repeats need not be merged to find the lowest.
+    prices = parse_lines(raw).where(valid_line()).groupBy(product, at.alias("known_at")).agg(
         F.min("unit_price").alias("estimated_price"), F.first("order_ts").alias("priced_at")).where("product is not null")
-    asked = unpriced_lines(raw).select("*", product, at.alias("asked_at"))
+    checkpoint_dir(raw.sparkSession)
+    asked = unpriced_lines(raw).select("*", product, at.alias("asked_at")).checkpoint()
     priced = asof_join(asked, prices, by="product", left_on="asked_at", right_on="known_at", strategy="carry")
     converted = convert_currency(priced.withColumn("amount", F.col("qty") * F.col("estimated_price")), rates, amount="amount", out="eur")
     return converted.select("order_id", "sku", "currency", "order_ts", "qty", "priced_at", "estimated_price", round_money("eur").alias("estimated_eur"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators.cleaning import RAW_COLUMNS
 from ordercraft.operators.ordering import latest_before
 from ordercraft.operators.products import abc_classes
-from ordercraft.operators.recovery import recovered_customers
+from ordercraft.operators.recovery import estimated_revenue, recovered_customers
 from ordercraft.plans.jobs import publish_repaired, table
 from ordercraft.sources.store import read_table
 
@@ -48,6 +48,16 @@ def test_customers_are_found_by_order_then_address(spark):
         (None, "8", "email"), ("o8", "7", "order")], key=str)
 
 
+def test_raw_lines_are_read_before_prices_are_looked_up(spark, scratch_dir):
+    path = f"{scratch_dir}/raw.parquet"
+    unpriced = {"order_id": "u", "order_ts": "2025-02-04T00:00:00", "unit_price": None}
+    raw_lines(spark, {}, {}, {"order_id": "o2", "unit_price": "11.00"}, unpriced, unpriced, unpriced | {"sku": None}).write.parquet(path)
+    rates = spark.createDataFrame([], "currency string, rate_date date, rate_to_eur decimal(18,6)")
+    found = estimated_revenue(spark.read.parquet(path), rates)
+    assert not found.inputFiles()  # only what was read once is sorted and joined
+    assert {(r["order_id"], r["sku"], r["estimated_eur"]) for r in found.collect()} == {("u", "s", Decimal("22.00")), ("u", None, None)}
+
+
 def test_classes_at_their_exact_borders(spark):
     rows = [("a", "40.00"), ("b", "40.00"), ("c", "15.00"), ("d", "4.00"), ("é", "0.50"), ("z", "0.50"), ("none", "0.00"), (None, "9.00")]
     lines = spark.createDataFrame(rows, "sku string, amount string").select("sku", F.lit("completed").alias("status"), F.col("amount").cast("decimal(38,13)").alias("line_total_eur"))
