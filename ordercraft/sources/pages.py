@@ -6,9 +6,10 @@ unescaped text, a JSON number gives its digits as written (``19.90`` stays
 ``19.90``), JSON null or a missing key gives NULL, and other keys are ignored.
 
 Spark's JSON readers re-render numbers (``19.90`` becomes ``19.9``), so the
-body is decoded by a small vectorised helper that keeps each number's text.
-It runs inside ``mapInPandas``: pages are spread over tasks like any other
-rows, and exploding, auditing and publishing stay in Spark. A body that is
+body is decoded by a small helper that keeps each number's text. It runs
+inside ``mapInArrow``, where a task turns one page at a time into Python
+objects. Pages are spread over tasks like any other rows, and auditing totals
+and publishing stay in Spark. A body that is
 not an array of objects fails the job, so a broken page never lands half.
 """
 
@@ -19,9 +20,11 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from ordercraft.operators.cleaning import RAW_COLUMNS
@@ -85,43 +88,53 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
-# Rows per output frame of the decoder, so its memory stays bounded however
-# many objects the pages of one input batch hold. Input batches are bounded by
-# spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default).
+# Rows and characters of bodies per output batch of the decoder, so its memory
+# stays bounded however many objects the pages of one input batch hold. Input
+# batches are bounded by spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default).
 OUTPUT_ROWS = 10_000
+OUTPUT_CHARACTERS = 1 << 20
 
+LINE_BATCH, AUDIT_BATCH = to_arrow_schema(LINE_SCHEMA), to_arrow_schema(AUDIT_SCHEMA)
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = LINE_SCHEMA.fieldNames()
-    for pdf in batches:
-        rows = []
-        for page_no, body in zip(pdf["page_no"], pdf["body"]):
-            if body is None:
-                raise MalformedPage(f"page {page_no} has no body")
-            for i, (texts, missing, extra, odd) in enumerate(decode_body(body)):
-                rows.append([page_no, i, *texts, missing, extra, odd])
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list]]:
+    """Each page's number, length and decoded objects, one page at a time."""
+    for batch in batches:
+        for page_no, body in zip(batch.column("page_no"), batch.column("body")):
+            if not body.is_valid:
+                raise MalformedPage(f"page {page_no.as_py()} has no body")
+            body = body.as_py()
+            yield page_no.as_py(), len(body), decode_body(body)
+
+
+def _as_batch(rows: list, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, characters = [], 0
+    for page_no, length, objs in _decoded(batches):
+        characters += length
+        for i, (texts, missing, extra, odd) in enumerate(objs):
+            rows.append((page_no, i, *texts, missing, extra, odd))
             if len(rows) >= OUTPUT_ROWS:
-                yield pd.DataFrame(rows, columns=cols)
+                yield _as_batch(rows, LINE_BATCH)
                 rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=cols)
+        if rows and characters >= OUTPUT_CHARACTERS:
+            yield _as_batch(rows, LINE_BATCH)
+            rows, characters = [], 0
+    if rows:
+        yield _as_batch(rows, LINE_BATCH)
 
 
-def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for page_no, body in zip(pdf["page_no"], pdf["body"]):
-            if body is None:
-                raise MalformedPage(f"page {page_no} has no body")
-            objs = decode_body(body)
-            rows.append([page_no, len(objs), sum(o[1] for o in objs), sum(o[2] for o in objs),
-                         sum(o[3] for o in objs)])
-        yield pd.DataFrame(rows, columns=AUDIT_SCHEMA.fieldNames())
+def _audit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for page_no, _, objs in _decoded(batches):
+        yield _as_batch([(page_no, len(objs), *(sum(o[k] for o in objs) for k in (1, 2, 3)))], AUDIT_BATCH)
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
     """One row per object of every page, with its page, position and key flags."""
-    return pages.select(F.col("page_no").cast("long"), "body").mapInPandas(_decode_batches, LINE_SCHEMA)
+    return pages.select(F.col("page_no").cast("long"), "body").mapInArrow(_decode_batches, LINE_SCHEMA)
 
 
 def land_pages(pages: DataFrame) -> DataFrame:
@@ -135,7 +148,7 @@ def land_pages(pages: DataFrame) -> DataFrame:
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Per page: objects, and objects missing a key, with extra keys, or with
     a number or boolean where text was expected. Empty pages give zeros."""
-    return pages.select(F.col("page_no").cast("long"), "body").mapInPandas(_audit_batches, AUDIT_SCHEMA)
+    return pages.select(F.col("page_no").cast("long"), "body").mapInArrow(_audit_batches, AUDIT_SCHEMA)
 
 
 def _refuse(constant: str):

@@ -5,13 +5,16 @@ Page bodies and payloads below are made up for the test.
 
 import datetime as dt
 import json
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from ordercraft.operators import rates as X
 from ordercraft.operators.cleaning import RAW_COLUMNS
 from ordercraft.plans import jobs
+from ordercraft.sources import pages as P
 from ordercraft.sources.pages import audit_pages, decode_body, land_pages
 from ordercraft.sources.rates import decode_rates, rate_entries
 from ordercraft.sources.store import append_table, read_table, replace_table
@@ -46,6 +49,18 @@ def test_land_and_audit_pages(spark):
     assert audit == {0: (3, 1, 0, 1), 1: (1, 0, 0, 1), 2: (0, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("decode", [P._audit_batches, P._decode_batches])
+def test_one_page_at_a_time_is_in_memory(decode):
+    body = json.dumps([dict(FULL, product_name="x" * 500_000)])
+    batch = pa.RecordBatch.from_pydict({"page_no": list(range(40)), "body": [body] * 40})
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in decode(iter([batch]))) == 40
+        assert tracemalloc.get_traced_memory()[1] < 8 * len(body)
+    finally:
+        tracemalloc.stop()
+
+
 def test_malformed_page_fails_and_keeps_old_table(spark, scratch_dir):
     good = pages_df(spark, [page(0, [FULL])])
     first = jobs.ingest_pages(spark, good, scratch_dir)
