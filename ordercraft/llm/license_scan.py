@@ -3,7 +3,8 @@
 Every line, and every paragraph of several lines, is normalised to lower-case words and compared
 with licence templates by the Dice coefficient of their word bigrams. The numbers of bigrams
 bound the coefficient, so only templates of a similar size are compared, and only with passages
-that share enough bigrams with any template. A passage that is no notice as a whole is searched
+that share enough bigrams with any template. A few of these tell which passages can, before any
+is cut into words. A passage that is no notice as a whole is searched
 for one inside: stretches of about a template's size, from each bigram of the template on. Where
 stretches overlap, the likest names the licence. All steps are column expressions over one scan;
 only the notices found are shuffled.
@@ -84,6 +85,23 @@ def bigrams(words_: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def telling_bigrams(templates: list[list[str]], part: float) -> list[str]:
+    """Bigrams, of which every passage with this share of a template's bigrams has at least one.
+
+    Each template gives its longest ones, which are rare elsewhere, until the others are too few.
+    """
+    found: set[str] = set()
+    for own in sorted(templates, key=len):
+        left = sorted(set(own) - found, key=lambda g: (len(g), g))
+        while left and len(left) >= part * len(own):
+            found.add(left.pop())
+    return sorted(found)
+
+
+def _has_any(text: Column, grams: list[str]) -> Column:
+    return F.lower(text).rlike(r"(?<![\p{L}\p{N}])(?:" + "|".join(grams).replace(" ", r"[^\p{L}\p{N}]+") + ")")
+
+
 def _inside(notice: Column, close: Column, likeness: float) -> Column:
     """Notices (unlike, license, notice) within a passage, for the templates (license, grams, has, lacks) close to it."""
     tokens = F.regexp_extract_all(notice, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
@@ -93,15 +111,18 @@ def _inside(notice: Column, close: Column, likeness: float) -> Column:
         starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(grams, F.get(pairs, i - 1)))
 
         def measured(i, size):
-            own = F.array_distinct(F.slice(pairs, i, size))
-            dice = 2 * F.size(F.array_intersect(own, grams)) / (F.size(own) + m)
-            text = _plain(F.slice(plain, i, size + 1))
-            fits = F.forall(template["has"], lambda w: F.contains(text, w)) & ~F.exists(template["lacks"], lambda w: F.contains(text, w))
-            return F.struct(F.when(fits, -dice).alias("unlike"), template["license"].alias("license"), i.alias("begin"), (i + size).alias("end"))
+            unlike = F.transform(F.array(F.array_distinct(F.slice(pairs, i, size))), lambda own: -(
+                2 * F.size(F.array_intersect(own, grams)) / (F.size(own) + m)))
+            return F.struct(F.get(unlike, F.lit(0)).alias("unlike"), template["license"].alias("license"), i.alias("begin"), (i + size).alias("end"))
+
+        def fits(x):
+            text = _plain(F.slice(plain, x["begin"], x["end"] - x["begin"] + 1))
+            return F.exists(F.array(text), lambda text: F.forall(
+                template["has"], lambda w: F.contains(text, w)) & ~F.exists(template["lacks"], lambda w: F.contains(text, w)))
 
         sizes = [F.ceil(m * f).cast("int") for f in (0.75, 1.0, 1.25, 1.5)]
-        return F.filter(F.flatten(F.transform(starts, lambda i: F.array(*[measured(i, n) for n in sizes]))),
-                        lambda x: x["unlike"] <= -likeness)
+        alike = F.filter(F.flatten(F.transform(starts, lambda i: F.array(*[measured(i, n) for n in sizes]))), lambda x: x["unlike"] <= -likeness)
+        return F.filter(alike, fits)
 
     def likest(found):
         def better(y, x):
@@ -109,11 +130,14 @@ def _inside(notice: Column, close: Column, likeness: float) -> Column:
 
         return F.filter(found, lambda x: ~F.exists(found, lambda y: better(y, x) & (y["begin"] <= x["end"]) & (x["begin"] <= y["end"])))
 
+    def among(plain):
+        pairs = F.zip_with(F.slice(plain, 1, F.size(plain) - 1), F.slice(plain, 2, F.size(plain) - 1), lambda a, b: F.concat_ws(" ", a, b))
+        return F.flatten(F.transform(F.array(pairs), lambda p: F.flatten(F.transform(close, lambda t: stretches(p, plain, t)))))
+
     def search(tokens):
+        # Words, bigrams and stretches reach inner functions as values, so none is made again for each test.
         plain = F.transform(tokens, lambda t: F.lower(F.regexp_extract(t, r"^[\p{L}\p{N}]+", 0)))
-        pairs = F.transform(F.array(plain), lambda w: F.zip_with(
-            F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
-        found = F.flatten(F.transform(pairs, lambda p: F.flatten(F.transform(close, lambda t: stretches(p, plain, t)))))
+        found = F.flatten(F.transform(F.array(plain), among))
         return F.transform(F.flatten(F.transform(F.array(found), likest)), lambda x: F.struct(
             x["unlike"].alias("unlike"), x["license"].alias("license"),
             F.rtrim(F.array_join(F.slice(tokens, x["begin"], x["end"] - x["begin"] + 1), "")).alias("notice")))
@@ -134,18 +158,19 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness
     known = [(name, grams, *_marks(text)) for (name, text), grams in zip(templates, docs.sparkSession.range(1).select(read).first()[0])]
     every = sorted({g for _, grams, *_ in known for g in grams})
     least = min(len(grams) for _, grams, *_ in known)
+    # A notice has at least this share of its template's bigrams, however few others it has.
+    part = likeness / (2 - likeness)
+    telling = telling_bigrams([grams for _, grams, *_ in known], part)
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.instr(F.rtrim(p), "\n") > 0)
     longer = F.array_compact(F.array(*[F.when(F.contains(F.lower("text"), F.lit(told)), F.lit(name)) for name, (told, _) in CONTINUED.items()]))
-    passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn(
+    passages = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where(_has_any(F.col("text"), telling)).withColumn(
         "row", F.monotonically_increasing_id()).select("doc_id", "row", longer.alias("longer"), F.explode(
-            F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice"))
+            F.array_distinct(F.concat(F.split("text", r"\r?\n"), paragraphs))).alias("notice")).where(_has_any(F.col("notice"), telling))
 
     # Inner functions get words and bigrams as values, so each is made once per passage.
     sizes = F.transform(
         F.transform(F.array(words(F.col("notice"))), bigrams),
         lambda grams: F.struct(F.size(grams).alias("n"), F.filter(grams, lambda g: g.isin(every)).alias("shared")))
-    # A notice has at least this share of its template's bigrams, however few others it has.
-    part = likeness / (2 - likeness)
     sized = passages.select("doc_id", "row", "longer", "notice", F.inline(sizes)).where(F.size("shared") >= part * least).withColumn("plain", _plain(words(F.col("notice"))))
 
     def told(has, lacks=()):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,15 @@ def test_license_notices_within_longer_lines(spark):
         (2, "GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3.")]
 
 
+def test_every_notice_has_a_telling_bigram():
+    templates, part = [["a b", "b c", "c d"], ["a b", "x y", "y z", "z a", "longer words"]], 2 / 3
+    found = set(license_scan.telling_bigrams(templates, part))
+    for own in templates:
+        for n in range(len(own) + 1):
+            assert n < part * len(own) or all(found & set(some) for some in combinations(own, n))
+    assert "longer words" in found and len(found) < 6
+
+
 def test_language_is_learned_from_text(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
