@@ -31,18 +31,35 @@ SHARED = 1000.0
 #: Most target ids that are sent to every task (about 50 MB); with more, texts are shuffled to meet theirs.
 BROADCAST_IDS = 2_000_000
 
+#: Distinct words whose numbers fit into three bytes.
+THREE_BYTES = 1 << 24
+
 _BLOCK = "block long, ids binary, target binary, sizes binary, known binary, numbers binary"
 
 
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """Numbers as all lowest bytes, then all next ones; those of small numbers are runs of zeros."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
+
+
+def _from_planes(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, n) if n else np.empty((0, 0), np.uint8)
+    return sum((plane.astype(np.int64) << (8 * k) for k, plane in enumerate(planes)), np.zeros(n, np.int64))
+
+
 def _blocks(batches):
-    """Texts of some megabytes in one row: distinct words, and each text as their numbers from 1."""
+    """Texts of some megabytes in one row: distinct words, and each text as their numbers from 1, the most frequent first."""
     start = TaskContext.get().partitionId() << 32
     for k, batch in enumerate(portions(batches)):
         hashes, sizes = word_hashes(batch.column(1))
-        known, numbers = np.unique(hashes, return_inverse=True)
+        known, numbers, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.argsort(-times, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(1, len(order) + 1)
         columns = [batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint8),
-                   sizes.astype(np.int64), known, (numbers + 1).astype(np.uint32)]
-        yield pa.RecordBatch.from_arrays([pa.array([start + k]), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
+                   sizes.astype(np.int64), known[order]]
+        planes = _planes(rank[numbers], 3 if len(known) < THREE_BYTES else 4)
+        yield pa.RecordBatch.from_arrays([pa.array([start + k]), *[pa.array([c.tobytes()], pa.binary()) for c in columns], pa.array([planes], pa.binary())],
                                          names=["block", "ids", "target", "sizes", "known", "numbers"])
 
 
@@ -66,7 +83,7 @@ class _Block:
         self.target = np.frombuffer(row["target"], np.uint8).astype(np.int64)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
         known = np.concatenate((np.zeros(1, np.uint64), np.frombuffer(row["known"], np.uint64)))
-        self.second = np.frombuffer(row["numbers"], np.uint32).astype(np.int64)
+        self.second = _from_planes(row["numbers"], int(self.sizes.sum()))
         self.text = np.repeat(np.arange(len(self.ids)), self.sizes)
         self.first = np.concatenate((np.zeros(1, np.int64), self.second[:-1]))[:len(self.second)]
         starts = np.concatenate((np.ones(1, bool), self.text[1:] != self.text[:-1]))[:len(self.text)]
@@ -87,9 +104,9 @@ class _Block:
         return np.concatenate((words, np.bincount(self.pair[mine], minlength=self.n_pairs)))
 
     def dealt(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The order of keys by the part that adds them up, and where each part's begin."""
+        """The order of keys by the part that adds them up, then by size, and where each part's begin."""
         part = (self.keys % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
+        order = np.lexsort((self.keys, part))
         return order, np.searchsorted(part[order], np.arange(parts + 1))
 
     def own(self, of: np.ndarray) -> np.ndarray:
@@ -99,7 +116,10 @@ class _Block:
 
 
 def _send(parts: int):
-    """Keys and counts of each block, dealt to parts. The part tells the lowest bits of a key."""
+    """Keys and counts of each block, dealt to parts. The part tells the lowest bits of a key.
+
+    Keys of a part ascend, so their highest bits are sent as small steps.
+    """
 
     def send(batches):
         for batch in batches:
@@ -107,12 +127,12 @@ def _send(parts: int):
                 block = _Block(row)
                 order, cuts = block.dealt(parts)
                 keys = (block.keys >> np.uint64(16))[order]
-                low32, low16 = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.uint16)
+                low32, high = keys.astype(np.uint32), (keys >> np.uint64(32)).astype(np.int64)
                 counts = [block.counts(k)[order] for k in (0, 1)]
-                rows = [(p, row["block"], low32[a:b].tobytes(), low16[a:b].tobytes(), *[_packed(c[a:b]) for c in counts]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                rows = [(p, row["block"], low32[a:b].tobytes(), _packed(np.diff(high[a:b], prepend=0)), *[_packed(c[a:b]) for c in counts]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 4)],
-                    names=["part", "block", "low32", "low16", "rest", "target"])
+                    names=["part", "block", "low32", "steps", "rest", "target"])
 
     return send
 
@@ -122,9 +142,9 @@ def _add(group: pa.Table) -> pa.Table:
     def all_of(name, kind):
         return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
 
-    keys = all_of("low32", np.uint32).astype(np.uint64) | (all_of("low16", np.uint16).astype(np.uint64) << np.uint64(32))
-    _, at = np.unique(keys, return_inverse=True)
     sizes = [len(x) // 4 for x in group.column("low32").to_pylist()]
+    high = np.concatenate([np.cumsum(_unpacked(x, n)) for x, n in zip(group.column("steps").to_pylist(), sizes)])
+    _, at = np.unique(all_of("low32", np.uint32).astype(np.int64) | (high << 32), return_inverse=True)
     totals = []
     for name in ("rest", "target"):
         own = np.concatenate([_unpacked(x, n) for x, n in zip(group.column(name).to_pylist(), sizes)])
@@ -193,7 +213,7 @@ def difference(docs: DataFrame, target_ids: DataFrame, id_column: str = "doc_id"
                 yield pa.RecordBatch.from_arrays([pa.array([int(n[0])]), pa.array([int(n[1])])], names=["rest", "target"])
 
     found = blocks.select("target", "sizes").mapInArrow(sizes, "rest long, target long").agg(F.sum("rest"), F.sum("target")).first()
-    sent = blocks.mapInArrow(_send(parts), "part int, block long, low32 binary, low16 binary, rest binary, target binary")
+    sent = blocks.mapInArrow(_send(parts), "part int, block long, low32 binary, steps binary, rest binary, target binary")
     totals = sent.groupBy("part").applyInArrow(_add, "block long, part int, rest binary, target_total binary")
     scored = blocks.unionByName(totals, allowMissingColumns=True).groupBy("block").applyInArrow(
         _score(parts, [found[0] or 0, found[1] or 0]), "doc_id long, n_words long, total double")

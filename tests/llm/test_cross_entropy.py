@@ -3,6 +3,7 @@
 from collections import Counter
 from math import log
 
+import numpy as np
 import pytest
 
 from ordercraft.llm import cross_entropy
@@ -44,3 +45,12 @@ def test_scores_equal_a_plain_model(spark, target):
     for k, text in texts.items():
         assert found[k]["n_words"] == len(text)
         assert found[k]["score"] == pytest.approx(plain_score(texts, target, k), abs=1e-5)
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_numbers_keep_their_value_in_few_bytes(width):
+    numbers = np.array([1, 2, 1, 255, 256, 70_000, (1 << (8 * width)) - 1])
+    packed = cross_entropy._planes(numbers, width)
+    assert len(packed) == width * len(numbers)
+    assert cross_entropy._from_planes(packed, len(numbers)).tolist() == numbers.tolist()
+    assert cross_entropy._from_planes(b"", 0).tolist() == []
