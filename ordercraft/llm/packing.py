@@ -39,8 +39,8 @@ GROUP_PIECES = 100_000
 #: Alternative plans that the search may try after the first.
 TRIES = 6
 
-#: Words that a Python worker remembers from task to task (about 120 MB).
-KEPT_WORDS = 1 << 19
+#: Words that a Python worker remembers from task to task (about 60 MB).
+KEPT_WORDS = 1 << 18
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -63,7 +63,9 @@ def word_encoder(model: bytes):
     runs = re.compile(r"[\S\x1c-\x1f]+")
 
     def ends(run: str) -> int:
-        """Pre-tokens of a run."""
+        """Pre-tokens of a run. Letters alone are one."""
+        if run.isascii() and run.isalpha():
+            return 1
         return len(pattern.findall((run if run.isascii() else normalize("NFC", run)).lower()))
 
     def learn(new: list[str]) -> list[bytes]:

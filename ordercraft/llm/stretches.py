@@ -14,7 +14,17 @@ from ordercraft.llm.words import slices, text_bytes
 
 #: Stretches kept from batch to batch (about 250 MB); others are encoded anew in each slice.
 KEPT = 1 << 20
-SLICE_BYTES = 8 << 20
+#: Text that is cut into stretches at once, as each stretch takes far more memory than its letters.
+SLICE_BYTES = 1 << 20
+
+
+class _Known(dict):
+    """Ids of the stretches that are kept; those of the slice at hand stand beside them."""
+
+    fresh: dict[str, bytes] = {}
+
+    def __missing__(self, stretch: str) -> bytes:
+        return self.fresh[stretch]
 
 
 def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list[bytes]],
@@ -24,7 +34,8 @@ def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list
     ``split`` cuts a text into stretches, and ``learn`` gives the ids of new stretches.
     Up to ``kept`` stretches are remembered from batch to batch.
     """
-    known: dict[str, bytes] = {}
+    known = _Known()
+    of = known.__getitem__
 
     def encode(texts: pa.Array) -> Iterator[bytes]:
         _, offsets = text_bytes(texts)
@@ -34,9 +45,8 @@ def encoder(split: Callable[[str], list[str]], learn: Callable[[list[str]], list
             fresh = dict(zip(new, learn(new))) if new else {}
             if len(known) + len(fresh) <= kept:
                 known.update(fresh)
-                of = known.__getitem__
-            else:
-                of = (known | fresh).__getitem__
+                fresh = {}
+            known.fresh = fresh
             for own in cut:
                 yield b"".join(map(of, own))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import in_a_language
 from ordercraft.llm import byte_bpe, cross_entropy, fingerprints, language_id, license_scan, packing, toxicity
+from ordercraft.llm.stretches import encoder
 from ordercraft.llm.tables import lowest_hashed, tokenizer_file
 from tests.llm.samples import ODD, odd_rows, prose
 
@@ -29,6 +30,20 @@ def test_byte_bpe_equals_the_reference_library_and_decodes(spark):
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_stretches_are_cut_little_by_little():
+    cut = []
+
+    def split(text):
+        cut.append(text)
+        return text.split()
+
+    encode = encoder(split, lambda new: [w.encode() for w in new], kept=2)
+    texts = [f"a b {k} " + " " * 600_000 + f"c{k}" for k in range(4)]
+    found = encode(pa.array([*texts, None]))
+    assert next(found) == b"ab0c0" and len(cut) < 4
+    assert list(found) == [b"ab1c1", b"ab2c2", b"ab3c3", b""]
+
+
 def test_packing_places_every_id_once(spark):
     from tokenizers import Tokenizer
 
