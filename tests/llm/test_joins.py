@@ -111,6 +111,26 @@ def test_similar_lines_are_found_like_by_brute_force(spark):
     assert removed <= expected and len(removed) >= 0.97 * len(expected) > 100
 
 
+def test_pairs_at_the_limit_are_found(spark):
+    def shingles(line):
+        return {line[k:k + 5] for k in range(len(line) - 4)}
+
+    rows = []
+    for k in range(600):
+        line = near = " ".join(prose(1000 + k, 24))
+        r = random.Random(k)
+        while True:
+            at = r.randrange(len(near))
+            changed = near[:at] + "x" + near[at + 1:]
+            a, b = shingles(line), shingles(changed)
+            if len(a & b) < 0.8 * len(a | b):
+                break
+            near = changed
+        rows += [(2 * k, line), (2 * k + 1, near)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1")
+    assert {r["doc_id"] for r in found.collect()} == {2 * k + 1 for k in range(600)}
+
+
 def test_short_lines_count_if_asked(spark):
     rows = [(1, "ab\n\nab"), (2, "ab\n\nabc"), (3, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
