@@ -47,41 +47,50 @@ def _needed(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def _dealt(batch: pa.RecordBatch, block: int, parts: int, words: int) -> pa.RecordBatch:
+    """A batch's shingles by group, with what is known of its documents. Arrays go as soon as they are used."""
+    ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    shingles, sizes = shingle_sets(*word_hashes(batch.column(1)), words)
+    sums = [sums_of(shingles, sizes).view(np.int64), sums_of(mixed(shingles), sizes).view(np.int64)]
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    order = np.argsort(shingles)
+    ordered = shingles[order]
+    first = np.concatenate(([True], ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, bool)
+    del ordered
+    shared = ~(first & np.concatenate((first[1:], [True]))) if len(first) else first
+    here = np.zeros(len(shingles), bool)
+    here[order] = shared
+    known = np.bincount(owner[here], minlength=len(ids))
+    # One nameless entry stands for a shingle that several documents of the batch share.
+    nameless = np.zeros(len(shingles), bool)
+    nameless[order[first & shared]] = True
+    del order, first, shared
+    send = ~here | nameless
+    shingles, own = shingles[send], np.where(nameless[send], _NOBODY, ids[owner[send]])
+    del owner, here, nameless, send
+    part = (shingles % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int32)
+    by_part = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
+    own, low = own[by_part], (shingles >> np.uint64(16))[by_part]
+    del shingles, part, by_part
+    low32, low16 = low.astype(np.uint32), (low >> np.uint64(32)).astype(np.uint16)
+    del low
+    facts = np.stack([ids, sizes, *sums, known], axis=1)
+    spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    home = int(ids[0] % parts)
+    columns = [pa.array([k for k, _, _ in spans] + [home], pa.int32()), pa.array([block] * (len(spans) + 1), pa.int64())]
+    columns += [pa.array([values[a:b].tobytes() for _, a, b in spans] + [b""], pa.binary()) for values in (own, low32, low16)]
+    columns.append(pa.array([b""] * len(spans) + [facts.tobytes()], pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, names=["part", "block", "owners", "low32", "low16", "facts"])
+
+
 def _deal(parts: int, words: int):
     """Deal each batch's shingles to ``parts`` groups, with what is known of its documents."""
 
     def deal(batches):
         start = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(portions(batches), start):
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            shingles, sizes = shingle_sets(*word_hashes(batch.column(1)), words)
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            order = np.argsort(shingles)
-            ordered = shingles[order]
-            first = np.concatenate(([True], ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, bool)
-            shared = ~(first & np.concatenate((first[1:], [True]))) if len(ordered) else first
-            here = np.zeros(len(shingles), bool)
-            here[order] = shared
-            known = np.bincount(owner[here], minlength=len(ids))
-            # One nameless entry stands for a shingle that several documents of the batch share.
-            send, own = ~here, ids[owner]
-            nameless = order[first & shared]
-            send[nameless], own[nameless] = True, _NOBODY
-            shingles_sent, own = shingles[send], own[send]
-            part = (shingles_sent % np.uint64(parts)).astype(np.int32)
-            by_part = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
-            low, own = (shingles_sent >> np.uint64(16))[by_part], own[by_part]
-            cuts = np.searchsorted(part[by_part], np.arange(parts + 1))
-            facts = np.stack([ids, sizes, sums_of(shingles, sizes).view(np.int64),
-                              sums_of(mixed(shingles), sizes).view(np.int64), known], axis=1)
-            low32, low16 = low.astype(np.uint32), (low >> np.uint64(32)).astype(np.uint16)
-            rows = [(k, block, own[a:b].tobytes(), low32[a:b].tobytes(), low16[a:b].tobytes(), b"")
-                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            home = int(ids[0] % parts)
-            rows.append((home, block, b"", b"", b"", facts.tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 4)],
-                names=["part", "block", "owners", "low32", "low16", "facts"])
+            yield _dealt(batch, block, parts, words)
 
     return deal
 

@@ -1,14 +1,18 @@
 """Similarity operators against brute force over small invented rows."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_duplicates
+from ordercraft.llm import ngram_join
 from ordercraft.llm.components import components
 from ordercraft.llm.line_dedup import dedup_lines
 from ordercraft.llm.ngram_join import ngram_components
@@ -174,3 +178,18 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark, copies):
 def test_neighbours_without_vectors(spark):
     empty = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert nearest_neighbours(empty, F.lit(True)).count() == 0
+
+
+def test_dealing_shingles_holds_few_copies_of_the_text(monkeypatch):
+    monkeypatch.setattr(ngram_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    numbers = np.random.default_rng(1).integers(0, 10**6, (300, 3000)).tolist()
+    texts = [" ".join(map(str, own)) for own in numbers]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        for _ in ngram_join._deal(16, 5)(iter([batch] * 2)):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 * sum(map(len, texts))
